@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.scores import guarded_ratio
-from feedlens.operators.quantiles import exact_quantiles
+from feedlens.operators.quantiles import exact_quantiles, exact_quantiles_many
 from feedlens.session import cut_lineage
 
 SUMMARY_COLUMNS = [
@@ -76,9 +76,9 @@ def with_bdr_valid(scored: DataFrame) -> DataFrame:
 
 def row_cutoffs(scored: DataFrame, churn_probs=(0.90, 0.75), cap_prob: float = 0.95) -> RowCutoffs:
     """Identity-churn p90 and p75 over all rows; the adult-ratio cap over its non-null values."""
-    p90, p75 = exact_quantiles(scored, "Identity_Churn", list(churn_probs))
-    cap = exact_quantiles(with_bdr_valid(scored), "BDR_valid", [cap_prob])[0]
-    return RowCutoffs(p90, p75, cap)
+    q = exact_quantiles_many(with_bdr_valid(scored), {"Identity_Churn": list(churn_probs), "BDR_valid": [cap_prob]})
+    p90, p75 = q["Identity_Churn"]
+    return RowCutoffs(p90, p75, q["BDR_valid"][0])
 
 
 def cap_at(x, cap: float | None):
@@ -133,11 +133,11 @@ def entity_metrics(flagged: DataFrame) -> DataFrame:
 
 def entity_cutoffs(entities: DataFrame) -> EntityCutoffs:
     """The four entity-level quantiles, each over all postal codes (nulls skipped)."""
-    (m75,) = exact_quantiles(entities, "median_BDR", [0.75])
-    (f75,) = exact_quantiles(entities, "biometric_only_frac", [0.75])
-    (c25,) = exact_quantiles(entities, "mean_CBCR", [0.25])
-    (s25,) = exact_quantiles(entities, "median_enrol_sat", [0.25])
-    return EntityCutoffs(m75, f75, c25, s25)
+    q = exact_quantiles_many(
+        entities,
+        {"median_BDR": [0.75], "biometric_only_frac": [0.75], "mean_CBCR": [0.25], "median_enrol_sat": [0.25]},
+    )
+    return EntityCutoffs(q["median_BDR"][0], q["biometric_only_frac"][0], q["mean_CBCR"][0], q["median_enrol_sat"][0])
 
 
 def entity_flags(entities: DataFrame, cut: EntityCutoffs) -> DataFrame:

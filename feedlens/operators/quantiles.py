@@ -44,67 +44,105 @@ def _ranks_for(prob: float, n: int) -> tuple[int, int, float]:
     return lo, math.ceil(h), h - lo
 
 
-def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS
-) -> list[float | None]:
-    """Exact linear-interpolation quantiles of the non-null values of ``column``.
+def exact_quantiles_many(
+    df: DataFrame, wanted: dict[str, Sequence[float]], buckets: int = DEFAULT_BUCKETS
+) -> dict[str, list[float | None]]:
+    """Exact linear-interpolation quantiles of several columns of ``df`` in three Spark jobs.
 
-    Returns one Python float per probability, or None for every probability when the column
-    has no non-null value.
+    ``wanted`` maps a column name to its probabilities. Nulls are skipped per column; a
+    column with no value gives None for each of its probabilities.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    distinct = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    names = list(wanted)
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("c"), F.col(n).cast("double").alias("v")) for i, n in enumerate(names)])
+        ).alias("x")
+    ).select("x.c", "x.v").where(F.col("v").isNotNull())
+    distinct = stacked.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         grid = [i / buckets for i in range(1, buckets)]
-        head = distinct.agg(
-            F.sum("n").alias("rows"), F.percentile_approx("v", grid, 10 * buckets).alias("bounds")
-        ).first()
-        total = head["rows"]
-        if not total:
-            return [None for _ in probs]
-        splits = [-math.inf, *sorted(set(head["bounds"])), math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(distinct)
-
-        sizes = sorted((r["bucket"], r["rows"]) for r in bucketed.groupBy("bucket").agg(F.sum("n").alias("rows")).collect())
-        offsets: dict[float, int] = {}
-        running = 0
-        for bucket, rows in sizes:
-            offsets[bucket] = running
-            running += rows
-
-        def bucket_of(rank: int) -> float:
-            for bucket, rows in sizes:
-                if offsets[bucket] <= rank < offsets[bucket] + rows:
-                    return bucket
-            raise AssertionError(f"rank {rank} outside {total} values")
-
-        plan = [_ranks_for(p, total) for p in probs]
-        wanted = sorted({r for lo, hi, _ in plan for r in (lo, hi)})
-        target_buckets = sorted({bucket_of(r) for r in wanted})
-        offset_map = F.create_map(*[x for b in target_buckets for x in (F.lit(b), F.lit(offsets[b]))])
-
-        order = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        heads = {
+            r["c"]: r
+            for r in distinct.groupBy("c")
+            .agg(F.sum("n").alias("rows"), F.percentile_approx("v", grid, 10 * buckets).alias("bounds"))
+            .collect()
+        }
+        present = [i for i in range(len(names)) if i in heads and heads[i]["rows"]]
+        result: dict[str, list[float | None]] = {n: [None for _ in wanted[n]] for n in names}
+        if not present:
+            return result
+
+        def bucketed_part(i: int) -> DataFrame:
+            splits = [-math.inf, *sorted(set(heads[i]["bounds"])), math.inf]
+            part = distinct.where(F.col("c") == i)
+            return Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(part)
+
+        parts = [bucketed_part(i) for i in present]
+        bucketed = parts[0]
+        for p in parts[1:]:
+            bucketed = bucketed.unionByName(p)
+
+        sizes: dict[int, list[tuple[float, int]]] = {i: [] for i in present}
+        for r in bucketed.groupBy("c", "bucket").agg(F.sum("n").alias("rows")).collect():
+            sizes[r["c"]].append((r["bucket"], r["rows"]))
+        offsets: dict[tuple[int, float], int] = {}
+        plans: dict[int, list[tuple[int, int, float]]] = {}
+        targets: set[tuple[int, float]] = set()
+        wanted_ranks: dict[tuple[int, float], set[int]] = {}
+        for i in present:
+            running = 0
+            spans = []
+            for bucket, rows in sorted(sizes[i]):
+                offsets[(i, bucket)] = running
+                spans.append((bucket, running, running + rows))
+                running += rows
+            plans[i] = [_ranks_for(p, heads[i]["rows"]) for p in wanted[names[i]]]
+            for lo, hi, _ in plans[i]:
+                for rank in (lo, hi):
+                    bucket = next(b for b, start, end in spans if start <= rank < end)
+                    targets.add((i, bucket))
+                    wanted_ranks.setdefault((i, bucket), set()).add(rank)
+
+        key = F.concat_ws(":", F.col("c").cast("string"), F.col("bucket").cast("string"))
+        offset_map = F.create_map(*[x for (i, b) in sorted(targets) for x in (F.lit(f"{i}:{b}"), F.lit(offsets[(i, b)]))])
+        target_keys = [f"{i}:{b}" for (i, b) in sorted(targets)]
+        order = Window.partitionBy("c", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = (
-            bucketed.where(F.col("bucket").isin(target_buckets))
-            .withColumn("last_rank", offset_map[F.col("bucket")] + F.sum("n").over(order) - 1)
+            bucketed.where(key.isin(target_keys))
+            .withColumn("last_rank", offset_map[key] + F.sum("n").over(order) - 1)
             .withColumn("first_rank", F.col("last_rank") - F.col("n") + 1)
         )
-        wanted_lit = F.array(*[F.lit(r) for r in wanted])
+        ranks_map = F.create_map(
+            *[x for (i, b) in sorted(targets) for x in (F.lit(f"{i}:{b}"), F.array(*[F.lit(r) for r in sorted(wanted_ranks[(i, b)])]))]
+        )
         hits = ranked.where(
-            F.exists(wanted_lit, lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
-        ).select("v", "first_rank", "last_rank").collect()
+            F.exists(ranks_map[key], lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
+        ).select("c", "v", "first_rank", "last_rank").collect()
 
-        def value_at(rank: int) -> float:
+        def value_at(i: int, rank: int) -> float:
             for h in hits:
-                if h["first_rank"] <= rank <= h["last_rank"]:
+                if h["c"] == i and h["first_rank"] <= rank <= h["last_rank"]:
                     return h["v"]
-            raise AssertionError(f"no value found at rank {rank}")
+            raise AssertionError(f"no value at rank {rank} of {names[i]}")
 
-        return [interpolate(value_at(lo), value_at(hi), frac) for lo, hi, frac in plan]
+        for i in present:
+            result[names[i]] = [interpolate(value_at(i, lo), value_at(i, hi), frac) for lo, hi, frac in plans[i]]
+        return result
     finally:
         distinct.unpersist()
 
 
+def exact_quantiles(
+    df: DataFrame, column: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS
+) -> list[float | None]:
+    """Exact linear-interpolation quantiles of the non-null values of ``column``.
+
+    Returns one Python float per probability, or None for every probability when the column
+    has no non-null value.
+    """
+    return exact_quantiles_many(df, {column: list(probs)}, buckets)[column]
+
+
 def exact_quantile(df: DataFrame, column: str, prob: float, buckets: int = DEFAULT_BUCKETS) -> float | None:
     """One exact linear-interpolation quantile; see ``exact_quantiles``."""
     return exact_quantiles(df, column, [prob], buckets)[0]

@@ -14,6 +14,7 @@ to the ids paired with those names.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,6 +28,7 @@ from feedlens.operators.detection import is_critical, is_watchlist
 
 PROFILE_COLUMNS = ["SGI_Score", "Identity_Churn", "Bio_Distress", "Enrol_Saturation", "total_txn"]
 FEATURE_COLUMNS = ["sgi_z", "churn_z", "distress_log_z", "saturation_z", "volume_log_z"]
+POINTS_PER_PARTITION = 200_000
 
 # Segment ids and names, and the label of postal codes outside the segmentation scope.
 SILENT_NODE = (0, "Review: Silent Node")
@@ -95,24 +97,30 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10
     Points are hash-partitioned and sorted by key first, so the initialisation - which
     samples per partition - repeats from run to run on the same data.
     """
-    n_parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = features.count()
+    if n < k:
+        raise ValueError(f"segmentation needs at least {k} active postal codes, found {n}")
+    # One partition per 200k points: small inputs fit in one task (each K-Means iteration
+    # is a Spark job, so fewer tasks mean less scheduling per iteration), large inputs
+    # spread over proportionally many tasks.
+    n_parts = max(1, -(-n // POINTS_PER_PARTITION))
     points = (
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
         .transform(features.repartition(n_parts, "pincode").sortWithinPartitions("pincode"))
         .select("pincode", "features")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n = points.count()
-    if n < k:
-        points.unpersist()
-        raise ValueError(f"segmentation needs at least {k} active postal codes, found {n}")
-    best = None
-    for s in range(seed, seed + starts):
+    points.count()
+
+    def fit(s: int):
         model = KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="features", predictionCol="raw_cluster").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost, s)
-    model, cost, s = best
+        return model, model.summary.trainingCost, s
+
+    # The starts are independent Spark jobs; submitting them from several threads lets the
+    # scheduler run them side by side. The lowest cost wins, the smaller seed on a tie.
+    with ThreadPoolExecutor(max_workers=min(starts, 10)) as pool:
+        fits = list(pool.map(fit, range(seed, seed + starts)))
+    model, cost, s = min(fits, key=lambda f: (f[1], f[2]))
     assigned = model.transform(points).select("pincode", "raw_cluster").persist(StorageLevel.MEMORY_AND_DISK)
     assigned.count()
     points.unpersist()
