@@ -7,9 +7,9 @@ Each operator returns a small result table computed by distributed aggregation:
   window over the whole table);
 * histograms use ``min``/``max`` (two scalars), a bin expression and a left join from the
   fixed bin list so empty bins appear;
-* density curves evaluate the kernel sum at every grid point as one aggregation with one
-  ``sum`` per grid point, so each task folds its rows into 200 partial sums and no row is
-  ever paired with the grid by a join.
+* density curves weight each distinct value by its count, expand it into its kernel
+  values at the 200 grid points (a fixed-size array per value, linear in the data) and
+  sum by grid point with map-side partial sums - no join pairs rows with the grid.
 """
 
 from __future__ import annotations
@@ -172,15 +172,17 @@ def density_curve(spark: SparkSession, values: DataFrame, column: str, points: i
     step = (hi - lo) / (points - 1)
     grid = [lo + j * step for j in range(points - 1)] + [hi]
     norm = n * h * math.sqrt(2 * math.pi)
-    sums = values.where(x.isNotNull()).agg(
-        *[F.sum(F.exp(-F.pow((F.lit(g) - x) / F.lit(h), 2) / 2)).alias(f"g{j}") for j, g in enumerate(grid)]
-    )
     scale = n * (hi - lo) / bins
-    stacked = sums.select(
-        F.posexplode(F.array(*[F.col(f"g{j}") for j in range(points)])).alias("point", "kernel_sum")
-    )
     grid_lit = F.array(*[F.lit(g) for g in grid])
-    return stacked.select(
+    # Equal values share one kernel: weight each distinct value by how often it occurs.
+    weighted = values.where(x.isNotNull()).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("w"))
+    kernels = weighted.select(
+        F.posexplode(
+            F.transform(grid_lit, lambda g: F.exp(-F.pow((g - F.col("x")) / F.lit(h), 2) / 2) * F.col("w"))
+        ).alias("point", "k")
+    )
+    sums = kernels.groupBy("point").agg(F.sum("k").alias("kernel_sum"))
+    return sums.select(
         F.col("point").cast("int").alias("point"),
         F.element_at(grid_lit, F.col("point") + 1).alias("x"),
         (F.col("kernel_sum") / F.lit(norm)).alias("density"),

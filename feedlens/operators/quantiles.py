@@ -7,15 +7,17 @@ the column in one task, which does not survive a table of billions of distinct r
 
 ``exact_quantiles`` finds the same values by distributed selection:
 
-1. group the column by value (a shuffle with map-side combine; ties collapse to one row);
-2. cut the distinct values into about ``buckets`` ranges at approximate quantiles of the
-   distinct values, so every range holds a similar number of distinct values;
-3. count rows per range (one small row per range reaches the driver) and find which
-   ranges hold the needed ranks;
-4. rank values only inside those few ranges with a window partitioned by range.
-
-Every step is a built-in aggregate or window; only ``buckets`` boundaries and counts, and
-the handful of selected values, reach the driver. The result is exact for any data.
+1. group the column by value (a shuffle with map-side combine; ties collapse to one row)
+   and count rows and distinct values;
+2. a column with few distinct values (at most ``SINGLE_TASK_LIMIT``, a checked bound) is
+   ranked whole with a running count in one task;
+3. otherwise the distinct values are cut into ``buckets`` ranges at approximate quantiles
+   of the distinct values, rows are counted per range (one small row per range reaches
+   the driver), and values are ranked only inside the few ranges that hold the wanted
+   ranks, with a window partitioned by range.
+
+Every step is a built-in aggregate or window; only range bounds and counts, and the
+handful of selected values, reach the driver. The result is exact for any data.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 512
+DEFAULT_BUCKETS = 64
+# Columns with at most this many distinct values are ranked whole inside one task.
+SINGLE_TASK_LIMIT = 1_000_000
 
 
 def interpolate(lower: float, upper: float, fraction: float) -> float:
@@ -45,12 +49,18 @@ def _ranks_for(prob: float, n: int) -> tuple[int, int, float]:
 
 
 def exact_quantiles_many(
-    df: DataFrame, wanted: dict[str, Sequence[float]], buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, wanted: dict[str, Sequence[float]], buckets: int = DEFAULT_BUCKETS,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> dict[str, list[float | None]]:
-    """Exact linear-interpolation quantiles of several columns of ``df`` in three Spark jobs.
+    """Exact linear-interpolation quantiles of several columns of ``df``.
 
     ``wanted`` maps a column name to its probabilities. Nulls are skipped per column; a
     column with no value gives None for each of its probabilities.
+
+    All columns share the passes: one to count rows and distinct values and to draw range
+    bounds, then either one ranking pass (a column with at most ``single_task_limit``
+    distinct values is ranked whole in one task - a proven small size) or a range-size pass
+    followed by ranking inside the few ranges that hold the wanted ranks.
     """
     names = list(wanted)
     stacked = df.select(
@@ -64,60 +74,28 @@ def exact_quantiles_many(
         heads = {
             r["c"]: r
             for r in distinct.groupBy("c")
-            .agg(F.sum("n").alias("rows"), F.percentile_approx("v", grid, 10 * buckets).alias("bounds"))
+            .agg(
+                F.sum("n").alias("rows"),
+                F.count(F.lit(1)).alias("distinct"),
+                F.percentile_approx("v", grid, 10 * buckets).alias("bounds"),
+            )
             .collect()
         }
         present = [i for i in range(len(names)) if i in heads and heads[i]["rows"]]
         result: dict[str, list[float | None]] = {n: [None for _ in wanted[n]] for n in names}
-        if not present:
-            return result
-
-        def bucketed_part(i: int) -> DataFrame:
-            splits = [-math.inf, *sorted(set(heads[i]["bounds"])), math.inf]
-            part = distinct.where(F.col("c") == i)
-            return Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(part)
-
-        parts = [bucketed_part(i) for i in present]
-        bucketed = parts[0]
-        for p in parts[1:]:
-            bucketed = bucketed.unionByName(p)
-
-        sizes: dict[int, list[tuple[float, int]]] = {i: [] for i in present}
-        for r in bucketed.groupBy("c", "bucket").agg(F.sum("n").alias("rows")).collect():
-            sizes[r["c"]].append((r["bucket"], r["rows"]))
-        offsets: dict[tuple[int, float], int] = {}
-        plans: dict[int, list[tuple[int, int, float]]] = {}
-        targets: set[tuple[int, float]] = set()
-        wanted_ranks: dict[tuple[int, float], set[int]] = {}
-        for i in present:
-            running = 0
-            spans = []
-            for bucket, rows in sorted(sizes[i]):
-                offsets[(i, bucket)] = running
-                spans.append((bucket, running, running + rows))
-                running += rows
-            plans[i] = [_ranks_for(p, heads[i]["rows"]) for p in wanted[names[i]]]
-            for lo, hi, _ in plans[i]:
-                for rank in (lo, hi):
-                    bucket = next(b for b, start, end in spans if start <= rank < end)
-                    targets.add((i, bucket))
-                    wanted_ranks.setdefault((i, bucket), set()).add(rank)
-
-        key = F.concat_ws(":", F.col("c").cast("string"), F.col("bucket").cast("string"))
-        offset_map = F.create_map(*[x for (i, b) in sorted(targets) for x in (F.lit(f"{i}:{b}"), F.lit(offsets[(i, b)]))])
-        target_keys = [f"{i}:{b}" for (i, b) in sorted(targets)]
-        order = Window.partitionBy("c", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = (
-            bucketed.where(key.isin(target_keys))
-            .withColumn("last_rank", offset_map[key] + F.sum("n").over(order) - 1)
-            .withColumn("first_rank", F.col("last_rank") - F.col("n") + 1)
-        )
-        ranks_map = F.create_map(
-            *[x for (i, b) in sorted(targets) for x in (F.lit(f"{i}:{b}"), F.array(*[F.lit(r) for r in sorted(wanted_ranks[(i, b)])]))]
-        )
-        hits = ranked.where(
-            F.exists(ranks_map[key], lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
-        ).select("c", "v", "first_rank", "last_rank").collect()
+        plans = {i: [_ranks_for(p, heads[i]["rows"]) for p in wanted[names[i]]] for i in present}
+        ranks = {i: sorted({r for lo, hi, _ in plans[i] for r in (lo, hi)}) for i in present}
+        small = [i for i in present if heads[i]["distinct"] <= single_task_limit]
+        large = [i for i in present if heads[i]["distinct"] > single_task_limit]
+        hits = []
+        if small:
+            hits += _rank_hits(
+                distinct.where(F.col("c").isin(small)).withColumn("bucket", F.lit(0.0)),
+                {(i, 0.0): 0 for i in small},
+                {(i, 0.0): ranks[i] for i in small},
+            )
+        if large:
+            hits += _bucketed_hits(distinct, heads, large, ranks)
 
         def value_at(i: int, rank: int) -> float:
             for h in hits:
@@ -132,6 +110,58 @@ def exact_quantiles_many(
         distinct.unpersist()
 
 
+def _rank_hits(part: DataFrame, offsets: dict, wanted_ranks: dict) -> list:
+    """Rows (c, v, first_rank, last_rank) of ``part`` holding any wanted rank of their range.
+
+    Ranks come from a running count ordered by value within each (column, range), shifted
+    by the range's offset; only ``len(wanted_ranks)`` small literals enter the plan.
+    """
+    key = F.concat_ws(":", F.col("c").cast("string"), F.col("bucket").cast("string"))
+    keys = sorted(offsets)
+    offset_map = F.create_map(*[x for (i, b) in keys for x in (F.lit(f"{i}:{b}"), F.lit(offsets[(i, b)]))])
+    ranks_map = F.create_map(
+        *[x for (i, b) in keys for x in (F.lit(f"{i}:{b}"), F.array(*[F.lit(r) for r in sorted(wanted_ranks[(i, b)])]))]
+    )
+    order = Window.partitionBy("c", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        part.where(key.isin([f"{i}:{b}" for (i, b) in keys]))
+        .withColumn("last_rank", offset_map[key] + F.sum("n").over(order) - 1)
+        .withColumn("first_rank", F.col("last_rank") - F.col("n") + 1)
+    )
+    return ranked.where(
+        F.exists(ranks_map[key], lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
+    ).select("c", "v", "first_rank", "last_rank").collect()
+
+
+def _bucketed_hits(distinct: DataFrame, heads: dict, columns: list[int], ranks: dict) -> list:
+    """Find wanted ranks of large columns: size the value ranges, then rank inside a few."""
+
+    def bucketed_part(i: int) -> DataFrame:
+        splits = [-math.inf, *sorted(set(heads[i]["bounds"])), math.inf]
+        part = distinct.where(F.col("c") == i)
+        return Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(part)
+
+    parts = [bucketed_part(i) for i in columns]
+    bucketed = parts[0]
+    for p in parts[1:]:
+        bucketed = bucketed.unionByName(p)
+    sizes: dict[int, list[tuple[float, int]]] = {i: [] for i in columns}
+    for r in bucketed.groupBy("c", "bucket").agg(F.sum("n").alias("rows")).collect():
+        sizes[r["c"]].append((r["bucket"], r["rows"]))
+    offsets: dict[tuple[int, float], int] = {}
+    wanted_ranks: dict[tuple[int, float], set[int]] = {}
+    for i in columns:
+        running, spans = 0, []
+        for bucket, rows in sorted(sizes[i]):
+            spans.append((bucket, running, running + rows))
+            running += rows
+        for rank in ranks[i]:
+            bucket, start, _ = next(s for s in spans if s[1] <= rank < s[2])
+            offsets[(i, bucket)] = start
+            wanted_ranks.setdefault((i, bucket), set()).add(rank)
+    return _rank_hits(bucketed, offsets, wanted_ranks)
+
+
 def exact_quantiles(
     df: DataFrame, column: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS
 ) -> list[float | None]:
