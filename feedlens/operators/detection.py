@@ -176,3 +176,28 @@ def ghost_streaks(scored: DataFrame) -> DataFrame:
         F.sum("run").cast("long").alias("ghost_months"),
         F.max("run").cast("long").alias("longest_run"),
     )
+
+
+def district_ghost_summary(scored: DataFrame, directory: DataFrame, min_months: int = 2) -> DataFrame:
+    """Ghost activity per district: postal codes, months, critical and watchlist months, targets.
+
+    Master rows are first reduced to one row per postal code, so the join with the
+    directory (one row per postal code) and the final grouping see postal codes, not months.
+    """
+    per_pin = scored.groupBy("pincode").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_critical()).alias("critical"),
+        F.count_if(is_watchlist()).alias("watchlist"),
+    )
+    located = per_pin.join(directory.select("pincode", "state", "district"), "pincode", "left")
+    return (
+        located.groupBy("state", "district")
+        .agg(
+            F.count(F.lit(1)).alias("entities"),
+            F.sum("rows").cast("long").alias("rows"),
+            F.sum("critical").cast("long").alias("critical"),
+            F.sum("watchlist").cast("long").alias("watchlist"),
+            F.count_if(F.col("critical") >= min_months).alias("targets"),
+        )
+        .orderBy(F.desc("critical"), F.asc_nulls_last("state"), F.asc_nulls_last("district"))
+    )

@@ -116,16 +116,16 @@ def panel_profile(master: DataFrame) -> DataFrame:
 # Used by the tests as an independent statement of the same rules.
 MASTER_CTE_SQL = r"""
 WITH feed_rows AS (
-  SELECT 'bio' AS feed, date AS date_text, pincode, loaded_at,
+  SELECT 'bio' AS feed, date AS date_text, pincode, loaded_at, state, district,
          coalesce(bio_age_5_17, 0) AS bio_child, coalesce(bio_age_17_, 0) AS bio_adult,
          0 AS demo_child, 0 AS demo_adult, 0 AS enrol_infant, 0 AS enrol_child, 0 AS enrol_adult
   FROM bio_updates
   UNION ALL
-  SELECT 'demo', date, pincode, loaded_at, 0, 0,
+  SELECT 'demo', date, pincode, loaded_at, state, district, 0, 0,
          coalesce(demo_age_5_17, 0), coalesce(demo_age_17_, 0), 0, 0, 0
   FROM demo_updates
   UNION ALL
-  SELECT 'enrol', date, pincode, loaded_at, 0, 0, 0, 0,
+  SELECT 'enrol', date, pincode, loaded_at, state, district, 0, 0, 0, 0,
          coalesce(age_0_5, 0), coalesce(age_5_17, 0), coalesce(age_18_greater, 0)
   FROM enrol_updates
 ),

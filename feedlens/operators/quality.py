@@ -210,3 +210,54 @@ def monthly_active_entities_approx(spark: SparkSession, feeds: Feeds, exact_belo
         month_text("month_start").alias("month"),
         F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("entities_est"),
     ).orderBy("month")
+
+
+
+# Leading or trailing white space of any kind, including no-break spaces.
+EDGE_BLANKS = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def strip_blanks(name: str):
+    """Text without leading and trailing blanks of any kind (spaces, tabs, no-break spaces)."""
+    return F.regexp_replace(F.col(name), EDGE_BLANKS, "")
+
+
+def pincode_directory(feeds: Feeds, junk_length: int = 80) -> DataFrame:
+    """The canonical state and district of each postal code, with how many spellings occur.
+
+    Names are compared after stripping edge blanks and lower-casing; null, empty and junk district text
+    (longer than ``junk_length`` characters) is ignored. The canonical name pair is the one
+    on most kept rows over all feeds, the alphabetically first on a tie. Counting first by
+    (pincode, name) lets map-side aggregation absorb a postal code with a large share of
+    the rows before anything is shuffled.
+    """
+    parts = []
+    for spec, df in feeds.items():
+        parts.append(
+            df.where(parse_day(F.col("date")).isNotNull() & F.col("pincode").isNotNull()).select(
+                "pincode", strip_blanks("state").alias("state"), strip_blanks("district").alias("district")
+            )
+        )
+    names = (
+        _union_all(parts)
+        .withColumn("state_key", F.lower("state"))
+        .withColumn("district_key", F.lower("district"))
+        .where(
+            (F.length("state_key") > 0) & (F.length("district_key") > 0) & (F.length("district_key") <= junk_length)
+        )
+    )
+    spellings = names.groupBy("pincode", "state_key", "district_key", "state", "district").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    pairs = spellings.groupBy("pincode", "state_key", "district_key").agg(
+        F.sum("rows").alias("rows"),
+        # The most frequent spelling names the pair; the first in byte order on a tie.
+        F.min_by(F.struct("state", "district"), F.struct((-F.col("rows")).alias("r"), "state", "district")).alias("name"),
+        F.count(F.lit(1)).alias("spellings"),
+    )
+    per_pin = pairs.groupBy("pincode").agg(
+        F.min_by("name", F.struct((-F.col("rows")).alias("r"), "state_key", "district_key")).alias("name"),
+        F.count(F.lit(1)).alias("name_pairs"),
+        F.sum("spellings").cast("long").alias("spellings"),
+    )
+    return per_pin.select("pincode", "name.state", "name.district", "name_pairs", "spellings")

@@ -226,6 +226,49 @@ SELECT r.feed, r.month, r.raw_rows, r.raw_sum,
 FROM raw r JOIN mm USING (month)"""
 
 
+def pincode_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical state and district of each postal code and how many name variants occur."""
+    return qual.pincode_directory(AuditContext(spark, source_dir).feeds)
+
+
+_DIRECTORY_SQL = """
+, names AS (
+  SELECT pincode, state, district, lower(state) AS sk, lower(district) AS dk
+  FROM (SELECT pincode, regexp_replace(state, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS state,
+               regexp_replace(district, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS district FROM kept)
+  WHERE length(state) > 0 AND length(district) > 0 AND length(district) <= 80),
+spell AS (SELECT pincode, sk, dk, state, district, count(*) AS n FROM names GROUP BY ALL),
+spell_r AS (
+  SELECT *, row_number() OVER (PARTITION BY pincode, sk, dk ORDER BY n DESC, state, district) AS rn,
+         sum(n) OVER (PARTITION BY pincode, sk, dk) AS rows, count(*) OVER (PARTITION BY pincode, sk, dk) AS sp
+  FROM spell),
+pairs AS (
+  SELECT *, row_number() OVER (PARTITION BY pincode ORDER BY rows DESC, sk, dk) AS rn2,
+         count(*) OVER (PARTITION BY pincode) AS name_pairs, sum(sp) OVER (PARTITION BY pincode) AS spellings
+  FROM spell_r WHERE rn = 1),
+directory AS (
+  SELECT pincode, state, district, CAST(name_pairs AS BIGINT) AS name_pairs, CAST(spellings AS BIGINT) AS spellings
+  FROM pairs WHERE rn2 = 1)"""
+PINCODE_DIRECTORY_SQL = MASTER_CTE_SQL + _DIRECTORY_SQL + "\nSELECT * FROM directory"
+
+
+def district_ghost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ghost months and audit targets per district, for routing audits to district offices."""
+    ctx = AuditContext(spark, source_dir)
+    return det.district_ghost_summary(ctx.scored, qual.pincode_directory(ctx.feeds))
+
+
+DISTRICT_GHOST_SUMMARY_SQL = MASTER_CTE_SQL + _DIRECTORY_SQL + """
+, per_pin AS (SELECT pincode, count(*) AS rows, count_if(SGI_Score > 0.8 AND total_txn > 500) AS critical,
+                     count_if(SGI_Score > 0.8 AND total_txn BETWEEN 200 AND 500) AS watchlist
+              FROM scored GROUP BY pincode)
+SELECT d.state, d.district, CAST(count(*) AS BIGINT) AS entities, CAST(sum(p.rows) AS BIGINT) AS rows,
+       CAST(sum(p.critical) AS BIGINT) AS critical, CAST(sum(p.watchlist) AS BIGINT) AS watchlist,
+       CAST(count_if(p.critical >= 2) AS BIGINT) AS targets
+FROM per_pin p LEFT JOIN directory d USING (pincode)
+GROUP BY d.state, d.district ORDER BY critical DESC, d.state NULLS LAST, d.district NULLS LAST"""
+
+
 def monthly_active_entities_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active postal codes per month from a sketch; exact for small months."""
     return qual.monthly_active_entities_approx(spark, AuditContext(spark, source_dir).feeds)
