@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,17 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import month_text
 from feedlens.functions.scores import sync_gap
 from feedlens.operators.detection import GAP, TIER2, critical_ghosts, repeat_offenders
-from feedlens.operators.panel import MASTER_COLUMNS, build_master, monthly_rollup, with_totals
-from feedlens.operators.quality import check_no_nulls, check_unique_key, feed_date_check
+from feedlens.operators.panel import (
+    MASTER_COLUMNS,
+    master_and_quarantine,
+    monthly_rollup,
+    split_master,
+    split_quarantine,
+    with_totals,
+)
+from feedlens.operators.quality import feed_date_check
 from feedlens.plans.context import AuditContext
-from feedlens.sources.feeds import COUNT_COLUMNS, FEEDS, Feeds, bad_date_rows, kept_rows, read_feeds
+from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds
 
 MANIFEST_SCHEMA = "output string, rows bigint"
 
@@ -61,13 +69,24 @@ class MasterBuild:
 
 
 def validate_master(master: DataFrame, stage: str = "master_build") -> None:
-    """Raise ``StageFailed`` unless (pincode, month) is unique and no cell is null."""
-    extra = check_unique_key(master).first()["extra_rows"]
-    if extra:
-        raise StageFailed(stage, f"(pincode, month) repeats: {extra} extra rows")
-    nulls = check_no_nulls(master).first()["null_cells"]
-    if nulls:
-        raise StageFailed(stage, f"{nulls} null cells in the master")
+    """Raise ``StageFailed`` unless (pincode, month) is unique and no cell is null.
+
+    Both checks run in one job: count rows and null cells per key, then total them.
+    """
+    null_cells = None
+    for field in master.schema.fields:
+        term = F.col(field.name).isNull().cast("long")
+        null_cells = term if null_cells is None else null_cells + term
+    per_key = master.groupBy("pincode", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(null_cells).alias("nulls")
+    )
+    row = per_key.agg(
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("extra"), F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls")
+    ).first()
+    if row["extra"]:
+        raise StageFailed(stage, f"(pincode, month) repeats: {row['extra']} extra rows")
+    if row["nulls"]:
+        raise StageFailed(stage, f"{row['nulls']} null cells in the master")
 
 
 def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
@@ -77,10 +96,14 @@ def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
     stopping the run. The master is validated before it is written.
     """
     checks = feed_date_check(feeds)
-    quarantine_rows = write_table(bad_date_rows(feeds), f"{out_dir}/quarantine")
-    master = build_master(feeds)
-    validate_master(master)
-    master_rows = write_table(master.orderBy("pincode", "month"), f"{out_dir}/master")
+    combined = master_and_quarantine(feeds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        master = split_master(combined)
+        validate_master(master)
+        quarantine_rows = write_table(split_quarantine(combined), f"{out_dir}/quarantine")
+        master_rows = write_table(master.orderBy("pincode", "month"), f"{out_dir}/master")
+    finally:
+        combined.unpersist()
     return MasterBuild(master_rows, quarantine_rows, checks)
 
 
@@ -202,28 +225,30 @@ def merge_late_rows(spark: SparkSession, feeds: Feeds, state_dir: str, bound: dt
         return df.where(cond)
 
     run_feeds = feeds.map(lambda spec, df: window(df))
-    delta = monthly_rollup(kept_rows(run_feeds))
-    if version == 0:
-        merged = delta
-    else:
-        prior = spark.read.parquet(f"{state_dir}/v={version}/master")
-        prior_counts = prior.select(
-            "pincode", F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("month_start"),
-            *COUNT_COLUMNS,
-        )
-        merged = monthly_rollup(prior_counts.unionByName(delta))
-    master = with_totals(merged.withColumn("month", month_text("month_start")))
-    new_version = version + 1
-    target = f"{state_dir}/v={new_version}"
-    validate_master(master, "master_late_merge")
-    write_table(master, f"{target}/master")
-    write_table(bad_date_rows(run_feeds), f"{target}/quarantine")
-    effective = bound
-    if effective is None:
-        latest = feeds.bio.select(loaded.alias("t")).unionByName(feeds.demo.select(loaded.alias("t"))).unionByName(
-            feeds.enrol.select(loaded.alias("t"))
-        ).agg(F.max("t")).first()[0]
-        effective = latest if previous is None or (latest is not None and latest > previous) else previous
+    combined = master_and_quarantine(run_feeds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        delta = combined.where("kept").select("pincode", "month_start", *COUNT_COLUMNS)
+        if version == 0:
+            merged = delta
+        else:
+            prior = spark.read.parquet(f"{state_dir}/v={version}/master")
+            prior_counts = prior.select(
+                "pincode", F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("month_start"), *COUNT_COLUMNS
+            )
+            merged = monthly_rollup(prior_counts.unionByName(delta))
+        master = with_totals(merged.withColumn("month", month_text("month_start")))
+        new_version = version + 1
+        target = f"{state_dir}/v={new_version}"
+        validate_master(master, "master_late_merge")
+        write_table(master, f"{target}/master")
+        write_table(split_quarantine(combined), f"{target}/quarantine")
+        effective = bound
+        if effective is None:
+            # The newest load among this run's rows (rows dropped for a null pincode aside).
+            latest = combined.agg(F.max("last_loaded")).first()[0]
+            effective = latest if latest is not None else previous
+    finally:
+        combined.unpersist()
     spark.createDataFrame([(new_version, effective)], BOUND_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{target}/bound"
     )
