@@ -11,10 +11,11 @@ the column in one task, which does not survive a table of billions of distinct r
    and count rows and distinct values;
 2. a column with few distinct values (at most ``SINGLE_TASK_LIMIT``, a checked bound) is
    ranked whole with a running count in one task;
-3. otherwise the distinct values are cut into ``buckets`` ranges at approximate quantiles
-   of the distinct values, rows are counted per range (one small row per range reaches
-   the driver), and values are ranked only inside the few ranges that hold the wanted
-   ranks, with a window partitioned by range.
+3. otherwise its distinct values are cut into ``buckets`` ranges at approximate quantiles,
+   rows and distinct values are counted per range (one small row per range reaches the
+   driver), and only the ranges holding a wanted rank are kept; a kept range still above
+   the limit is cut again, so every ranking task stays within the limit at any scale;
+4. values are ranked inside the kept ranges with a window partitioned by range.
 
 Every step is a built-in aggregate or window; only range bounds and counts, and the
 handful of selected values, reach the driver. The result is exact for any data.
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
@@ -48,6 +50,35 @@ def _ranks_for(prob: float, n: int) -> tuple[int, int, float]:
     return lo, math.ceil(h), h - lo
 
 
+@dataclass
+class _Segment:
+    """A value range [lo, hi) of one column, with the rank of its first value and its size."""
+
+    col: int
+    lo: float
+    hi: float
+    offset: int
+    distinct: int
+    ranks: list[int]
+    bounds: list[float] | None = None
+
+    def contains(self):
+        cond = F.col("c") == self.col
+        if self.lo != -math.inf:
+            cond = cond & (F.col("v") >= F.lit(self.lo))
+        if self.hi != math.inf:
+            cond = cond & (F.col("v") < F.lit(self.hi))
+        return cond
+
+
+def _segment_ids(segments: list[_Segment]):
+    """Column holding the index of the segment a (c, v) row falls in, or null."""
+    expr = None
+    for i, seg in enumerate(segments):
+        expr = F.when(seg.contains(), F.lit(i)) if expr is None else expr.when(seg.contains(), F.lit(i))
+    return expr
+
+
 def exact_quantiles_many(
     df: DataFrame, wanted: dict[str, Sequence[float]], buckets: int = DEFAULT_BUCKETS,
     single_task_limit: int = SINGLE_TASK_LIMIT,
@@ -57,10 +88,10 @@ def exact_quantiles_many(
     ``wanted`` maps a column name to its probabilities. Nulls are skipped per column; a
     column with no value gives None for each of its probabilities.
 
-    All columns share the passes: one to count rows and distinct values and to draw range
-    bounds, then either one ranking pass (a column with at most ``single_task_limit``
-    distinct values is ranked whole in one task - a proven small size) or a range-size pass
-    followed by ranking inside the few ranges that hold the wanted ranks.
+    All columns share every pass. A value range is ranked inside one task only when it holds
+    at most ``single_task_limit`` distinct values (a checked bound); a larger range is cut
+    into ``buckets`` sub-ranges at approximate quantiles, sized, and only the sub-ranges
+    holding a wanted rank are kept - repeatedly, until each is small enough.
     """
     names = list(wanted)
     stacked = df.select(
@@ -69,8 +100,8 @@ def exact_quantiles_many(
         ).alias("x")
     ).select("x.c", "x.v").where(F.col("v").isNotNull())
     distinct = stacked.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    grid = [i / buckets for i in range(1, buckets)]
     try:
-        grid = [i / buckets for i in range(1, buckets)]
         heads = {
             r["c"]: r
             for r in distinct.groupBy("c")
@@ -84,18 +115,16 @@ def exact_quantiles_many(
         present = [i for i in range(len(names)) if i in heads and heads[i]["rows"]]
         result: dict[str, list[float | None]] = {n: [None for _ in wanted[n]] for n in names}
         plans = {i: [_ranks_for(p, heads[i]["rows"]) for p in wanted[names[i]]] for i in present}
-        ranks = {i: sorted({r for lo, hi, _ in plans[i] for r in (lo, hi)}) for i in present}
-        small = [i for i in present if heads[i]["distinct"] <= single_task_limit]
-        large = [i for i in present if heads[i]["distinct"] > single_task_limit]
-        hits = []
-        if small:
-            hits += _rank_hits(
-                distinct.where(F.col("c").isin(small)).withColumn("bucket", F.lit(0.0)),
-                {(i, 0.0): 0 for i in small},
-                {(i, 0.0): ranks[i] for i in small},
-            )
-        if large:
-            hits += _bucketed_hits(distinct, heads, large, ranks)
+        pending = [
+            _Segment(i, -math.inf, math.inf, 0, heads[i]["distinct"],
+                     sorted({r for lo, hi, _ in plans[i] for r in (lo, hi)}), list(heads[i]["bounds"]))
+            for i in present
+        ]
+        direct: list[_Segment] = []
+        while pending:
+            direct += [seg for seg in pending if seg.distinct <= single_task_limit]
+            pending = _refine([seg for seg in pending if seg.distinct > single_task_limit], distinct, buckets, direct)
+        hits = _rank_hits(distinct, direct) if direct else []
 
         def value_at(i: int, rank: int) -> float:
             for h in hits:
@@ -110,58 +139,78 @@ def exact_quantiles_many(
         distinct.unpersist()
 
 
-def _rank_hits(part: DataFrame, offsets: dict, wanted_ranks: dict) -> list:
-    """Rows (c, v, first_rank, last_rank) of ``part`` holding any wanted rank of their range.
+def _refine(big: list[_Segment], distinct: DataFrame, buckets: int, direct: list[_Segment]) -> list[_Segment]:
+    """Cut each large segment at approximate quantiles and keep the parts holding wanted ranks.
 
-    Ranks come from a running count ordered by value within each (column, range), shifted
-    by the range's offset; only ``len(wanted_ranks)`` small literals enter the plan.
+    One job draws bounds (unless known), one job sizes the parts. A part that did not get
+    smaller than its parent is ranked whole (``direct``) so the loop always ends.
     """
-    key = F.concat_ws(":", F.col("c").cast("string"), F.col("bucket").cast("string"))
-    keys = sorted(offsets)
-    offset_map = F.create_map(*[x for (i, b) in keys for x in (F.lit(f"{i}:{b}"), F.lit(offsets[(i, b)]))])
-    ranks_map = F.create_map(
-        *[x for (i, b) in keys for x in (F.lit(f"{i}:{b}"), F.array(*[F.lit(r) for r in sorted(wanted_ranks[(i, b)])]))]
+    if not big:
+        return []
+    tagged = distinct.withColumn("seg", _segment_ids(big)).where(F.col("seg").isNotNull())
+    need = [i for i, seg in enumerate(big) if seg.bounds is None]
+    if need:
+        grid = [i / buckets for i in range(1, buckets)]
+        drawn = (
+            tagged.where(F.col("seg").isin(need))
+            .groupBy("seg")
+            .agg(F.percentile_approx("v", grid, 10 * buckets).alias("bounds"))
+            .collect()
+        )
+        for r in drawn:
+            big[r["seg"]].bounds = list(r["bounds"])
+    parts = []
+    for i, seg in enumerate(big):
+        splits = [-math.inf, *sorted(set(seg.bounds or [])), math.inf]
+        if len(splits) < 3:
+            splits = [-math.inf, 0.0, math.inf]
+        parts.append(
+            Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(tagged.where(F.col("seg") == i))
+        )
+        seg.bounds = splits
+    bucketed = parts[0]
+    for p in parts[1:]:
+        bucketed = bucketed.unionByName(p)
+    sizes = bucketed.groupBy("seg", "bucket").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct")).collect()
+    by_seg: dict[int, list] = {}
+    for r in sizes:
+        by_seg.setdefault(r["seg"], []).append((r["bucket"], r["rows"], r["distinct"]))
+    children = []
+    for i, seg in enumerate(big):
+        offset = seg.offset
+        for bucket, rows, count in sorted(by_seg.get(i, [])):
+            b = int(bucket)
+            lo, hi = max(seg.lo, seg.bounds[b]), min(seg.hi, seg.bounds[b + 1])
+            inside = [r for r in seg.ranks if offset <= r < offset + rows]
+            if inside:
+                child = _Segment(seg.col, lo, hi, offset, count, inside)
+                (direct if count >= seg.distinct else children).append(child)
+            offset += rows
+    return children
+
+
+def _rank_hits(distinct: DataFrame, segments: list[_Segment]) -> list:
+    """Rows (c, v, first_rank, last_rank) holding a wanted rank, ranked within each segment.
+
+    A running count ordered by value inside each segment, shifted by the segment's offset,
+    gives each distinct value its rank range; only a few literals enter the plan.
+    """
+    offset_of = F.create_map(*[x for i, seg in enumerate(segments) for x in (F.lit(i), F.lit(seg.offset))])
+    ranks_of = F.create_map(
+        *[x for i, seg in enumerate(segments) for x in (F.lit(i), F.array(*[F.lit(r) for r in seg.ranks]))]
     )
-    order = Window.partitionBy("c", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy("seg").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        part.where(key.isin([f"{i}:{b}" for (i, b) in keys]))
-        .withColumn("last_rank", offset_map[key] + F.sum("n").over(order) - 1)
+        distinct.withColumn("seg", _segment_ids(segments))
+        .where(F.col("seg").isNotNull())
+        .withColumn("last_rank", offset_of[F.col("seg")] + F.sum("n").over(order) - 1)
         .withColumn("first_rank", F.col("last_rank") - F.col("n") + 1)
     )
     return ranked.where(
-        F.exists(ranks_map[key], lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
+        F.exists(ranks_of[F.col("seg")], lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
     ).select("c", "v", "first_rank", "last_rank").collect()
 
 
-def _bucketed_hits(distinct: DataFrame, heads: dict, columns: list[int], ranks: dict) -> list:
-    """Find wanted ranks of large columns: size the value ranges, then rank inside a few."""
-
-    def bucketed_part(i: int) -> DataFrame:
-        splits = [-math.inf, *sorted(set(heads[i]["bounds"])), math.inf]
-        part = distinct.where(F.col("c") == i)
-        return Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(part)
-
-    parts = [bucketed_part(i) for i in columns]
-    bucketed = parts[0]
-    for p in parts[1:]:
-        bucketed = bucketed.unionByName(p)
-    sizes: dict[int, list[tuple[float, int]]] = {i: [] for i in columns}
-    for r in bucketed.groupBy("c", "bucket").agg(F.sum("n").alias("rows")).collect():
-        sizes[r["c"]].append((r["bucket"], r["rows"]))
-    offsets: dict[tuple[int, float], int] = {}
-    wanted_ranks: dict[tuple[int, float], set[int]] = {}
-    for i in columns:
-        running, spans = 0, []
-        for bucket, rows in sorted(sizes[i]):
-            spans.append((bucket, running, running + rows))
-            running += rows
-        for rank in ranks[i]:
-            bucket, start, _ = next(s for s in spans if s[1] <= rank < s[2])
-            offsets[(i, bucket)] = start
-            wanted_ranks.setdefault((i, bucket), set()).add(rank)
-    return _rank_hits(bucketed, offsets, wanted_ranks)
-
-
 def exact_quantiles(
     df: DataFrame, column: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS
 ) -> list[float | None]:
