@@ -231,7 +231,7 @@ def pincode_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return qual.pincode_directory(AuditContext(spark, source_dir).feeds)
 
 
-_DIRECTORY_SQL = """
+_DIRECTORY_SQL = r"""
 , names AS (
   SELECT pincode, state, district, lower(state) AS sk, lower(district) AS dk
   FROM (SELECT pincode, regexp_replace(state, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS state,
