@@ -129,3 +129,14 @@ def test_seasonal_flag(spark):
     )
     flags = [r.in_season for r in dist.seasonal_trend(trend).collect()]
     assert flags == [False, True, True, False]
+
+
+def test_monthly_active_entities_exact_when_small(spark, odd_dir):
+    from feedlens.operators.panel import build_master
+    from feedlens.operators.quality import monthly_active_entities_approx
+    from feedlens.sources.feeds import read_feeds
+
+    feeds = read_feeds(spark, odd_dir)
+    exact = {r.month: r["count"] for r in build_master(feeds).groupBy("month").count().collect()}
+    got = {r.month: r.entities_est for r in monthly_active_entities_approx(spark, feeds).collect()}
+    assert got == exact
