@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import month_text, parse_day
-from feedlens.sources.feeds import FEEDS, Feeds, kept_rows
+from feedlens.sources.feeds import COUNT_COLUMNS, FEEDS, Feeds, kept_rows
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -139,21 +139,19 @@ def feed_gap_months(feeds: Feeds) -> DataFrame:
 
 
 def feed_reconciliation(feeds: Feeds, master: DataFrame) -> DataFrame:
-    """Per feed and month: kept raw rows, their count sum, and the master's total for that feed."""
+    """Per feed and month: kept raw rows, their count sum, and the master's total for that feed.
+
+    The raw side is one aggregation over the kept rows (each row's other-feed counts are
+    zero, so the sum of all seven counts is its own feed's sum); the master side is one
+    aggregation by month, unpivoted to one row per feed.
+    """
     kept = kept_rows(feeds)
-    sums = []
-    for spec in FEEDS:
-        parts = [F.col(c) for c in spec.master_counts]
-        total = parts[0]
-        for p in parts[1:]:
-            total = total + p
-        sums.append(
-            kept.where(F.col("feed") == spec.name)
-            .groupBy(month_text("month_start").alias("month"))
-            .agg(F.count(F.lit(1)).alias("raw_rows"), F.sum(total).cast("long").alias("raw_sum"))
-            .withColumn("feed", F.lit(spec.name))
-        )
-    raw = _union_all(sums)
+    total = None
+    for c in COUNT_COLUMNS:
+        total = F.col(c) if total is None else total + F.col(c)
+    raw = kept.groupBy("feed", month_text("month_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.sum(total).cast("long").alias("raw_sum")
+    )
     master_month = master.groupBy("month").agg(
         *[F.sum(spec.total_column).cast("long").alias(spec.name) for spec in FEEDS]
     )

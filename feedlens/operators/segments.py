@@ -1,6 +1,6 @@
 """Segmentation of active postal codes into four behavioural archetypes with MLlib K-Means.
 
-Pipeline: per-postal-code means of the monthly scores (``entity_profile``) -> postal codes
+Steps: per-postal-code means of the monthly scores (``entity_profile``) -> postal codes
 with mean volume above 200 (``active_entities``) -> five standardised features
 (``segment_features``) -> K-Means, best of several starts (``entity_segments``) -> a name
 for each cluster from its unscaled mean profile.

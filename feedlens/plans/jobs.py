@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import month_text
@@ -45,9 +45,14 @@ class StageFailed(RuntimeError):
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Replace the Parquet table at ``path`` with ``df`` and return its row count."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Replace the Parquet table at ``path`` with ``df`` and return its row count.
+
+    The count is observed while the rows are written (a named ``Observation``), so it costs
+    no second pass over the data.
+    """
+    seen = Observation("written")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
