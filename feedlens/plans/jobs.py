@@ -25,11 +25,11 @@ from feedlens.operators.panel import (
     MASTER_COLUMNS,
     master_and_quarantine,
     monthly_rollup,
+    split_checks,
     split_master,
     split_quarantine,
     with_totals,
 )
-from feedlens.operators.quality import feed_date_check
 from feedlens.plans.context import AuditContext
 from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds
 
@@ -97,12 +97,14 @@ def validate_master(master: DataFrame, stage: str = "master_build") -> None:
 def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
     """Build, validate and write the master and the bad-date quarantine under ``out_dir``.
 
-    Rows with a bad date are set aside in ``quarantine`` with their feed name rather than
-    stopping the run. The master is validated before it is written.
+    One scan of each feed and one aggregation give the master, the quarantine and the
+    per-feed date and pincode checks. Rows with a bad date are set aside in ``quarantine``
+    with their feed name rather than stopping the run. The master is validated before it
+    is written.
     """
-    checks = feed_date_check(feeds)
     combined = master_and_quarantine(feeds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        checks = spark_rows(split_checks(combined))
         master = split_master(combined)
         validate_master(master)
         quarantine_rows = write_table(split_quarantine(combined), f"{out_dir}/quarantine")
@@ -112,6 +114,11 @@ def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
     return MasterBuild(master_rows, quarantine_rows, checks)
 
 
+def spark_rows(df: DataFrame) -> DataFrame:
+    """A small result made concrete: collected once and rebuilt, so it outlives its inputs."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def run_ghost_audit(ctx: AuditContext, out_dir: str) -> dict[str, int]:
     """Write the ghost list (every critical month) and the labelled audit targets."""
     ghost_rows = write_table(critical_ghosts(ctx.scored), f"{out_dir}/ghost_list")

@@ -155,6 +155,9 @@ def test_master_on_odd_tables_matches_brute_force(spark, odd_dir, workdir):
     quarantine = spark.read.parquet(os.path.join(workdir, "out", "quarantine"))
     bad = sum(r.bad_dates for r in built.checks.collect())
     assert quarantine.count() == bad == built.quarantine_rows
+    one_pass = sorted(tuple(r) for r in built.checks.collect())
+    separate = sorted(tuple(r) for r in feed_date_check(feeds).select("feed", "rows", "bad_dates", "null_pincodes").collect())
+    assert one_pass == separate
     assert set(r.feed for r in quarantine.select("feed").distinct().collect()) <= {"bio", "demo", "enrol"}
 
 
