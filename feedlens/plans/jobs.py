@@ -109,6 +109,7 @@ def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
         validate_master(master)
         quarantine_rows = write_table(split_quarantine(combined), f"{out_dir}/quarantine")
         master_rows = write_table(master.orderBy("pincode", "month"), f"{out_dir}/master")
+        write_table(checks, f"{out_dir}/feed_checks")
     finally:
         combined.unpersist()
     return MasterBuild(master_rows, quarantine_rows, checks)
