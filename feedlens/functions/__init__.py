@@ -3,6 +3,7 @@
 from feedlens.functions.dates import month_of, month_text, parse_day
 from feedlens.functions.scores import (
     bio_distress,
+    biometric_only,
     child_compliance,
     enrol_saturation,
     guarded_ratio,
@@ -18,6 +19,7 @@ __all__ = [
     "sync_gap",
     "identity_churn",
     "bio_distress",
+    "biometric_only",
     "enrol_saturation",
     "child_compliance",
     "guarded_ratio",

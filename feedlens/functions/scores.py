@@ -49,6 +49,11 @@ def child_compliance(bio_child: Column | str = "bio_child", demo_child: Column |
     return b.cast("double") / (b + d + F.lit(1))
 
 
+def biometric_only(demo_adult: Column | str = "demo_adult") -> Column:
+    """A month with no demographic adult activity, whatever the biometric activity."""
+    return _c(demo_adult) == 0
+
+
 def guarded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Unsmoothed ``numerator / denominator`` when the denominator is positive, else null.
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.scores import guarded_ratio
+from feedlens.functions.scores import biometric_only, guarded_ratio
 from feedlens.operators.quantiles import exact_quantiles, exact_quantiles_many
 from feedlens.session import cut_lineage
 
@@ -113,7 +113,7 @@ def entity_metrics(flagged: DataFrame) -> DataFrame:
         months.alias("months_total"),
         F.count_if("ici_top10").alias("top10_count"),
         F.count_if("ici_top25").alias("top25_count"),
-        F.count_if(F.col("demo_adult") == 0).alias("biometric_only_count"),
+        F.count_if(biometric_only()).alias("biometric_only_count"),
         F.median("BDR_capped").alias("median_BDR"),
         F.avg("BDR_capped").alias("mean_BDR"),
         F.avg("CBCR").alias("mean_CBCR"),
@@ -225,8 +225,8 @@ def period_flag_counts(flagged: DataFrame, cut: RowCutoffs) -> DataFrame:
         F.count_if("ici_top25").alias("top25_rows"),
         _lit(cut.bdr_cap).alias("bdr_cap"),
         F.count_if(F.col("BDR_valid") > _lit(cut.bdr_cap)).alias("capped_rows"),
-        F.count_if(F.col("demo_adult") == 0).alias("null_bdr_rows"),
-        F.count_if(F.col("demo_adult") == 0).alias("biometric_only_rows"),
+        F.count_if(F.col("BDR_valid").isNull()).alias("null_bdr_rows"),
+        F.count_if(biometric_only()).alias("biometric_only_rows"),
     )
 
 
