@@ -14,7 +14,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from feedlens.operators.panel import (
     with_totals,
 )
 from feedlens.plans.context import AuditContext
+from feedlens.session import glob_paths, path_exists
 from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds
 
 MANIFEST_SCHEMA = "output string, rows bigint"
@@ -56,14 +56,14 @@ def write_table(df: DataFrame, path: str) -> int:
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """Read a Parquet table, or None when nothing is at ``path``."""
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    """Read a committed Parquet table, or None when none is at ``path``.
+
+    A table counts as committed once Spark's job commit has written its ``_SUCCESS`` marker.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -201,9 +201,10 @@ BOUND_SCHEMA = "version bigint, bound timestamp"
 
 
 def _committed(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
-    bounds = read_table(spark, f"{state_dir}/v=*/bound", BOUND_SCHEMA)
-    if bounds is None:
+    markers = glob_paths(spark, f"{state_dir}/v=*/bound/_SUCCESS")
+    if not markers:
         return 0, None
+    bounds = spark.read.schema(BOUND_SCHEMA).parquet(*[m[: -len("/_SUCCESS")] for m in markers])
     last = bounds.orderBy(F.desc("version")).limit(1).collect()
     if not last:
         return 0, None

@@ -86,3 +86,22 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted; empty when nothing matches."""
+    hadoop_path, fs = _filesystem(spark, pattern)
+    found = fs.globStatus(hadoop_path)
+    return sorted(str(status.getPath().toString()) for status in (found or []))

@@ -22,13 +22,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import month_text
 from feedlens.operators.detection import is_critical
 from feedlens.operators.panel import MASTER_COLUMNS, monthly_rollup, score_panel, with_totals
+from feedlens.session import path_exists
 from feedlens.sources.feeds import FEEDS, Feeds, bad_date_rows, kept_rows
 
 EVENT_SCHEMA = "pincode bigint, month string, event string, total_txn bigint, SGI_Score double, batch_id bigint"
@@ -105,10 +105,9 @@ def current_master(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def current_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Keys whose last event is an alert, with their current volume and sync gap."""
-    try:
-        events = spark.read.schema(EVENT_SCHEMA).parquet(paths.events)
-    except AnalysisException:
+    if not path_exists(spark, paths.events):
         return spark.createDataFrame([], "pincode bigint, month string, total_txn bigint, SGI_Score double")
+    events = spark.read.schema(EVENT_SCHEMA).parquet(paths.events)
     last = _latest(events, ["pincode", "month"], "batch_id", ["event"])
     alerted = last.where(F.col("event") == "alert").select("pincode", "month")
     scored = score_panel(current_master(spark, paths))
@@ -127,12 +126,12 @@ def _batch_writer(spark: SparkSession, paths: StreamPaths, alerts: bool):
             return
         now = score_panel(spark.read.parquet(f"{paths.changes}/batch_id={batch_id}").select(*MASTER_COLUMNS))
         now = now.select("pincode", "month", is_critical().alias("critical"), "total_txn", "SGI_Score")
-        try:
+        if path_exists(spark, paths.events):
             history = spark.read.schema(EVENT_SCHEMA).parquet(paths.events).where(F.col("batch_id") < batch_id)
             before = _latest(history, ["pincode", "month"], "batch_id", ["event"]).select(
                 "pincode", "month", (F.col("event") == "alert").alias("was_critical")
             )
-        except AnalysisException:
+        else:
             before = spark.createDataFrame([], "pincode bigint, month string, was_critical boolean")
         joined = now.join(before, ["pincode", "month"], "left").withColumn(
             "was_critical", F.coalesce(F.col("was_critical"), F.lit(False))
