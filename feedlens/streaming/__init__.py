@@ -2,6 +2,7 @@
 
 from feedlens.streaming.master_stream import (
     StreamPaths,
+    compact,
     current_alerts,
     current_master,
     run_until_caught_up,
@@ -16,4 +17,5 @@ __all__ = [
     "run_until_caught_up",
     "current_master",
     "current_alerts",
+    "compact",
 ]

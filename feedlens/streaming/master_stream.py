@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import month_text
 from feedlens.operators.detection import is_critical
 from feedlens.operators.panel import MASTER_COLUMNS, monthly_rollup, score_panel, with_totals
-from feedlens.session import path_exists
+from feedlens.session import glob_paths, path_exists
 from feedlens.sources.feeds import FEEDS, Feeds, bad_date_rows, kept_rows
 
 EVENT_SCHEMA = "pincode bigint, month string, event string, total_txn bigint, SGI_Score double, batch_id bigint"
@@ -48,6 +48,10 @@ class StreamPaths:
     def events(self) -> str:
         return f"{self.root}/alert_events"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/master_snapshots"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -96,11 +100,48 @@ def _latest(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> Data
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def _last_snapshot(spark: SparkSession, paths: StreamPaths) -> int | None:
+    marks = glob_paths(spark, f"{paths.snapshots}/upto=*/_SUCCESS")
+    ids = [int(m.rsplit("/upto=", 1)[1].split("/", 1)[0]) for m in marks]
+    return max(ids) if ids else None
+
+
 def current_master(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The master as of the last completed batch: each key's latest running totals."""
-    changes = spark.read.parquet(paths.changes)
+    """The master as of the last completed batch: each key's latest running totals.
+
+    Reads the newest compacted snapshot, if any, plus only the change-log partitions after
+    it (partition pruning on ``batch_id``).
+    """
     counts = [c for c in MASTER_COLUMNS if c not in ("pincode", "month")]
-    return _latest(changes, ["pincode", "month"], "batch_id", counts).select(*MASTER_COLUMNS)
+    upto = _last_snapshot(spark, paths)
+    parts = []
+    if path_exists(spark, paths.changes):
+        changes = spark.read.parquet(paths.changes)
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > upto)
+        parts.append(changes.select(*MASTER_COLUMNS, "batch_id"))
+    if upto is not None:
+        snap = spark.read.parquet(f"{paths.snapshots}/upto={upto}")
+        parts.append(snap.select(*MASTER_COLUMNS, F.lit(upto).cast("long").alias("batch_id")))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} {'string' if c == 'month' else 'bigint'}" for c in MASTER_COLUMNS))
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest(both, ["pincode", "month"], "batch_id", counts).select(*MASTER_COLUMNS)
+
+
+def compact(spark: SparkSession, paths: StreamPaths) -> int | None:
+    """Write the current master as a snapshot so later reads skip the older change log.
+
+    The snapshot is named after the last batch it covers; it is written in full before it
+    is used, and earlier snapshots and change-log partitions are left in place.
+    """
+    if not path_exists(spark, paths.changes):
+        return None
+    last = spark.read.parquet(paths.changes).agg(F.max("batch_id")).first()[0]
+    if last is None or last == _last_snapshot(spark, paths):
+        return last
+    current_master(spark, paths).write.mode("overwrite").parquet(f"{paths.snapshots}/upto={last}")
+    return last
 
 
 def current_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

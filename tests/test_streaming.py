@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.detection import is_critical
 from feedlens.operators.panel import build_master, score_panel
 from feedlens.sources.feeds import FEEDS, read_feeds
-from feedlens.streaming import StreamPaths, current_alerts, current_master, start_master_stream, stream_feeds
+from feedlens.streaming import StreamPaths, compact, current_alerts, current_master, start_master_stream, stream_feeds
 
 
 def _land(odd_dir, landing, upto=None, after=None, tag="a"):
@@ -43,6 +43,9 @@ def test_stream_with_restart_equals_batch(spark, odd_dir, workdir):
     _land(odd_dir, landing, upto=cut, tag="a")
     _run(spark, landing, paths, alerts=True)
     early_alerts = {(r.pincode, r.month) for r in current_alerts(spark, paths).collect()}
+    before = _rows(current_master(spark, paths), ["pincode", "month"])
+    assert compact(spark, paths) is not None
+    assert _rows(current_master(spark, paths), ["pincode", "month"]) == before
     _land(odd_dir, landing, after=cut, tag="b")  # later loads, including late rows for old months
     _run(spark, landing, paths, alerts=True)  # restarts from the checkpoint
     batch = build_master(read_feeds(spark, odd_dir))
