@@ -4,7 +4,6 @@ import datetime as dt
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import profiles as prof

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.operators import distributions as dist
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles_many

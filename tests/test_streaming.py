@@ -1,10 +1,8 @@
 """The streamed master and alerts equal the batch results, across a restart."""
 
-import datetime as dt
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.detection import is_critical
