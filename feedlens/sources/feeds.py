@@ -187,9 +187,17 @@ def kept_rows(feeds: Feeds, with_loaded_at: bool = False) -> DataFrame:
 
 
 def bad_date_rows(feeds: Feeds) -> DataFrame:
-    """Raw rows whose date is missing or unreadable, tagged with their feed: the quarantine."""
+    """Raw rows whose date is missing or unreadable, tagged with their feed: the quarantine.
+
+    Columns: feed, date_text, state, district, pincode, the seven master count columns (the
+    row's own feed filled, the others null) and loaded_at.
+    """
     parts = []
     for spec, df in feeds.items():
+        own = dict((out, raw) for raw, out in spec.counts)
+        counts = [
+            (F.col(own[c]) if c in own else F.lit(None).cast("long")).alias(c) for c in COUNT_COLUMNS
+        ]
         parts.append(
             df.where(parse_day(F.col("date")).isNull()).select(
                 F.lit(spec.name).alias("feed"),
@@ -197,11 +205,11 @@ def bad_date_rows(feeds: Feeds) -> DataFrame:
                 "state",
                 "district",
                 "pincode",
-                *[F.col(raw).alias(out) for raw, out in spec.counts],
+                *counts,
                 "loaded_at",
             )
         )
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+        out = out.unionByName(p)
     return out
