@@ -6,7 +6,7 @@ build refuses to write when its own checks (unique key, no null cell) fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import month_text, parse_day
@@ -138,6 +138,33 @@ def feed_gap_months(feeds: Feeds) -> DataFrame:
     ).select("pincode", month_text("month_start").alias("month"), "bio_rows", "demo_rows", "enrol_rows")
 
 
+def feed_silence_spells(feeds: Feeds) -> DataFrame:
+    """Runs of consecutive months in which one feed delivered nothing for a postal code while
+    another feed reported.
+
+    A month counts as silent for a feed when the postal code has kept rows in that month
+    from some feed but none from this one. A calendar month with no kept row from any feed
+    ends a run. Gaps-and-islands over month numbers within (pincode, feed): a window holds
+    one postal code's silent months of one feed, bounded by the reporting period.
+    """
+    per_key = feed_gap_months(feeds)
+    silent = per_key.select(
+        "pincode",
+        "month",
+        F.explode(
+            F.array(*[F.when(F.col(f"{spec.name}_rows") == 0, F.lit(spec.name)) for spec in FEEDS])
+        ).alias("feed"),
+    ).where(F.col("feed").isNotNull())
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    order = Window.partitionBy("pincode", "feed").orderBy("m")
+    islands = silent.withColumn("m", number).withColumn("island", F.col("m") - F.row_number().over(order))
+    return islands.groupBy("pincode", "feed", "island").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+    ).drop("island")
+
+
 def feed_reconciliation(feeds: Feeds, master: DataFrame) -> DataFrame:
     """Per feed and month: kept raw rows, their count sum, and the master's total for that feed.
 

@@ -208,6 +208,28 @@ FROM kept GROUP BY 1, 2
 HAVING count_if(feed = 'bio') = 0 OR count_if(feed = 'demo') = 0 OR count_if(feed = 'enrol') = 0"""
 
 
+def feed_silence_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of months in which one feed was silent for a postal code while another reported."""
+    return qual.feed_silence_spells(AuditContext(spark, source_dir).feeds)
+
+
+FEED_SILENCE_SPELLS_SQL = MASTER_CTE_SQL + """
+, per_key AS (
+  SELECT pincode, strftime(day, '%Y-%m') AS month, count_if(feed = 'bio') AS b, count_if(feed = 'demo') AS d,
+         count_if(feed = 'enrol') AS e
+  FROM kept GROUP BY 1, 2),
+silent AS (
+  SELECT pincode, month, 'bio' AS feed FROM per_key WHERE b = 0
+  UNION ALL SELECT pincode, month, 'demo' FROM per_key WHERE d = 0
+  UNION ALL SELECT pincode, month, 'enrol' FROM per_key WHERE e = 0),
+numbered AS (
+  SELECT *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER)
+            - row_number() OVER (PARTITION BY pincode, feed ORDER BY month) AS island
+  FROM silent)
+SELECT pincode, feed, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS BIGINT) AS months
+FROM numbered GROUP BY pincode, feed, island"""
+
+
 def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each feed's monthly raw sums against the master's totals: nothing lost or invented."""
     ctx = AuditContext(spark, source_dir)

@@ -143,7 +143,7 @@ def audit_targets(ctx: AuditContext) -> DataFrame:
 
 def run_behaviour_profile(ctx: AuditContext, out_dir: str) -> dict[str, int]:
     """Write the 18-column entity summary."""
-    return {"entity_summary": write_table(ctx.profile.summary.orderBy("pincode"), f"{out_dir}/entity_summary")}
+    return {"entity_summary": write_table(ctx.profile.summary, f"{out_dir}/entity_summary")}
 
 
 STAGES = ("master_build", "ghost_audit", "behaviour_profile")
