@@ -38,6 +38,24 @@ def monthly_trend(scored: DataFrame) -> DataFrame:
     )
 
 
+def district_month_trend(scored: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per district and month: postal codes reporting, child biometric updates, all transactions.
+
+    The directory has one row per postal code; Spark broadcasts it only when its measured
+    size is under the broadcast threshold.
+    """
+    located = scored.join(directory.select("pincode", "state", "district"), "pincode", "left")
+    return (
+        located.groupBy("state", "district", "month")
+        .agg(
+            F.count(F.lit(1)).alias("entities"),
+            F.sum("bio_child").cast("long").alias("child_bio_updates"),
+            F.sum("total_txn").cast("long").alias("total_txn"),
+        )
+        .orderBy(F.asc_nulls_last("state"), F.asc_nulls_last("district"), "month")
+    )
+
+
 def peak_trough(trend: DataFrame) -> DataFrame:
     """Months with the most and the fewest child biometric updates; the earliest wins a tie."""
     v = F.col("child_bio_updates")

@@ -851,6 +851,19 @@ SELECT month, CAST(sum(bio_child) AS BIGINT) AS child_bio_updates, CAST(sum(tota
 FROM scored GROUP BY month ORDER BY month"""
 
 
+def district_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly child biometric updates and transactions per district, for district reports."""
+    ctx = AuditContext(spark, source_dir)
+    return dist.district_month_trend(ctx.scored_lazy, qual.pincode_directory(ctx.feeds))
+
+
+DISTRICT_MONTH_TREND_SQL = MASTER_CTE_SQL + _DIRECTORY_SQL + """
+SELECT d.state, d.district, s.month, CAST(count(*) AS BIGINT) AS entities,
+       CAST(sum(s.bio_child) AS BIGINT) AS child_bio_updates, CAST(sum(s.total_txn) AS BIGINT) AS total_txn
+FROM scored s LEFT JOIN directory d USING (pincode)
+GROUP BY d.state, d.district, s.month ORDER BY d.state NULLS LAST, d.district NULLS LAST, s.month"""
+
+
 def peak_trough(spark: SparkSession, source_dir: str) -> DataFrame:
     return dist.peak_trough(dist.monthly_trend(AuditContext(spark, source_dir).scored_lazy))
 

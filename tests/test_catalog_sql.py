@@ -22,7 +22,7 @@ STATEMENTS = sorted(
 ORDERED = {
     "critical_ghosts", "watchlist_ghosts", "top_critical", "repeat_offenders", "master_preview", "top_churn",
     "top_distress", "bottom_compliance", "top_enrolling", "monthly_trend", "seasonal_trend", "monthly_ghost_rates",
-    "volume_rank_curve", "churn_frequency", "volume_quantiles", "district_ghost_summary",
+    "volume_rank_curve", "churn_frequency", "volume_quantiles", "district_ghost_summary", "district_month_trend",
 }
 
 
