@@ -24,14 +24,17 @@ GHOST_COLUMNS = [*MASTER_COLUMNS, "total_txn", "SGI_Score", "Identity_Churn", "B
 
 
 def is_critical(gap: float = GAP, tier2: int = TIER2) -> Column:
+    """Sync gap above ``gap`` and volume above ``tier2``."""
     return (F.col("SGI_Score") > F.lit(gap)) & (F.col("total_txn") > F.lit(tier2))
 
 
 def is_watchlist(gap: float = GAP, tier1: int = TIER1, tier2: int = TIER2) -> Column:
+    """Sync gap above ``gap`` and volume from ``tier1`` to ``tier2``, both included."""
     return (F.col("SGI_Score") > F.lit(gap)) & F.col("total_txn").between(tier1, tier2)
 
 
 def is_healthy(gap: float = GAP) -> Column:
+    """Sync gap at most ``gap`` (exactly 0.8 is healthy), at any volume."""
     return F.col("SGI_Score") <= F.lit(gap)
 
 

@@ -99,10 +99,12 @@ def flag_rows(scored: DataFrame, cut: RowCutoffs) -> DataFrame:
 
 
 def churn_flags(flagged: DataFrame) -> DataFrame:
+    """Identity churn of each postal-code month with its top-decile and top-quartile flags."""
     return flagged.select("pincode", "month", "Identity_Churn", "ici_top10", "ici_top25")
 
 
 def bdr_capped(flagged: DataFrame, cut: RowCutoffs) -> DataFrame:
+    """Unsmoothed adult ratio of each month, capped at its 95th percentile; nulls stay null."""
     return flagged.select("pincode", "month", "BDR_valid", "BDR_capped", _lit(cut.bdr_cap).alias("cap"))
 
 
@@ -189,10 +191,12 @@ def cutoffs_row(profile: BehaviourProfile, spark) -> DataFrame:
 
 
 def churn_profile(entities: DataFrame) -> DataFrame:
+    """Months in the master and months in the top churn decile and quartile per postal code."""
     return entities.select("pincode", "months_total", "top10_count", "top25_count", "top10_frac", "top25_frac")
 
 
 def distress_profile(entities: DataFrame) -> DataFrame:
+    """Biometric-only months, capped adult ratio and the two distress flags per postal code."""
     return entities.select(
         "pincode",
         "months_total",
@@ -206,10 +210,12 @@ def distress_profile(entities: DataFrame) -> DataFrame:
 
 
 def compliance_profile(entities: DataFrame) -> DataFrame:
+    """Mean and median child biometric compliance and the lowest-quartile flag per postal code."""
     return entities.select("pincode", "months_total", "mean_CBCR", "median_CBCR", "low_CBCR")
 
 
 def saturation_profile(entities: DataFrame) -> DataFrame:
+    """Mean and median enrolment saturation, mean new enrolment and the saturation flag."""
     return entities.select(
         "pincode", "months_total", "mean_enrol_sat", "median_enrol_sat", "mean_new_enrol", "is_saturated"
     )
@@ -271,10 +277,12 @@ def in_fixed_zone(cut: EntityCutoffs, ratio_boundary: float = 1.0):
 
 
 def danger_zone_fixed(entities: DataFrame, cut: EntityCutoffs, ratio_boundary: float = 1.0) -> DataFrame:
+    """Postal codes in the fixed-boundary danger zone (median ratio above 1, high biometric-only share)."""
     return entities.where(in_fixed_zone(cut, ratio_boundary)).select("pincode", "median_BDR", "biometric_only_frac")
 
 
 def top_churn(entities: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` postal codes with the largest top-decile share; ties by smaller pincode."""
     return (
         entities.orderBy(F.desc("top10_frac"), F.asc("pincode"))
         .limit(k)
@@ -283,6 +291,7 @@ def top_churn(entities: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_distress(entities: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` postal codes with the largest median capped ratio; nulls last, ties by pincode."""
     return (
         entities.orderBy(F.desc_nulls_last("median_BDR"), F.asc("pincode"))
         .limit(k)
@@ -291,6 +300,7 @@ def top_distress(entities: DataFrame, k: int = 10) -> DataFrame:
 
 
 def bottom_compliance(entities: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` postal codes with the smallest mean compliance; ties by pincode."""
     return (
         entities.orderBy(F.asc_nulls_last("mean_CBCR"), F.asc("pincode"))
         .limit(k)
@@ -299,6 +309,7 @@ def bottom_compliance(entities: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_enrolling(entities: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` postal codes with the largest median enrolment share; ties by pincode."""
     return (
         entities.orderBy(F.desc("median_enrol_sat"), F.asc("pincode"))
         .limit(k)

@@ -660,6 +660,7 @@ SELECT pincode, median_BDR, biometric_only_frac FROM summary, ecut WHERE median_
 
 
 def top_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten postal codes most often in the top churn decile (ties by smaller pincode)."""
     return prof.top_churn(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -668,6 +669,7 @@ SELECT pincode, months_total, top10_count, top10_frac FROM summary ORDER BY top1
 
 
 def top_distress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten postal codes with the highest median capped adult ratio; missing ratios rank last."""
     return prof.top_distress(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -677,6 +679,7 @@ ORDER BY median_BDR DESC NULLS LAST, pincode LIMIT 10"""
 
 
 def bottom_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten postal codes with the lowest mean child biometric compliance."""
     return prof.bottom_compliance(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -685,6 +688,7 @@ SELECT pincode, months_total, mean_CBCR, median_CBCR, low_CBCR FROM summary ORDE
 
 
 def top_enrolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten postal codes still enrolling most, by median enrolment share."""
     return prof.top_enrolling(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -694,6 +698,7 @@ ORDER BY median_enrol_sat DESC, pincode LIMIT 10"""
 
 
 def zero_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal codes with no child biometric update in any master month."""
     return prof.zero_compliance(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -701,6 +706,7 @@ ZERO_COMPLIANCE_SQL = MASTER_CTE_SQL + _PROFILE_SQL + "\nSELECT pincode, months_
 
 
 def still_enrolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal codes whose median enrolment share stays above 4%."""
     return prof.still_enrolling(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -843,6 +849,7 @@ def entity_audit_card(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child biometric updates and all transactions per month, in month order."""
     return dist.monthly_trend(AuditContext(spark, source_dir).scored_lazy)
 
 
@@ -865,6 +872,7 @@ GROUP BY d.state, d.district, s.month ORDER BY d.state NULLS LAST, d.district NU
 
 
 def peak_trough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The months with the most and the fewest child biometric updates (earliest on a tie)."""
     return dist.peak_trough(dist.monthly_trend(AuditContext(spark, source_dir).scored_lazy))
 
 
@@ -875,6 +883,7 @@ SELECT (SELECT month FROM t ORDER BY v DESC, month LIMIT 1) AS peak_month, CAST(
 
 
 def seasonal_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly trend with the school-admission season (September to November 2025) marked."""
     return dist.seasonal_trend(dist.monthly_trend(AuditContext(spark, source_dir).scored_lazy))
 
 
@@ -885,6 +894,7 @@ FROM scored GROUP BY month ORDER BY month"""
 
 
 def churn_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal codes per top-decile share rounded half to even to two places."""
     return dist.churn_frequency(AuditContext(spark, source_dir).profile.entities)
 
 
@@ -894,6 +904,7 @@ FROM summary GROUP BY 1 ORDER BY 1"""
 
 
 def distress_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each postal code's biometric-only share against its median capped ratio, with both chart boundaries."""
     p = AuditContext(spark, source_dir).profile
     return dist.distress_scatter(p.entities, p.entity_cut.bio_only_p75)
 
@@ -906,18 +917,22 @@ FROM summary, ecut"""
 
 
 def compliance_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen equal-width bars of postal codes' mean child biometric compliance."""
     return dist.histogram(spark, AuditContext(spark, source_dir).profile.entities, "mean_CBCR")
 
 
 def saturation_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifteen equal-width bars of postal codes' median enrolment saturation."""
     return dist.histogram(spark, AuditContext(spark, source_dir).profile.entities, "median_enrol_sat")
 
 
 def compliance_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kernel density of mean child biometric compliance on the histogram's count scale."""
     return dist.density_curve(spark, AuditContext(spark, source_dir).profile.entities, "mean_CBCR")
 
 
 def saturation_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kernel density of median enrolment saturation on the histogram's count scale."""
     return dist.density_curve(spark, AuditContext(spark, source_dir).profile.entities, "median_enrol_sat")
 
 
