@@ -204,3 +204,51 @@ def district_ghost_summary(scored: DataFrame, directory: DataFrame, min_months:
         )
         .orderBy(F.desc("critical"), F.asc_nulls_last("state"), F.asc_nulls_last("district"))
     )
+
+
+def ghost_persistence_by_load(rows: DataFrame, max_lag: int = 6, gap: float = GAP, tier2: int = TIER2) -> DataFrame:
+    """For every critical month of the final master, how its volume and flag built up by load lag.
+
+    ``rows`` are kept feed rows with ``pincode``, ``month_start``, ``loaded_at`` and the seven
+    counts. A row's lag is the number of calendar months from its activity month to the month
+    it was loaded (UTC). One aggregation sums, per (pincode, month), the final counts and the
+    counts loaded within each lag 0..``max_lag``. ``lag{k}_share`` is the share of the final
+    volume loaded within ``k`` months; ``critical_from_lag`` is the first lag at which the rows
+    loaded so far already made the month critical (null if only later rows did).
+    """
+    from feedlens.functions.dates import month_text
+    from feedlens.functions.scores import sync_gap
+
+    lag = (F.year("loaded_at") * 12 + F.month("loaded_at")) - (F.year("month_start") * 12 + F.month("month_start"))
+    bio = F.col("bio_child") + F.col("bio_adult")
+    demo = F.col("demo_child") + F.col("demo_adult")
+    enrol = F.col("enrol_infant") + F.col("enrol_child") + F.col("enrol_adult")
+    sums = [F.sum(bio).alias("bio"), F.sum(demo).alias("demo"), F.sum(enrol).alias("enrol")]
+    for k in range(max_lag + 1):
+        within = lag <= k
+        sums += [
+            F.sum(F.when(within, bio).otherwise(0)).alias(f"bio_{k}"),
+            F.sum(F.when(within, demo).otherwise(0)).alias(f"demo_{k}"),
+            F.sum(F.when(within, enrol).otherwise(0)).alias(f"enrol_{k}"),
+        ]
+    per_key = rows.withColumn("lag", lag).groupBy("pincode", "month_start").agg(*sums)
+
+    def critical(b, d, e):
+        return (sync_gap(b, d) > F.lit(gap)) & ((b + d + e) > F.lit(tier2))
+
+    total = F.col("bio") + F.col("demo") + F.col("enrol")
+    first = None
+    for k in reversed(range(max_lag + 1)):
+        hit = critical(F.col(f"bio_{k}"), F.col(f"demo_{k}"), F.col(f"enrol_{k}"))
+        first = F.when(hit, F.lit(k)) if first is None else F.when(hit, F.lit(k)).otherwise(first)
+    return per_key.where(critical(F.col("bio"), F.col("demo"), F.col("enrol"))).select(
+        "pincode",
+        month_text("month_start").alias("month"),
+        total.cast("long").alias("total_txn"),
+        sync_gap(F.col("bio"), F.col("demo")).alias("SGI_Score"),
+        *[
+            ((F.col(f"bio_{k}") + F.col(f"demo_{k}") + F.col(f"enrol_{k}")) / total).alias(f"lag{k}_share")
+            for k in range(max_lag + 1)
+        ],
+        first.cast("int").alias("critical_from_lag"),
+    )

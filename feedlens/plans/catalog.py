@@ -1003,6 +1003,43 @@ def master_late_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 MASTER_LATE_MERGE_SQL = MASTER_BUILD_SQL
 
 
+def ghost_persistence_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each critical month's volume had arrived by each load lag, and when it first
+    turned critical - to decide how soon a month's ghost flag can be trusted."""
+    from feedlens.sources.feeds import kept_rows
+
+    return det.ghost_persistence_by_load(kept_rows(AuditContext(spark, source_dir).feeds, with_loaded_at=True))
+
+
+def _persistence_sql(max_lag: int = 6) -> str:
+    lag = ("(year(loaded_at AT TIME ZONE 'UTC') * 12 + month(loaded_at AT TIME ZONE 'UTC'))"
+           " - (year(day) * 12 + month(day))")
+    sums = []
+    for k in range(max_lag + 1):
+        sums.append(
+            f"sum(CASE WHEN {lag} <= {k} THEN bio_child + bio_adult ELSE 0 END) AS b{k}, "
+            f"sum(CASE WHEN {lag} <= {k} THEN demo_child + demo_adult ELSE 0 END) AS d{k}, "
+            f"sum(CASE WHEN {lag} <= {k} THEN enrol_infant + enrol_child + enrol_adult ELSE 0 END) AS e{k}"
+        )
+    shares = ", ".join(f"(b{k} + d{k} + e{k}) / (b + d + e) AS lag{k}_share" for k in range(max_lag + 1))
+    first = "CASE " + " ".join(
+        f"WHEN abs(b{k} - d{k}) / (b{k} + d{k} + 1) > 0.8 AND b{k} + d{k} + e{k} > 500 THEN {k}"
+        for k in range(max_lag + 1)
+    ) + " END"
+    return MASTER_CTE_SQL + f"""
+, per_key AS (
+  SELECT pincode, strftime(day, '%Y-%m') AS month, sum(bio_child + bio_adult) AS b,
+         sum(demo_child + demo_adult) AS d, sum(enrol_infant + enrol_child + enrol_adult) AS e,
+         {", ".join(sums)}
+  FROM kept GROUP BY 1, 2)
+SELECT pincode, month, CAST(b + d + e AS BIGINT) AS total_txn, abs(b - d) / (b + d + 1) AS SGI_Score, {shares},
+       CAST({first} AS INTEGER) AS critical_from_lag
+FROM per_key WHERE abs(b - d) / (b + d + 1) > 0.8 AND b + d + e > 500"""
+
+
+GHOST_PERSISTENCE_BY_LOAD_SQL = _persistence_sql()
+
+
 def ghost_flag_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Critical flags that change once late feed rows arrive."""
     return jobs.ghost_flag_revisions(AuditContext(spark, source_dir).feeds)
