@@ -51,3 +51,18 @@ def month_index(month: Column | str) -> Column:
     """Months since year 0 for ``yyyy-MM`` text, so that consecutive months differ by one."""
     month = F.col(month) if isinstance(month, str) else month
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone.
+
+    Computed from microseconds since the epoch, so no time zone rule is involved.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def months_between_days(later: Column, earlier: Column) -> Column:
+    """Calendar months from ``earlier``'s month to ``later``'s month (days ignored)."""
+    return (F.year(later) * 12 + F.month(later)) - (F.year(earlier) * 12 + F.month(earlier))

@@ -216,10 +216,10 @@ def ghost_persistence_by_load(rows: DataFrame, max_lag: int = 6, gap: float = GA
     volume loaded within ``k`` months; ``critical_from_lag`` is the first lag at which the rows
     loaded so far already made the month critical (null if only later rows did).
     """
-    from feedlens.functions.dates import month_text
+    from feedlens.functions.dates import month_text, months_between_days, utc_day
     from feedlens.functions.scores import sync_gap
 
-    lag = (F.year("loaded_at") * 12 + F.month("loaded_at")) - (F.year("month_start") * 12 + F.month("month_start"))
+    lag = months_between_days(utc_day("loaded_at"), F.col("month_start"))
     bio = F.col("bio_child") + F.col("bio_adult")
     demo = F.col("demo_child") + F.col("demo_adult")
     enrol = F.col("enrol_infant") + F.col("enrol_child") + F.col("enrol_adult")

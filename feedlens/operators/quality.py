@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.dates import month_text, parse_day
+from feedlens.functions.dates import month_text, months_between_days, parse_day, utc_day
 from feedlens.sources.feeds import COUNT_COLUMNS, FEEDS, Feeds, kept_rows
 
 
@@ -113,9 +113,7 @@ def late_row_report(feeds: Feeds) -> DataFrame:
     parts = []
     for spec, df in feeds.items():
         day = parse_day(F.col("date"))
-        lag = (
-            (F.year("loaded_at") * 12 + F.month("loaded_at")) - (F.year("day") * 12 + F.month("day"))
-        ).cast("int")
+        lag = months_between_days(utc_day("loaded_at"), F.col("day")).cast("int")
         good = df.select(day.alias("day"), "loaded_at").where(F.col("day").isNotNull())
         parts.append(good.groupBy(lag.alias("lag_months")).agg(F.count(F.lit(1)).alias("rows")).withColumn(
             "feed", F.lit(spec.name)
