@@ -163,6 +163,51 @@ def feed_silence_spells(feeds: Feeds) -> DataFrame:
     ).drop("island")
 
 
+def pincode_load_lag(feeds: Feeds, probs: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
+    """Per postal code and feed: kept rows and load lag in days (median, 90th percentile, max).
+
+    The lag of a row is the number of days from its activity day to the UTC day it was
+    loaded. Quantiles are exact with linear interpolation. Rows are first counted per
+    (pincode, feed, lag) - map-side, so a postal code with a third of all rows reaches the
+    shuffle as a few hundred lag counts - and ranks are then taken over those counts with a
+    window per (pincode, feed), whose size is bounded by the number of distinct lags.
+    """
+    parts = []
+    for spec, df in feeds.items():
+        day = parse_day(F.col("date"))
+        parts.append(
+            df.where(day.isNotNull() & F.col("pincode").isNotNull()).select(
+                "pincode", F.lit(spec.name).alias("feed"), F.datediff(utc_day("loaded_at"), day).alias("lag_days")
+            )
+        )
+    hist = _union_all(parts).groupBy("pincode", "feed", "lag_days").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("pincode", "feed")
+    running = group.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        hist.withColumn("last_rank", F.sum("n").over(running) - 1)
+        .withColumn("first_rank", F.col("last_rank") - F.col("n") + 1)
+        .withColumn("rows", F.sum("n").over(group))
+    )
+
+    def value_at(rank):
+        return F.max(F.when((F.col("first_rank") <= rank) & (F.col("last_rank") >= rank), F.col("lag_days")))
+
+    aggs = [F.max("rows").cast("long").alias("rows"), F.max("lag_days").alias("max_lag_days")]
+    for i, q in enumerate(probs):
+        h = F.lit(q) * (F.col("rows") - 1)
+        lo, hi = F.floor(h), F.ceil(h)
+        aggs += [value_at(lo).alias(f"lo{i}"), value_at(hi).alias(f"hi{i}"), F.max(h - lo).alias(f"frac{i}")]
+    per = ranked.groupBy("pincode", "feed").agg(*aggs)
+    names = {0.5: "median_lag_days", 0.9: "p90_lag_days"}
+    quantiles = [
+        (F.col(f"lo{i}") + F.col(f"frac{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(
+            names.get(q, f"p{int(q * 100)}_lag_days")
+        )
+        for i, q in enumerate(probs)
+    ]
+    return per.select("pincode", "feed", "rows", *quantiles, "max_lag_days")
+
+
 def feed_reconciliation(feeds: Feeds, master: DataFrame) -> DataFrame:
     """Per feed and month: kept raw rows, their count sum, and the master's total for that feed.
 

@@ -230,6 +230,18 @@ SELECT pincode, feed, min(month) AS first_month, max(month) AS last_month, CAST(
 FROM numbered GROUP BY pincode, feed, island"""
 
 
+def pincode_load_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th-percentile and longest load lag in days per postal code and feed."""
+    return qual.pincode_load_lag(AuditContext(spark, source_dir).feeds)
+
+
+PINCODE_LOAD_LAG_SQL = MASTER_CTE_SQL + """
+, lags AS (SELECT pincode, feed, datediff('day', day, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) AS lag_days FROM kept)
+SELECT pincode, feed, CAST(count(*) AS BIGINT) AS rows, quantile_cont(lag_days, 0.5) AS median_lag_days,
+       quantile_cont(lag_days, 0.9) AS p90_lag_days, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY pincode, feed"""
+
+
 def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each feed's monthly raw sums against the master's totals: nothing lost or invented."""
     ctx = AuditContext(spark, source_dir)
