@@ -181,6 +181,35 @@ def ghost_streaks(scored: DataFrame) -> DataFrame:
     )
 
 
+def offender_recurrence(scored: DataFrame, min_months: int = 2) -> DataFrame:
+    """For each repeat offender: its critical spells and the gaps in months between them.
+
+    A spell is a run of consecutive critical calendar months (as in ``ghost_streaks``); a gap
+    is the number of calendar months between the end of one spell and the start of the
+    next. A single long spell means chronic imbalance; many spells with long gaps suggest
+    recurring extract failures. Windows hold one postal code's spells only.
+    """
+    crit = scored.where(is_critical()).select("pincode", month_index("month").alias("m"))
+    by_pin = Window.partitionBy("pincode").orderBy("m")
+    spells = (
+        crit.withColumn("island", F.col("m") - F.row_number().over(by_pin))
+        .groupBy("pincode", "island")
+        .agg(F.min("m").alias("start"), F.max("m").alias("end"), F.count(F.lit(1)).alias("months"))
+    )
+    ordered = Window.partitionBy("pincode").orderBy("start")
+    gaps = spells.withColumn("gap", F.col("start") - F.lag("end").over(ordered) - 1)
+    return (
+        gaps.groupBy("pincode")
+        .agg(
+            F.sum("months").cast("long").alias("ghost_months"),
+            F.count(F.lit(1)).alias("spells"),
+            F.max("gap").cast("long").alias("longest_gap_months"),
+            F.min("gap").cast("long").alias("shortest_gap_months"),
+        )
+        .where(F.col("ghost_months") >= min_months)
+    )
+
+
 def district_ghost_summary(scored: DataFrame, directory: DataFrame, min_months: int = 2) -> DataFrame:
     """Ghost activity per district: postal codes, months, critical and watchlist months, targets.
 

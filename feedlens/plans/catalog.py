@@ -465,6 +465,23 @@ SELECT c.pincode, min(c.month) AS first_critical, max(c.month) AS last_critical,
 FROM c GROUP BY c.pincode"""
 
 
+def offender_recurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critical spells of each repeat offender and the gaps between them."""
+    return det.offender_recurrence(AuditContext(spark, source_dir).scored_lazy)
+
+
+OFFENDER_RECURRENCE_SQL = MASTER_CTE_SQL + _TIERS_SQL + """
+, c AS (SELECT pincode, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m
+        FROM tiers WHERE is_critical),
+s AS (SELECT pincode, min(m) AS start, max(m) AS stop, count(*) AS months
+      FROM (SELECT *, m - row_number() OVER (PARTITION BY pincode ORDER BY m) AS island FROM c)
+      GROUP BY pincode, island),
+g AS (SELECT *, start - lag(stop) OVER (PARTITION BY pincode ORDER BY start) - 1 AS gap FROM s)
+SELECT pincode, CAST(sum(months) AS BIGINT) AS ghost_months, CAST(count(*) AS BIGINT) AS spells,
+       CAST(max(gap) AS BIGINT) AS longest_gap_months, CAST(min(gap) AS BIGINT) AS shortest_gap_months
+FROM g GROUP BY pincode HAVING sum(months) >= 2"""
+
+
 def sgi_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minimum, maximum, mean sync gap and the rows above 0.8."""
     return det.sgi_stats(AuditContext(spark, source_dir).scored_lazy)

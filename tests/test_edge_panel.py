@@ -117,3 +117,21 @@ def test_profile_summary_shape(profile):
     assert summary.columns == prof.SUMMARY_COLUMNS
     total = summary.agg(F.sum("months_total")).first()[0]
     assert total == len(EDGE_PANEL)
+
+
+def test_offender_recurrence_counts_spells_and_gaps(spark):
+    from tests.helpers import master_row
+
+    rows = [
+        master_row(7, "2024-12", 0, 600, 0, 0),
+        master_row(7, "2025-01", 0, 600, 0, 0),  # December to January continues a spell
+        master_row(7, "2025-02", 300, 300, 300, 300),
+        master_row(7, "2025-04", 0, 900, 0, 0),  # March is absent: a gap of two months
+        master_row(8, "2025-01", 0, 900, 0, 0),
+    ]
+    scored = score_panel(spark.createDataFrame(rows, MASTER_SCHEMA))
+    got = {r.pincode: r for r in det.offender_recurrence(scored).collect()}
+    assert set(got) == {7}
+    assert (got[7].ghost_months, got[7].spells, got[7].longest_gap_months, got[7].shortest_gap_months) == (3, 2, 2, 2)
+    streak = det.ghost_streaks(scored).where("pincode = 7").first()
+    assert streak.longest_run == 2 and streak.first_critical == "2024-12" and streak.last_critical == "2025-04"
