@@ -1,13 +1,19 @@
 """Properties: results do not depend on partitioning, the join and union forms of the feed
 merge agree, and the sync gap stays symmetric and in [0, 1)."""
 
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlens.functions.scores import sync_gap
-from feedlens.operators.panel import build_master, master_and_quarantine, monthly_rollup, score_panel, split_master, with_totals
+from feedlens.operators.panel import (
+    build_master,
+    master_and_quarantine,
+    monthly_rollup,
+    score_panel,
+    split_master,
+    with_totals,
+)
 from feedlens.operators.profiles import behaviour_profile
 from feedlens.sources.feeds import kept_rows, read_feeds
 
