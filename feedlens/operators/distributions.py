@@ -133,14 +133,26 @@ def distress_scatter(entities: DataFrame, share_boundary: float | None, ratio_bo
     )
 
 
-def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 15) -> DataFrame:
+def value_stats(values: DataFrame, columns: list[str]) -> dict[str, dict]:
+    """Count, min, max and sample deviation of several columns in one pass (a few scalars)."""
+    aggs = []
+    for i, c in enumerate(columns):
+        x = F.col(c)
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+                 F.stddev_samp(x).alias(f"s{i}")]
+    row = values.agg(*aggs).first()
+    return {c: {"n": row[f"n{i}"], "lo": row[f"lo{i}"], "hi": row[f"hi{i}"], "s": row[f"s{i}"]}
+            for i, c in enumerate(columns)}
+
+
+def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 15, stats: dict | None = None) -> DataFrame:
     """Equal-width histogram over [min, max]; the last bin includes the maximum; empty bins kept.
 
     A constant column is widened by 0.5 on each side. A value's bin is first estimated as
     ``floor((x - lo) / w)`` and then corrected against the bin edges ``lo + i w`` so the
     membership rule ``[lo + i w, lo + (i + 1) w)`` holds exactly.
     """
-    ext = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    ext = stats or value_stats(values, [column])[column]
     lo, hi = ext["lo"], ext["hi"]
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -172,16 +184,15 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 1
     )
 
 
-def density_curve(spark: SparkSession, values: DataFrame, column: str, points: int = 200, bins: int = 15) -> DataFrame:
+def density_curve(spark: SparkSession, values: DataFrame, column: str, points: int = 200, bins: int = 15,
+                  stats: dict | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max, and its histogram scale.
 
     Bandwidth ``h = s n^(-1/5)`` with ``s`` the sample deviation. ``count_scale`` puts the
     curve on the count axis of a ``bins``-bar histogram. No rows when n < 2 or s = 0.
     """
     x = F.col(column)
-    stats = values.where(x.isNotNull()).agg(
-        F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi")
-    ).first()
+    stats = stats or value_stats(values, [column])[column]
     schema = "point int, x double, density double, count_scale double"
     n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
     if not n or n < 2 or not s:

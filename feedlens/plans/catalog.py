@@ -13,6 +13,7 @@ the three feeds sits next to the function (``*_SQL``). The tests run both and co
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -970,19 +971,23 @@ def chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = AuditContext(spark, source_dir)
     out = scratch_path(spark, "chart_tables")
     ents = ctx.profile.entities
+    stats = dist.value_stats(ents, ["mean_CBCR", "median_enrol_sat"])
     tables = {
         "volume_rank_curve": dist.volume_rank_curve(ctx.scored),
         "sync_scatter": det.sync_scatter(ctx.scored),
         "segmented_periods": seg.segmented_periods(ctx.labelled),
         "churn_frequency": dist.churn_frequency(ents),
         "distress_scatter": dist.distress_scatter(ents, ctx.profile.entity_cut.bio_only_p75),
-        "compliance_histogram": dist.histogram(spark, ents, "mean_CBCR"),
-        "compliance_density": dist.density_curve(spark, ents, "mean_CBCR"),
-        "saturation_histogram": dist.histogram(spark, ents, "median_enrol_sat"),
-        "saturation_density": dist.density_curve(spark, ents, "median_enrol_sat"),
+        "compliance_histogram": dist.histogram(spark, ents, "mean_CBCR", stats=stats["mean_CBCR"]),
+        "compliance_density": dist.density_curve(spark, ents, "mean_CBCR", stats=stats["mean_CBCR"]),
+        "saturation_histogram": dist.histogram(spark, ents, "median_enrol_sat", stats=stats["median_enrol_sat"]),
+        "saturation_density": dist.density_curve(spark, ents, "median_enrol_sat", stats=stats["median_enrol_sat"]),
         "monthly_trend": dist.seasonal_trend(dist.monthly_trend(ctx.scored)),
     }
-    written = [(name, jobs.write_table(df, f"{out}/{name}")) for name, df in tables.items()]
+    # The tables are independent; writing them from a few threads lets their jobs overlap.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = pool.map(lambda item: (item[0], jobs.write_table(item[1], f"{out}/{item[0]}")), tables.items())
+        written = list(counts)
     return spark.createDataFrame(written, "chart string, rows bigint")
 
 

@@ -11,6 +11,7 @@ stages and redoes the rest.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -50,7 +51,7 @@ def write_table(df: DataFrame, path: str) -> int:
     The count is observed while the rows are written (a named ``Observation``), so it costs
     no second pass over the data.
     """
-    seen = Observation("written")
+    seen = Observation(f"written-{uuid.uuid4().hex}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(seen.get["rows"])
 
