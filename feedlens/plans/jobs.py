@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -166,27 +167,36 @@ def audit_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "pa
     """Run master build, then ghost audit and behaviour profile; report rows per output.
 
     Resumable: a stage whose manifest exists is skipped; the others are redone whole.
-    The audit and profile stages read the written master, not the raw feeds.
+    The audit and profile stages read the written master, not the raw feeds; they do not
+    depend on each other, so they are submitted together and their jobs overlap.
     """
-    for stage in stages:
-        if _finished(spark, out_dir, stage) is not None:
-            continue
-        if stage == "master_build":
-            built = run_master_build(read_feeds(spark, source_dir, fmt), out_dir)
-            written = {"master": built.master_rows, "quarantine": built.quarantine_rows}
-        else:
-            master = read_table(spark, f"{out_dir}/master")
-            if master is None:
-                raise StageFailed(stage, "the master table is missing; run master_build first")
-            ctx = AuditContext(spark, master=master.select(*MASTER_COLUMNS))
-            if stage == "ghost_audit":
-                written = run_ghost_audit(ctx, out_dir)
-            elif stage == "behaviour_profile":
-                written = run_behaviour_profile(ctx, out_dir)
-            else:
-                raise ValueError(f"unknown stage {stage}")
+
+    def finish(stage: str, written: dict[str, int]) -> None:
         manifest = spark.createDataFrame(list(written.items()), MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(_manifest_path(out_dir, stage))
+
+    todo = [stage for stage in stages if _finished(spark, out_dir, stage) is None]
+    if "master_build" in todo:
+        built = run_master_build(read_feeds(spark, source_dir, fmt), out_dir)
+        finish("master_build", {"master": built.master_rows, "quarantine": built.quarantine_rows})
+    later = [stage for stage in todo if stage != "master_build"]
+    if later:
+        master = read_table(spark, f"{out_dir}/master")
+        if master is None:
+            raise StageFailed(later[0], "the master table is missing; run master_build first")
+        ctx = AuditContext(spark, master=master.select(*MASTER_COLUMNS))
+        ctx.master.count()  # materialise the shared master once before the stages fork
+        runners = {"ghost_audit": run_ghost_audit, "behaviour_profile": run_behaviour_profile}
+        unknown = [stage for stage in later if stage not in runners]
+        if unknown:
+            raise ValueError(f"unknown stage {unknown[0]}")
+
+        def run(stage: str) -> None:
+            finish(stage, runners[stage](ctx, out_dir))
+
+        with ThreadPoolExecutor(max_workers=len(later)) as pool:
+            for done in [pool.submit(run, stage) for stage in later]:
+                done.result()
     report = None
     for stage in stages:
         m = read_table(spark, _manifest_path(out_dir, stage), MANIFEST_SCHEMA)
