@@ -850,7 +850,7 @@ def ghost_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = AuditContext(spark, source_dir)
     out = scratch_path(spark, "ghost_audit")
     jobs.run_ghost_audit(ctx, out)
-    return spark.read.parquet(f"{out}/audit_targets")
+    return spark.read.parquet(f"{out}/audit_targets").orderBy(F.desc("ghost_months"), F.asc("pincode"))
 
 
 def entity_audit_card(spark: SparkSession, source_dir: str) -> DataFrame:
