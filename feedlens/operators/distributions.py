@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,14 +73,19 @@ def seasonal_trend(trend: DataFrame, start: str = SEASON_START, end: str = SEASO
     return trend.withColumn("in_season", F.col("month").between(start, end)).orderBy("month")
 
 
-def volume_rank_curve(scored: DataFrame, column: str = "total_txn", ranges: int = 256) -> DataFrame:
+def volume_rank_curve(scored: DataFrame, column: str = "total_txn", ranges: int = 256,
+                      max_per_range: int = 1_000_000) -> DataFrame:
     """Each distinct volume with how many rows hold it and the 0-based ranks it occupies.
 
-    Distinct volumes are cut into value ranges at approximate quantiles; one count per
-    range reaches the driver to fix each range's rank offset, and ranks inside a range come
-    from a window partitioned by range.
+    Distinct volumes are cut into value ranges at approximate quantiles - at least
+    ``ranges``, and more when needed to keep about ``max_per_range`` distinct values per
+    range - and one count per range reaches the driver to fix each range's rank offset.
+    Ranks inside a range come from a window partitioned by range, so no task ranks more
+    than a bounded number of values.
     """
-    counts = scored.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    counts = scored.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = counts.count()
+    ranges = max(ranges, -(-distinct // max_per_range))
     bounds = counts.agg(
         F.percentile_approx(column, [i / ranges for i in range(1, ranges)], 10 * ranges).alias("b")
     ).first()["b"]
