@@ -155,7 +155,7 @@ def current_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return alerted.join(scored, ["pincode", "month"]).select("pincode", "month", "total_txn", "SGI_Score")
 
 
-def _batch_writer(spark: SparkSession, paths: StreamPaths, alerts: bool):
+def _batch_writer(spark: SparkSession, paths: StreamPaths, alerts: bool, compact_every: int | None = None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = with_totals(batch.withColumn("month", month_text("month_start"))).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
@@ -163,6 +163,8 @@ def _batch_writer(spark: SparkSession, paths: StreamPaths, alerts: bool):
         changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             paths.changes
         )
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, paths)
         if not alerts:
             return
         now = score_panel(spark.read.parquet(f"{paths.changes}/batch_id={batch_id}").select(*MASTER_COLUMNS))
@@ -193,10 +195,17 @@ def _batch_writer(spark: SparkSession, paths: StreamPaths, alerts: bool):
 
 
 def start_master_stream(spark: SparkSession, feeds: Feeds, paths: StreamPaths, alerts: bool = False,
-                        available_now: bool = True, processing_time: str | None = None):
-    """Start the running-total query and the quarantine query; returns both handles."""
+                        available_now: bool = True, processing_time: str | None = None,
+                        compact_every: int | None = 50):
+    """Start the running-total query and the quarantine query; returns both handles.
+
+    Every ``compact_every`` batches the change log is compacted into a snapshot, so reads
+    of the current master stay proportional to the master, not to the stream's history.
+    """
     totals = monthly_rollup(kept_rows(feeds))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, paths, alerts)).option(
+    writer = totals.writeStream.outputMode("update").foreachBatch(
+        _batch_writer(spark, paths, alerts, compact_every)
+    ).option(
         "checkpointLocation", paths.checkpoint("master")
     )
     quarantine = (

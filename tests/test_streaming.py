@@ -24,8 +24,10 @@ def _land(odd_dir, landing, upto=None, after=None, tag="a"):
         pdf.to_parquet(os.path.join(folder, f"part-{tag}.parquet"), index=False)
 
 
-def _run(spark, landing, paths, alerts):
-    handles = start_master_stream(spark, stream_feeds(spark, landing), paths, alerts=alerts, available_now=True)
+def _run(spark, landing, paths, alerts, compact_every=None):
+    handles = start_master_stream(
+        spark, stream_feeds(spark, landing), paths, alerts=alerts, available_now=True, compact_every=compact_every
+    )
     for h in handles:
         h.awaitTermination()
 
@@ -45,7 +47,7 @@ def test_stream_with_restart_equals_batch(spark, odd_dir, workdir):
     assert compact(spark, paths) is not None
     assert _rows(current_master(spark, paths), ["pincode", "month"]) == before
     _land(odd_dir, landing, after=cut, tag="b")  # later loads, including late rows for old months
-    _run(spark, landing, paths, alerts=True)  # restarts from the checkpoint
+    _run(spark, landing, paths, alerts=True, compact_every=1)  # restarts from the checkpoint
     batch = build_master(read_feeds(spark, odd_dir))
     assert _rows(current_master(spark, paths), ["pincode", "month"]) == _rows(batch, ["pincode", "month"])
     want = score_panel(batch).where(is_critical()).select("pincode", "month", "total_txn", "SGI_Score")
