@@ -254,17 +254,26 @@ def merge_late_rows(spark: SparkSession, feeds: Feeds, state_dir: str, bound: dt
     try:
         delta = combined.where("kept").select("pincode", "month_start", *COUNT_COLUMNS)
         if version == 0:
-            merged = delta
+            master = with_totals(delta.withColumn("month", month_text("month_start")))
+            validate_master(master, "master_late_merge")
         else:
+            # Only months that received rows in this run are re-aggregated (and shuffled);
+            # the prior master's other months pass through unchanged. The month list is
+            # bounded by the reporting period.
+            touched = [r[0] for r in delta.select(month_text("month_start")).distinct().collect()]
             prior = spark.read.parquet(f"{state_dir}/v={version}/master")
-            prior_counts = prior.select(
+            in_run = F.col("month").isin(touched)
+            prior_counts = prior.where(in_run).select(
                 "pincode", F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("month_start"), *COUNT_COLUMNS
             )
-            merged = monthly_rollup(prior_counts.unionByName(delta))
-        master = with_totals(merged.withColumn("month", month_text("month_start")))
+            merged = with_totals(monthly_rollup(prior_counts.unionByName(delta)).withColumn(
+                "month", month_text("month_start")
+            ))
+            # Untouched months were validated when their version was committed.
+            validate_master(merged, "master_late_merge")
+            master = prior.where(~in_run).select(*MASTER_COLUMNS).unionByName(merged)
         new_version = version + 1
         target = f"{state_dir}/v={new_version}"
-        validate_master(master, "master_late_merge")
         write_table(master, f"{target}/master")
         write_table(split_quarantine(combined), f"{target}/quarantine")
         effective = bound
