@@ -142,14 +142,17 @@ def name_clusters(means: list[dict]) -> dict[int, tuple[int, str]]:
     return out
 
 
-def entity_segments(profile: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, tier1: int = 200) -> Segmentation:
+def entity_segments(profile: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, tier1: int = 200,
+                    namer=None) -> Segmentation:
     """Segment active postal codes into ``k`` named archetypes.
 
-    Only ``k`` rows of cluster means reach the driver; the names are applied with a literal
-    ``k``-entry map.
+    ``namer`` maps the clusters' mean profiles (one dict per cluster, with ``raw_cluster``) to
+    ``{raw_cluster: (Cluster, Category)}``; the default rule (``name_clusters``) is defined
+    for ``k = 4`` only, so another ``k`` needs a ``namer``. Only ``k`` rows of cluster means
+    reach the driver; the names are applied with a literal ``k``-entry map.
     """
-    if k != 4:
-        raise ValueError("cluster names are defined for k = 4")
+    if k != 4 and namer is None:
+        raise ValueError("cluster names are defined for k = 4; pass a namer for another k")
     features = segment_features(profile, tier1)
     assigned_raw, cost, best_seed = fit_kmeans(features, k, seed, starts)
     means = (
@@ -158,7 +161,7 @@ def entity_segments(profile: DataFrame, k: int = 4, seed: int = 42, starts: int
         .agg(*[F.avg(c).alias(c) for c in PROFILE_COLUMNS])
         .collect()
     )
-    names = name_clusters([m.asDict() for m in means])
+    names = (namer or name_clusters)([m.asDict() for m in means])
     cluster_map = F.create_map(*[x for raw, (cid, _) in names.items() for x in (F.lit(raw), F.lit(cid))])
     label_map = F.create_map(*[x for raw, (_, lab) in names.items() for x in (F.lit(raw), F.lit(lab))])
     assigned = assigned_raw.select(

@@ -95,3 +95,18 @@ def test_fixed_assignment_tables(spark):
     assert seg.segmented_periods(labelled).count() == len(EDGE_PANEL) - 6
     summary = {r.Cluster: r for r in seg.cluster_summary(assigned, seg.entity_profile(scored)).collect()}
     assert summary[1].entities == 2  # postal codes 1 and 5
+
+
+def test_other_k_needs_a_namer(planted):
+    profile, truth = planted
+    with pytest.raises(ValueError, match="namer"):
+        seg.entity_segments(profile, k=2, starts=1)
+
+    def by_volume(means):
+        ordered = sorted(means, key=lambda m: -m["total_txn"])
+        return {m["raw_cluster"]: (i, f"volume rank {i}") for i, m in enumerate(ordered)}
+
+    result = seg.entity_segments(profile, k=2, starts=2, namer=by_volume)
+    got = {r.pincode: r.Category for r in result.assigned.collect()}
+    mega = [p for p, label in truth.items() if label == "STABLE: Mega-Hub"]
+    assert {got[p] for p in mega} == {"volume rank 0"} and set(got.values()) == {"volume rank 0", "volume rank 1"}
