@@ -105,14 +105,17 @@ def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
     is written.
     """
     combined = master_and_quarantine(feeds).persist(StorageLevel.MEMORY_AND_DISK)
+    # The master is written sorted by key. The sort's range partitioning already clusters
+    # equal keys, so validating the sorted, cached rows needs no further shuffle.
+    master = split_master(combined).orderBy("pincode", "month").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks = spark_rows(split_checks(combined))
-        master = split_master(combined)
         validate_master(master)
         quarantine_rows = write_table(split_quarantine(combined), f"{out_dir}/quarantine")
-        master_rows = write_table(master.orderBy("pincode", "month"), f"{out_dir}/master")
+        master_rows = write_table(master, f"{out_dir}/master")
         write_table(checks, f"{out_dir}/feed_checks")
     finally:
+        master.unpersist()
         combined.unpersist()
     return MasterBuild(master_rows, quarantine_rows, checks)
 
