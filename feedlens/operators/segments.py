@@ -67,8 +67,13 @@ def segment_features(profile: DataFrame, tier1: int = 200) -> DataFrame:
     Means and population deviations are taken over the active postal codes only; a
     feature with zero deviation becomes 0 everywhere. Ten scalars reach the driver.
     """
+    return _features_and_count(profile, tier1)[0]
+
+
+def _features_and_count(profile: DataFrame, tier1: int) -> tuple[DataFrame, int]:
     raw = _raw_features(profile.where(F.col("total_txn") > tier1))
     stats = raw.agg(
+        F.count(F.lit(1)).alias("n"),
         *[F.avg(c).alias(f"{c}_mean") for c in FEATURE_COLUMNS],
         *[F.stddev_pop(c).alias(f"{c}_sd") for c in FEATURE_COLUMNS],
     ).first()
@@ -79,7 +84,7 @@ def segment_features(profile: DataFrame, tier1: int = 200) -> DataFrame:
             cols.append(F.lit(0.0).alias(c))
         else:
             cols.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
-    return raw.select("pincode", *cols)
+    return raw.select("pincode", *cols), stats["n"]
 
 
 @dataclass(frozen=True)
@@ -91,13 +96,14 @@ class Segmentation:
     seed: int
 
 
-def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 300) -> tuple[DataFrame, float, int]:
+def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 300,
+               n: int | None = None) -> tuple[DataFrame, float, int]:
     """Best of ``starts`` MLlib K-Means fits (seeds ``seed``, ``seed + 1``, ...) by training cost.
 
     Points are hash-partitioned and sorted by key first, so the initialisation - which
     samples per partition - repeats from run to run on the same data.
     """
-    n = features.count()
+    n = features.count() if n is None else n
     if n < k:
         raise ValueError(f"segmentation needs at least {k} active postal codes, found {n}")
     # One partition per 200k points: small inputs fit in one task (each K-Means iteration
@@ -153,8 +159,8 @@ def entity_segments(profile: DataFrame, k: int = 4, seed: int = 42, starts: int
     """
     if k != 4 and namer is None:
         raise ValueError("cluster names are defined for k = 4; pass a namer for another k")
-    features = segment_features(profile, tier1)
-    assigned_raw, cost, best_seed = fit_kmeans(features, k, seed, starts)
+    features, n = _features_and_count(profile, tier1)
+    assigned_raw, cost, best_seed = fit_kmeans(features, k, seed, starts, n=n)
     means = (
         assigned_raw.join(profile, "pincode")
         .groupBy("raw_cluster")

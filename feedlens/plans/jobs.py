@@ -126,10 +126,15 @@ def spark_rows(df: DataFrame) -> DataFrame:
 
 
 def run_ghost_audit(ctx: AuditContext, out_dir: str) -> dict[str, int]:
-    """Write the ghost list (every critical month) and the labelled audit targets."""
-    ghost_rows = write_table(critical_ghosts(ctx.scored), f"{out_dir}/ghost_list")
-    targets = audit_targets(ctx)
-    target_rows = write_table(targets, f"{out_dir}/audit_targets")
+    """Write the ghost list (every critical month) and the labelled audit targets.
+
+    The two outputs are independent; the ghost list is written while the segmentation that
+    labels the targets runs.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ghost = pool.submit(write_table, critical_ghosts(ctx.scored), f"{out_dir}/ghost_list")
+        target_rows = write_table(audit_targets(ctx), f"{out_dir}/audit_targets")
+        ghost_rows = ghost.result()
     return {"ghost_list": ghost_rows, "audit_targets": target_rows}
 
 
