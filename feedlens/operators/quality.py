@@ -119,10 +119,11 @@ def late_row_report(feeds: Feeds) -> DataFrame:
             "feed", F.lit(spec.name)
         ))
     counts = _union_all(parts)
-    totals = counts.groupBy("feed").agg(F.sum("rows").alias("feed_rows"))
-    return counts.join(totals, "feed").select(
-        "feed", "lag_months", "rows", (F.col("rows") / F.col("feed_rows")).alias("share")
-    ).orderBy("feed", "lag_months")
+    # A handful of (feed, lag) rows: the feed total comes from a window over them.
+    feed_rows = F.sum("rows").over(Window.partitionBy("feed"))
+    return counts.select("feed", "lag_months", "rows", (F.col("rows") / feed_rows).alias("share")).orderBy(
+        "feed", "lag_months"
+    )
 
 
 def feed_gap_months(feeds: Feeds) -> DataFrame:
