@@ -28,11 +28,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A 64-bit value per byte; A-Z share the values of a-z."""
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A 64-bit value per byte; with `fold_case`, A-Z share the values of a-z."""
     values = mix(np.arange(1, 257, dtype=U64) * U64(BASE))
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -100,11 +101,12 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES) ->
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
-def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte range, with A-Z folded to a-z."""
+def segment_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice, fold_case: bool = True) -> np.ndarray:
+    """64-bit hash of each byte range from a start to an end."""
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_byte_values()[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(_byte_values(fold_case)[data] * powers[: len(data)], out=sums[1:])
+    inverses = inverses[: len(data) + 1]
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
