@@ -116,7 +116,12 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     A text of fewer words has its whole word sequence as its one shingle; a text without
     words, or a null, has none.
     """
-    data, offsets = text_buffers(column)
+    for _, shingles in counted_shingles(*text_buffers(column), width):
+        yield shingles
+
+
+def counted_shingles(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
+    """(number of words, shingle set) of each text in a buffer; see `shingle_sets`."""
     factors = mix(np.arange(101, 101 + width, dtype=U64)) | U64(1)
     for first, last in chunks(offsets):
         base = offsets[first]
@@ -130,8 +135,46 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
         full = mix(full)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             if b - a >= width:
-                yield np.unique(full[a : b - width + 1])
+                yield b - a, np.unique(full[a : b - width + 1])
             elif b > a:
-                yield mix((hashes[a:b] * factors[: b - a]).sum(keepdims=True) + U64(b - a))
+                yield b - a, mix((hashes[a:b] * factors[: b - a]).sum(keepdims=True) + U64(b - a))
             else:
-                yield np.zeros(0, U64)
+                yield 0, np.zeros(0, U64)
+
+
+def first_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest of each `width` consecutive values, the leftmost of equals."""
+    ranked = (values >> U64(32) << U64(32)) | np.arange(len(values), dtype=U64)
+    padded = np.full(-(-len(ranked) // width) * width + width, ~U64(0))
+    padded[: len(ranked)] = ranked
+    rows = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(rows, axis=1).ravel()
+    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    n = len(ranked) - width + 1
+    return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & U64(0xFFFFFFFF)).astype(np.int64)
+
+
+def anchored_passages(data: np.ndarray, offsets: np.ndarray, length: int, unit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text index, start, end, hash) of runs of `unit` words that begin at content-chosen words.
+
+    Any `length` consecutive words contain such a run, and equal words contain equal runs,
+    whatever stands around them.
+    """
+    factors = mix(np.arange(301, 301 + unit, dtype=U64)) | U64(1)
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, U64),)]
+    for first, last in chunks(offsets):
+        base = offsets[first]
+        part, own = data[base : offsets[last]], offsets[first : last + 1] - base
+        starts, ends, text = words(part, own)
+        if len(starts) < length:
+            continue
+        hashes = segment_hashes(part, starts, ends)
+        runs = np.zeros(len(hashes) - unit + 1, U64)
+        for k in range(unit):
+            runs += hashes[k : k + len(runs)] * factors[k]
+        runs = mix(runs)
+        anchors = first_minima(runs, length - unit + 1)
+        inside = text[: len(anchors)] == text[length - 1 :]
+        at = np.unique(anchors[inside])
+        found.append((first + text[at], starts[at] + base, ends[at + unit - 1] + base, runs[at]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))

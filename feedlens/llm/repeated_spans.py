@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.hashing import U64, chunks, mix, segment_hashes, text_buffers
+from feedlens.llm.hashing import U64, chunks, first_minima, mix, segment_hashes, text_buffers
 from feedlens.llm.tables import stored
 
 #: Offsets per span after each cut.
@@ -40,18 +40,6 @@ def _aligned(hashes: np.ndarray, before: np.ndarray, count: np.ndarray | int) ->
     return mix(hashes + before.astype(U64) * U64(0x9E3779B97F4A7C15) + np.asarray(count).astype(U64) * U64(0xC2B2AE3D27D4EB4F))
 
 
-def _first_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Position of the smallest of each `width` consecutive values, the leftmost of equals."""
-    ranked = (values >> U64(32) << U64(32)) | np.arange(len(values), dtype=U64)
-    padded = np.full(-(-len(ranked) // width) * width + width, ~U64(0))
-    padded[: len(ranked)] = ranked
-    rows = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(rows, axis=1).ravel()
-    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    n = len(ranked) - width + 1
-    return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & U64(0xFFFFFFFF)).astype(np.int64)
-
-
 def _anchored_spans(length: int, anchor_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +51,7 @@ def _anchored_spans(length: int, anchor_bytes: int) -> Callable[[Iterator[pa.Rec
                 if len(part) < length:
                     continue
                 grams = segment_hashes(part, slice(0, len(part) - anchor_bytes + 1), slice(anchor_bytes, len(part) + 1), False)
-                anchors = _first_minima(grams, length - anchor_bytes + 1)
+                anchors = first_minima(grams, length - anchor_bytes + 1)
                 starts = np.arange(len(anchors))
                 text = np.searchsorted(own, starts, "right") - 1
                 inside = starts + length <= own[text + 1]
