@@ -112,36 +112,35 @@ class CountTree:
 def _search(percent: int, nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Search each cell's tree for pairs of documents in different components.
 
-    `nearest` keeps one partner for each document: the closest with a smaller id, or else the
-    closest of all. Those links join most of a group of copies without listing all its pairs.
+    A pair that shares several cells is found in the first of them only. `nearest` keeps one
+    partner for each document in a cell: the closest with a smaller id, or else the closest of
+    all. Those links join most of a group of copies without listing all its pairs.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_runs(batches, "task"):
-            ids, parts = table["doc_id"].to_numpy(), table["component"].to_numpy()
+            all_ids, all_parts, sides, slots = (table[c].to_numpy() for c in ("doc_id", "component", "side", "slot"))
+            all_cells = table["cells"].combine_chunks().flatten().to_numpy().reshape(-1, CELLS)
             counts = table["counts"].to_pylist()
             found: list[np.ndarray] = []
             for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 if last - first < 2:
                     continue
+                ids, parts, side, cells = (x[first:last] for x in (all_ids, all_parts, sides, all_cells))
                 points = np.array([np.frombuffer(c, np.uint16 if len(c) == 2 << GROUP_BITS else np.uint32) for c in counts[first:last]], np.int64)
-                tree = CountTree(points, points.sum(axis=1))
-                pairs = [np.stack([i, j]) for i, j, _ in tree.within_reach(percent)] if not nearest else None
-                own_ids, own_parts = ids[first:last], parts[first:last]
-                if nearest:
-                    hits = list(tree.within_reach(percent))
-                    i, j, near = (np.concatenate([h[k] for h in hits]) for k in range(3))
-                    keep = own_ids[i] != own_ids[j]
+                hits = []
+                for i, j, near in CountTree(points, points.sum(axis=1)).within_reach(percent):
+                    keep = (parts[i] != parts[j]) & ((side[i] != side[j]) | (side[i] < 0)) & (nearest | (i < j))
                     i, j, near = i[keep], j[keep], near[keep]
-                    order = np.lexsort((own_ids[j], -near, own_ids[j] > own_ids[i], i))
+                    keep = (cells[i] == cells[j]).argmax(axis=1) == slots[first]
+                    hits.append((i[keep], j[keep], near[keep]))
+                i, j, near = (np.concatenate(x) for x in zip(*hits, strict=True))
+                if nearest:
+                    order = np.lexsort((ids[j], -near, ids[j] > ids[i], i))
                     i, j = i[order], j[order]
                     heads = np.flatnonzero(np.diff(i, prepend=-1))
                     i, j = i[heads], j[heads]
-                else:
-                    i, j = np.concatenate(pairs, axis=1)
-                    keep = own_parts[i] < own_parts[j]
-                    i, j = i[keep], j[keep]
-                found.append(np.unique(np.stack([np.minimum(own_ids[i], own_ids[j]), np.maximum(own_ids[i], own_ids[j])]), axis=1))
+                found.append(np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]), axis=1))
             if found:
                 a, b = np.concatenate(found, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -165,14 +164,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     equal = stored(summary.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id")), "equal")
     firsts = summary.join(equal, (F.col("doc_id") == F.col("first_id")) & (summary.digest == equal.digest), "left_semi")
 
-    entries = firsts.select("doc_id", F.explode("cells").alias("cell")).distinct()
+    entries = firsts.select("doc_id", F.posexplode("cells").alias("slot", "cell")).distinct()
     shared = entries.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1")
-    points = firsts.select("doc_id", "counts")
+    points = firsts.select("doc_id", "counts", "cells")
     members = stored(entries.join(shared, "cell").join(points, "doc_id"), "members")
 
     def search(rows: DataFrame, nearest: bool) -> DataFrame:
         dealt = block_pairs(rows, F.col("size"), F.col("doc_id"), BLOCK)
-        dealt = dealt.select("task", "doc_id", "component", "counts").repartition("task").sortWithinPartitions("task")
+        dealt = dealt.select("task", "side", "slot", "doc_id", "component", "counts", "cells").repartition("task").sortWithinPartitions("task")
         return stored(dealt.mapInArrow(_search(percent, nearest), "a long, b long").distinct(), "pairs")
 
     pairs = search(members.withColumn("component", F.col("doc_id")), True)

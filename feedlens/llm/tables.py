@@ -54,7 +54,9 @@ def block_pairs(rows: DataFrame, size: Column, member: Column, per_block: int) -
     """Deal the rows of large groups to tasks so that any two rows of a group meet in one.
 
     `rows` has a long column `cell`; a group of more than `per_block` rows is cut into blocks,
-    and each pair of blocks becomes one task. Adds the long column `task`.
+    and each pair of blocks becomes one task. Adds the long column `task` and the int column
+    `side`: in a task of two different blocks, rows of the first have 0 and of the second 1,
+    and only rows of different sides need comparing; in a task of one block, all have -1.
     """
     blocks = F.ceil(size / F.lit(per_block)).cast("int")
     return (
@@ -62,5 +64,6 @@ def block_pairs(rows: DataFrame, size: Column, member: Column, per_block: int) -
         .withColumn("_own", F.pmod(F.xxhash64(member, "cell"), F.col("_blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("task", F.xxhash64("cell", F.least("_own", "_other"), F.greatest("_own", "_other")))
+        .withColumn("side", F.when(F.col("_own") == F.col("_other"), -1).otherwise((F.col("_own") > F.col("_other")).cast("int")))
         .drop("_blocks", "_own", "_other")
     )
