@@ -25,7 +25,9 @@ def _reports() -> dict:
     out = {}
     for name, fn in inspect.getmembers(catalog, inspect.isfunction):
         if fn.__module__ == catalog.__name__ and not name.startswith("_"):
-            out[name.removesuffix("_report")] = fn
+            # A report has the suffix in its name only where the plain name is an operator's.
+            plain = name.removesuffix("_report")
+            out[plain if hasattr(catalog, plain) else name] = fn
     return out
 
 

@@ -81,12 +81,12 @@ def top_critical(scored: DataFrame, k: int = 10) -> DataFrame:
 
 
 def tier_coverage(scored: DataFrame, tier1: int = TIER1, tier2: int = TIER2) -> DataFrame:
-    """Percentage of master rows strictly above each volume tier."""
+    """Percentage of master rows strictly above each volume tier; null without rows."""
     rows = F.count(F.lit(1))
     return scored.agg(
         rows.alias("rows"),
-        (F.count_if(F.col("total_txn") > tier1) * 100.0 / rows).alias(f"pct_above_{tier1}"),
-        (F.count_if(F.col("total_txn") > tier2) * 100.0 / rows).alias(f"pct_above_{tier2}"),
+        F.try_divide(F.count_if(F.col("total_txn") > tier1) * 100.0, rows).alias(f"pct_above_{tier1}"),
+        F.try_divide(F.count_if(F.col("total_txn") > tier2) * 100.0, rows).alias(f"pct_above_{tier2}"),
     )
 
 

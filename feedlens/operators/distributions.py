@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.scores import round_half_even
+from feedlens.session import cut_lineage
 
 SEASON_START = "2025-09"
 SEASON_END = "2025-11"
@@ -83,7 +83,7 @@ def volume_rank_curve(scored: DataFrame, column: str = "total_txn", ranges: int
     Ranks inside a range come from a window partitioned by range, so no task ranks more
     than a bounded number of values.
     """
-    counts = scored.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = cut_lineage(scored.groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
     distinct = counts.count()
     ranges = max(ranges, -(-distinct // max_per_range))
     bounds = counts.agg(
@@ -102,7 +102,7 @@ def volume_rank_curve(scored: DataFrame, column: str = "total_txn", ranges: int
     for rng, n in sizes:
         offsets.extend([F.lit(rng), F.lit(running)])
         running += n
-    offset_of = F.create_map(*offsets) if offsets else F.create_map()
+    offset_of = F.create_map(*(offsets or [F.lit(0.0), F.lit(0)]))
     order = Window.partitionBy("range").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = with_range.withColumn("last_rank", offset_of[F.col("range")] + F.sum("rows").over(order) - 1)
     return ranked.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import month_text, months_between_days, parse_day, utc_day
+from feedlens.session import cut_lineage
 from feedlens.sources.feeds import COUNT_COLUMNS, FEEDS, Feeds, kept_rows
 
 
@@ -51,12 +52,13 @@ def feed_repeat_rows(feeds: Feeds) -> DataFrame:
     """Per feed: rows, exact copies, and the same activity sent again in a later load.
 
     Two nested ``groupBy`` steps count distinct whole rows, then distinct rows without
-    ``loaded_at``; both shuffle by a hash of the row's values, which spreads even the
-    hottest postal code. Nulls group with nulls.
+    ``loaded_at``. One shuffle by a hash of the activity's values serves both, and spreads
+    even the hottest postal code. Nulls group with nulls.
     """
     parts = []
     for spec, df in feeds.items():
         activity = [c for c in df.columns if c != "loaded_at"]
+        df = df.repartition(*activity)
         whole = df.groupBy(*activity, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
         per_activity = whole.groupBy(*activity).agg(
             F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
@@ -291,14 +293,15 @@ def strip_blanks(name: str):
     return F.regexp_replace(F.col(name), EDGE_BLANKS, "")
 
 
-def pincode_directory(feeds: Feeds, junk_length: int = 80) -> DataFrame:
+def pincode_directory(feeds: Feeds) -> DataFrame:
     """The canonical state and district of each postal code, with how many spellings occur.
 
-    Names are compared after stripping edge blanks and lower-casing; null, empty and junk district text
-    (longer than ``junk_length`` characters) is ignored. The canonical name pair is the one
-    on most kept rows over all feeds, the alphabetically first on a tie. Counting first by
-    (pincode, name) lets map-side aggregation absorb a postal code with a large share of
-    the rows before anything is shuffled.
+    Names are compared after stripping edge blanks and lower-casing. A postal code's name pair
+    is the one on most of its kept rows over all feeds, the alphabetically first on a tie; a
+    postal code without any complete pair has null names. Each name is spelt as on most rows
+    of all postal codes, so that a district never splits by spelling. Counting first by
+    (pincode, name) lets map-side aggregation absorb a postal code with a large share of the
+    rows before anything is shuffled.
     """
     parts = []
     for spec, df in feeds.items():
@@ -307,26 +310,33 @@ def pincode_directory(feeds: Feeds, junk_length: int = 80) -> DataFrame:
                 "pincode", strip_blanks("state").alias("state"), strip_blanks("district").alias("district")
             )
         )
-    names = (
-        _union_all(parts)
-        .withColumn("state_key", F.lower("state"))
-        .withColumn("district_key", F.lower("district"))
-        .where(
-            (F.length("state_key") > 0) & (F.length("district_key") > 0) & (F.length("district_key") <= junk_length)
-        )
-    )
-    spellings = names.groupBy("pincode", "state_key", "district_key", "state", "district").agg(
-        F.count(F.lit(1)).alias("rows")
+    counted = cut_lineage(_union_all(parts).groupBy("pincode", "state", "district").agg(F.count(F.lit(1)).alias("rows")))
+    names = counted.where((F.length("state") > 0) & (F.length("district") > 0)).withColumns(
+        {"state_key": F.lower("state"), "district_key": F.lower("district")}
     )
-    pairs = spellings.groupBy("pincode", "state_key", "district_key").agg(
-        F.sum("rows").alias("rows"),
-        # The most frequent spelling names the pair; the first in byte order on a tie.
-        F.min_by(F.struct("state", "district"), F.struct((-F.col("rows")).alias("r"), "state", "district")).alias("name"),
-        F.count(F.lit(1)).alias("spellings"),
+
+    def spelling(name: str, *keys: str) -> DataFrame:
+        """The most frequent spelling of each name; the first in byte order on a tie."""
+        spelt = names.groupBy(*keys, name).agg(F.sum("rows").alias("rows"))
+        return spelt.groupBy(*keys).agg(F.min_by(name, F.struct((-F.col("rows")).alias("r"), name)).alias(name))
+
+    pairs = names.groupBy("pincode", "state_key", "district_key").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("spellings")
     )
     per_pin = pairs.groupBy("pincode").agg(
-        F.min_by("name", F.struct((-F.col("rows")).alias("r"), "state_key", "district_key")).alias("name"),
+        F.min_by(
+            F.struct("state_key", "district_key"), F.struct((-F.col("rows")).alias("r"), "state_key", "district_key")
+        ).alias("name"),
         F.count(F.lit(1)).alias("name_pairs"),
         F.sum("spellings").cast("long").alias("spellings"),
+    ).select("pincode", "name.*", "name_pairs", "spellings")
+    named = per_pin.join(spelling("state", "state_key"), "state_key").join(
+        spelling("district", "state_key", "district_key"), ["state_key", "district_key"]
+    )
+    return counted.select("pincode").distinct().join(named, "pincode", "left").select(
+        "pincode",
+        "state",
+        "district",
+        F.coalesce("name_pairs", F.lit(0)).cast("long").alias("name_pairs"),
+        F.coalesce("spellings", F.lit(0)).cast("long").alias("spellings"),
     )
-    return per_pin.select("pincode", "name.state", "name.district", "name_pairs", "spellings")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.scores import round_half_even
 from feedlens.operators.detection import is_critical, is_watchlist
+from feedlens.session import cut_lineage
 
 PROFILE_COLUMNS = ["SGI_Score", "Identity_Churn", "Bio_Distress", "Enrol_Saturation", "total_txn"]
 FEATURE_COLUMNS = ["sgi_z", "churn_z", "distress_log_z", "saturation_z", "volume_log_z"]
@@ -127,8 +128,7 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10
     with ThreadPoolExecutor(max_workers=min(starts, 10)) as pool:
         fits = list(pool.map(fit, range(seed, seed + starts)))
     model, cost, s = min(fits, key=lambda f: (f[1], f[2]))
-    assigned = model.transform(points).select("pincode", "raw_cluster").persist(StorageLevel.MEMORY_AND_DISK)
-    assigned.count()
+    assigned = cut_lineage(model.transform(points).select("pincode", "raw_cluster"))
     points.unpersist()
     return assigned, cost, s
 

@@ -29,6 +29,7 @@ from feedlens.plans import jobs
 from feedlens.plans.context import AuditContext
 from feedlens.session import scratch_path
 from feedlens.sources.feeds import feed_parse as parse_feeds
+from feedlens.sources.feeds import read_feeds, stored_feeds
 from feedlens.sources.text_tables import read_master_csv, read_summary_csv, write_csv
 from feedlens.streaming.master_stream import StreamPaths, current_alerts, current_master, run_until_caught_up, stream_feeds
 
@@ -124,7 +125,7 @@ FROM parsed GROUP BY feed"""
 
 def feed_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null cells per feed and column."""
-    return qual.feed_null_check(AuditContext(spark, source_dir).feeds)
+    return qual.feed_null_check(stored_feeds(spark, source_dir))
 
 
 def _null_sql(feed: str, table: str, cols: list[str]) -> str:
@@ -148,7 +149,7 @@ FEED_NULL_CHECK_SQL = " UNION ALL ".join(
 
 def feed_repeat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed: exact copies and resent activity among raw rows."""
-    return qual.feed_repeat_rows(AuditContext(spark, source_dir).feeds)
+    return qual.feed_repeat_rows(stored_feeds(spark, source_dir))
 
 
 FEED_REPEAT_ROWS_SQL = """
@@ -267,23 +268,27 @@ def pincode_directory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 _DIRECTORY_SQL = r"""
-, names AS (
-  SELECT pincode, state, district, lower(state) AS sk, lower(district) AS dk
+, counted AS (
+  SELECT pincode, state, district, lower(state) AS sk, lower(district) AS dk, count(*) AS n
   FROM (SELECT pincode, regexp_replace(state, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS state,
                regexp_replace(district, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS district FROM kept)
-  WHERE length(state) > 0 AND length(district) > 0 AND length(district) <= 80),
-spell AS (SELECT pincode, sk, dk, state, district, count(*) AS n FROM names GROUP BY ALL),
-spell_r AS (
-  SELECT *, row_number() OVER (PARTITION BY pincode, sk, dk ORDER BY n DESC, state, district) AS rn,
-         sum(n) OVER (PARTITION BY pincode, sk, dk) AS rows, count(*) OVER (PARTITION BY pincode, sk, dk) AS sp
-  FROM spell),
+  GROUP BY ALL),
+names AS (SELECT * FROM counted WHERE length(state) > 0 AND length(district) > 0),
+states AS (
+  SELECT sk, state FROM (SELECT sk, state, sum(n) AS n FROM names GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY sk ORDER BY n DESC, state) = 1),
+districts AS (
+  SELECT sk, dk, district FROM (SELECT sk, dk, district, sum(n) AS n FROM names GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY sk, dk ORDER BY n DESC, district) = 1),
 pairs AS (
-  SELECT *, row_number() OVER (PARTITION BY pincode ORDER BY rows DESC, sk, dk) AS rn2,
-         count(*) OVER (PARTITION BY pincode) AS name_pairs, sum(sp) OVER (PARTITION BY pincode) AS spellings
-  FROM spell_r WHERE rn = 1),
+  SELECT pincode, sk, dk, count(*) OVER (PARTITION BY pincode) AS name_pairs, sum(sp) OVER (PARTITION BY pincode) AS spellings
+  FROM (SELECT pincode, sk, dk, sum(n) AS rows, count(*) AS sp FROM names GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY pincode ORDER BY rows DESC, sk, dk) = 1),
 directory AS (
-  SELECT pincode, state, district, CAST(name_pairs AS BIGINT) AS name_pairs, CAST(spellings AS BIGINT) AS spellings
-  FROM pairs WHERE rn2 = 1)"""
+  SELECT c.pincode, s.state, d.district, CAST(coalesce(name_pairs, 0) AS BIGINT) AS name_pairs,
+         CAST(coalesce(spellings, 0) AS BIGINT) AS spellings
+  FROM (SELECT DISTINCT pincode FROM counted) c
+  LEFT JOIN pairs USING (pincode) LEFT JOIN states s USING (sk) LEFT JOIN districts d USING (sk, dk))"""
 PINCODE_DIRECTORY_SQL = MASTER_CTE_SQL + _DIRECTORY_SQL + "\nSELECT * FROM directory"
 
 
@@ -556,10 +561,16 @@ _SUMMARY_COLS = """pincode, months_total, top10_count, top25_count, top10_frac,
        mean_enrol_sat, median_enrol_sat, is_saturated"""
 
 
+def _built(spark: SparkSession, source_dir: str, out: str) -> AuditContext:
+    """Build, validate and write the master under ``out``, for the reports to read from there."""
+    jobs.run_master_build(read_feeds(spark, source_dir), out)
+    return AuditContext(spark, master=spark.read.parquet(f"{out}/master"))
+
+
 def behaviour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the 18-column entity summary."""
-    ctx = AuditContext(spark, source_dir)
     out = scratch_path(spark, "behaviour_profile")
+    ctx = _built(spark, source_dir, out)
     jobs.run_behaviour_profile(ctx, out)
     return spark.read.parquet(f"{out}/entity_summary")
 
@@ -847,8 +858,8 @@ def category_ghost_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ghost_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the ghost list and the labelled audit targets; return the targets."""
-    ctx = AuditContext(spark, source_dir)
     out = scratch_path(spark, "ghost_audit")
+    ctx = _built(spark, source_dir, out)
     jobs.run_ghost_audit(ctx, out)
     return spark.read.parquet(f"{out}/audit_targets").orderBy(F.desc("ghost_months"), F.asc("pincode"))
 
@@ -1010,27 +1021,27 @@ UNION ALL SELECT 'audit_targets', CAST(count(*) AS BIGINT) FROM (
 UNION ALL SELECT 'entity_summary', CAST(count(*) AS BIGINT) FROM summary"""
 
 
-def master_late_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def master_late_merge(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Merge the feeds in three load-time runs and return the resulting master.
 
-    The run bounds split the loaded_at range in thirds; the last run takes everything, so
-    the result equals the master built in one go.
+    The run bounds split the range of load times up to ``cutoff`` in thirds, so the result
+    equals the master built in one go from the rows loaded by then. Without a cutoff, the last
+    run takes everything.
     """
     ctx = AuditContext(spark, source_dir)
     state = scratch_path(spark, "late_merge")
-    span = (
-        ctx.feeds.bio.select("loaded_at")
-        .unionByName(ctx.feeds.demo.select("loaded_at"))
-        .unionByName(ctx.feeds.enrol.select("loaded_at"))
-        .agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"))
-        .first()
+    loaded = F.unix_micros("loaded_at")
+    times = ctx.feeds.bio.select("loaded_at").unionByName(ctx.feeds.demo.select("loaded_at")).unionByName(
+        ctx.feeds.enrol.select("loaded_at")
     )
-    bounds: list[dt.datetime | None] = [None]
-    if span["lo"] is not None:
-        third = (span["hi"] - span["lo"]) / 3
-        bounds = [span["lo"] + third, span["lo"] + 2 * third, None]
-    for b in bounds:
-        jobs.merge_late_rows(spark, ctx.feeds, state, b)
+    low, high = times.agg(F.min(loaded), F.max(loaded)).first()
+    last = None if cutoff is None else jobs.epoch_micros(cutoff)
+    bounds: list[int | None] = [last]
+    if low is not None:
+        end = high if last is None else min(high, last)
+        bounds = [low + (end - low) // 3, low + 2 * (end - low) // 3, last] if end > low else [last]
+    for bound in bounds:
+        jobs.merge_late_rows(spark, ctx.feeds, state, bound)
     return jobs.current_master(spark, state)
 
 

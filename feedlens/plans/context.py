@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.panel import build_master, score_panel
@@ -54,8 +53,12 @@ class AuditContext:
 
     @cached_property
     def master(self) -> DataFrame:
-        """The master, persisted for reuse across several passes."""
-        return self.master_lazy.persist(StorageLevel.MEMORY_AND_DISK)
+        """The master, written once for reuse across several passes.
+
+        A checkpoint belongs to this context alone. A cached table would also answer later
+        reports over the same folder, after new feed rows have landed there.
+        """
+        return cut_lineage(self.master_lazy)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -32,10 +32,10 @@ from feedlens.operators.panel import (
     with_totals,
 )
 from feedlens.plans.context import AuditContext
-from feedlens.session import glob_paths, path_exists
+from feedlens.session import files_state, glob_paths, path_exists, publish
 from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds
 
-MANIFEST_SCHEMA = "output string, rows bigint"
+MANIFEST_SCHEMA = "output string, rows bigint, source string"
 
 
 class StageFailed(RuntimeError):
@@ -49,12 +49,17 @@ class StageFailed(RuntimeError):
 def write_table(df: DataFrame, path: str) -> int:
     """Replace the Parquet table at ``path`` with ``df`` and return its row count.
 
-    The count is observed while the rows are written (a named ``Observation``), so it costs
-    no second pass over the data.
+    The table is written beside ``path`` and takes its place only when complete, so a failed
+    write leaves the old table readable. The old table stays beside it as
+    ``<path>.replaced-<id>``. The count is observed while the rows are written (a named
+    ``Observation``), so it costs no second pass over the data.
     """
-    seen = Observation(f"written-{uuid.uuid4().hex}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+    run = uuid.uuid4().hex[:12]
+    seen = Observation(f"written-{run}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}.new-{run}")
+    rows = int(seen.get["rows"])
+    publish(df.sparkSession, f"{path}.new-{run}", path, f"{path}.replaced-{run}")
+    return rows
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -163,29 +168,31 @@ def _manifest_path(out_dir: str, stage: str) -> str:
     return f"{out_dir}/_stages/{stage}"
 
 
-def _finished(spark: SparkSession, out_dir: str, stage: str) -> DataFrame | None:
+def _finished(spark: SparkSession, out_dir: str, stage: str, source: str) -> bool:
+    """Whether the stage's outputs were made from feeds in the state that ``source`` describes."""
     manifest = read_table(spark, _manifest_path(out_dir, stage), MANIFEST_SCHEMA)
-    if manifest is None or manifest.limit(1).count() == 0:
-        return None
-    return manifest
+    return manifest is not None and manifest.where(F.col("source") == source).limit(1).count() > 0
 
 
 def audit_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet",
               stages: tuple[str, ...] = STAGES) -> DataFrame:
     """Run master build, then ghost audit and behaviour profile; report rows per output.
 
-    Resumable: a stage whose manifest exists is skipped; the others are redone whole.
+    Resumable: a stage that finished on the same feed files is skipped; the others are redone
+    whole, and all of them once a feed file was added, replaced or removed.
     The audit and profile stages read the written master, not the raw feeds; they do not
     depend on each other, so they are submitted together and their jobs overlap.
     """
 
     def finish(stage: str, written: dict[str, int]) -> None:
-        manifest = spark.createDataFrame(list(written.items()), MANIFEST_SCHEMA)
+        manifest = spark.createDataFrame([(output, rows, source) for output, rows in written.items()], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(_manifest_path(out_dir, stage))
 
-    todo = [stage for stage in stages if _finished(spark, out_dir, stage) is None]
+    feeds = read_feeds(spark, source_dir, fmt)
+    source = files_state(spark, [path for _, df in feeds.items() for path in df.inputFiles()])
+    todo = [stage for stage in stages if not _finished(spark, out_dir, stage, source)]
     if "master_build" in todo:
-        built = run_master_build(read_feeds(spark, source_dir, fmt), out_dir)
+        built = run_master_build(feeds, out_dir)
         finish("master_build", {"master": built.master_rows, "quarantine": built.quarantine_rows})
     later = [stage for stage in todo if stage != "master_build"]
     if later:
@@ -200,7 +207,10 @@ def audit_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "pa
             raise ValueError(f"unknown stage {unknown[0]}")
 
         def run(stage: str) -> None:
-            finish(stage, runners[stage](ctx, out_dir))
+            try:
+                finish(stage, runners[stage](ctx, out_dir))
+            except ValueError as exc:
+                raise StageFailed(stage, str(exc)) from exc
 
         with ThreadPoolExecutor(max_workers=len(later)) as pool:
             for done in [pool.submit(run, stage) for stage in later]:
@@ -209,17 +219,24 @@ def audit_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "pa
     for stage in stages:
         m = read_table(spark, _manifest_path(out_dir, stage), MANIFEST_SCHEMA)
         report = m if report is None else report.unionByName(m)
-    return report
+    return report.select("output", "rows")
 
 
 # ---------------------------------------------------------------------------
 # Incremental merge of late and resent rows
 # ---------------------------------------------------------------------------
 
-BOUND_SCHEMA = "version bigint, bound timestamp"
+BOUND_SCHEMA = "version bigint, bound_micros bigint"
+
+
+def epoch_micros(time: dt.datetime) -> int:
+    """Microseconds since 1970 in UTC; a time without a zone is taken as UTC."""
+    if time.tzinfo is None:
+        time = time.replace(tzinfo=dt.timezone.utc)
+    return (time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
-def _committed(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
+def _committed(spark: SparkSession, state_dir: str) -> tuple[int, int | None]:
     markers = glob_paths(spark, f"{state_dir}/v=*/bound/_SUCCESS")
     if not markers:
         return 0, None
@@ -227,7 +244,7 @@ def _committed(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime |
     last = bounds.orderBy(F.desc("version")).limit(1).collect()
     if not last:
         return 0, None
-    return last[0]["version"], last[0]["bound"]
+    return last[0]["version"], last[0]["bound_micros"]
 
 
 def current_master(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -238,16 +255,19 @@ def current_master(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{state_dir}/v={version}/master")
 
 
-def merge_late_rows(spark: SparkSession, feeds: Feeds, state_dir: str, bound: dt.datetime | None = None) -> int:
+def merge_late_rows(spark: SparkSession, feeds: Feeds, state_dir: str, bound: dt.datetime | int | None = None) -> int:
     """Merge feed rows loaded after the last run's bound and up to ``bound`` into the master.
 
     The new master, the run's quarantine and finally the bound are written under a new
     version folder; the bound table is the commit. A run stopped before its bound is
     written leaves no committed version, so a rerun redoes it without double counting.
-    ``bound=None`` takes every row loaded after the previous bound. Returns the version.
+    ``bound`` is a time or whole microseconds since 1970; ``None`` takes every row loaded after
+    the previous bound. Bounds are kept and compared as microseconds, which no time zone
+    shifts. Returns the version.
     """
+    bound = epoch_micros(bound) if isinstance(bound, dt.datetime) else bound
     version, previous = _committed(spark, state_dir)
-    loaded = F.col("loaded_at")
+    loaded = F.unix_micros("loaded_at")
 
     def window(df: DataFrame) -> DataFrame:
         cond = F.lit(True)
@@ -287,7 +307,7 @@ def merge_late_rows(spark: SparkSession, feeds: Feeds, state_dir: str, bound: dt
         effective = bound
         if effective is None:
             # The newest load among this run's rows (rows dropped for a null pincode aside).
-            latest = combined.agg(F.max("last_loaded")).first()[0]
+            latest = combined.agg(F.unix_micros(F.max("last_loaded"))).first()[0]
             effective = latest if latest is not None else previous
     finally:
         combined.unpersist()

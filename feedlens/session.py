@@ -10,6 +10,8 @@ setting from the session and never fall back to a machine-local temporary folder
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,14 +58,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
-    is set, a ``feedlens_checkpoints`` folder under the session's warehouse folder
-    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and registered as
-    the checkpoint folder.
+    is set, a session on one machine uses a ``feedlens_checkpoints`` folder under its warehouse
+    folder; on a cluster that is an error, since executors may not share the warehouse.
     """
     found = shared_dir_or_none(spark)
     if not found:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "No shared folder: set spark.checkpoint.dir to a folder every executor can reach."
             )
@@ -94,6 +95,25 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def publish(spark: SparkSession, made: str, path: str, aside: str) -> None:
+    """Put the folder ``made`` in the place of ``path``, moving what is there to ``aside``."""
+    source, fs = _filesystem(spark, made)
+    target, _ = _filesystem(spark, path)
+    if fs.exists(target) and not fs.rename(target, _filesystem(spark, aside)[0]):
+        raise OSError(f"could not move {path} aside")
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {made} to {path}")
+
+
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of files."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        status = (found := _filesystem(spark, path))[1].getFileStatus(found[0])
+        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
     hadoop_path, fs = _filesystem(spark, path)

@@ -118,6 +118,11 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec, fmt: str = "parque
     return raw.select(*cols)
 
 
+def stored_feeds(spark: SparkSession, source_dir: str) -> Feeds:
+    """The three Parquet feeds with every column as stored, for checks of the raw data."""
+    return Feeds(*(spark.read.parquet(f"{source_dir.rstrip('/')}/{spec.table}.parquet") for spec in FEEDS))
+
+
 def read_feeds(spark: SparkSession, source_dir: str, fmt: str = "parquet", suffix: str | None = None) -> Feeds:
     """Read the three feeds from ``source_dir/<table>.<suffix>`` (suffix defaults to ``fmt``)."""
     suffix = fmt if suffix is None else suffix

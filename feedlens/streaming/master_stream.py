@@ -94,6 +94,10 @@ def _project(raw: DataFrame, spec) -> DataFrame:
     return raw.select(*cols)
 
 
+#: The change log: changed master rows by batch.
+CHANGE_SCHEMA = ", ".join(f"{c} {'string' if c == 'month' else 'bigint'}" for c in (*MASTER_COLUMNS, "batch_id"))
+
+
 def _latest(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
     """The row with the largest ``order`` value per key (one aggregation, no window)."""
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("r"))
@@ -116,7 +120,7 @@ def current_master(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     upto = _last_snapshot(spark, paths)
     parts = []
     if path_exists(spark, paths.changes):
-        changes = spark.read.parquet(paths.changes)
+        changes = spark.read.schema(CHANGE_SCHEMA).parquet(paths.changes)
         if upto is not None:
             changes = changes.where(F.col("batch_id") > upto)
         parts.append(changes.select(*MASTER_COLUMNS, "batch_id"))
@@ -137,7 +141,7 @@ def compact(spark: SparkSession, paths: StreamPaths) -> int | None:
     """
     if not path_exists(spark, paths.changes):
         return None
-    last = spark.read.parquet(paths.changes).agg(F.max("batch_id")).first()[0]
+    last = spark.read.schema(CHANGE_SCHEMA).parquet(paths.changes).agg(F.max("batch_id")).first()[0]
     if last is None or last == _last_snapshot(spark, paths):
         return last
     current_master(spark, paths).write.mode("overwrite").parquet(f"{paths.snapshots}/upto={last}")
@@ -165,7 +169,8 @@ def _batch_writer(spark: SparkSession, paths: StreamPaths, alerts: bool, compact
         )
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, paths)
-        if not alerts:
+        # A batch of bad-date rows only changes no key and writes no partition.
+        if not alerts or not path_exists(spark, f"{paths.changes}/batch_id={batch_id}"):
             return
         now = score_panel(spark.read.parquet(f"{paths.changes}/batch_id={batch_id}").select(*MASTER_COLUMNS))
         now = now.select("pincode", "month", is_critical().alias("critical"), "total_txn", "SGI_Score")
