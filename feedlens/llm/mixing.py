@@ -25,13 +25,16 @@ PARTS = 64
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come close to `budget`.
 
-    Never takes more than `counts` nor exceeds the budget. Lengths keep about their shares.
+    Never takes more than `counts`. Lengths keep about their shares. Beyond half of all words,
+    the documents to leave out are fitted instead, so that many are free to choose from.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or total <= 0:
         return np.zeros(len(counts), np.int64)
     if budget >= total:
         return counts.copy()
+    if 2 * budget > total:
+        return counts - fit_budget(lengths, counts, total - budget)
     take = (counts * (budget / total)).astype(np.int64)
     left = budget - int((lengths * take).sum())
     while left < 0:  # rounding of very large counts
