@@ -176,7 +176,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     pairs = search(members.withColumn("component", F.col("doc_id")), True)
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
-    sets = stored(docs.join(involved, "doc_id", "left_semi").mapInArrow(_shingle_rows(width), "doc_id long, shingles array<long>"), "sets")
+    sets = stored(docs.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_shingle_rows(width), "doc_id long, shingles array<long>"), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))

@@ -54,7 +54,7 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     copied = F.col("chars") > max_share * F.length(text)
     places = F.when(F.col("places").isNull() | copied, F.array().cast("array<int>")).otherwise(F.col("places"))
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(places, i)), "\n")
-    return rows.join(removed, "key", "left").select(
+    return rows.join(removed.hint("merge"), "key", "left").select(
         *kept,
         F.when(F.size(places) == 0, text).otherwise(left).alias("text"),
         F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),

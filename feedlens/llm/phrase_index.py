@@ -85,7 +85,9 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataF
             lambda j: (F.col("shift") + j >= 0)
             & (F.slice("words", F.greatest(F.col("shift") + j + 1, F.lit(1)), length) == F.slice("sought", j + 1, length)),
         )
-        matches = corpus.join(lined_up, "doc_id").select("doc_id", "item_id", "shift", length.alias("length"), F.explode(starts).alias("j"))
+        # Texts are split into words after the join, which moves them as they are.
+        placed = docs.select("doc_id", "text").join(lined_up.hint("merge"), "doc_id").withColumn("words", terms(F.col("text")))
+        matches = placed.select("doc_id", "item_id", "shift", length.alias("length"), F.explode(starts).alias("j"))
         matches = matches.select("doc_id", "item_id", (F.col("shift") + F.col("j")).alias("start"), "length").distinct()
         found = matches if found is None else found.union(matches)
     if found is None:
