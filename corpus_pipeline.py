@@ -20,7 +20,8 @@ from feedlens.llm.tables import stored
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(stored(ids.select("doc_id").distinct(), "kept"), "doc_id", "left_semi").select(docs.columns)
+    # The ids grow with the documents, so the join never relies on sending them to every task.
+    return docs.join(stored(ids.select("doc_id").distinct(), "kept").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, with how often it repeats each (`repeats`) and the words taken."""
     chosen = mix_sources(docs).where("repeats > 0").select("doc_id", "size", "target", "repeats", "taken")
-    return docs.drop("size", "target", "repeats", "taken").join(stored(chosen, "mix"), "doc_id")
+    return docs.drop("size", "target", "repeats", "taken").join(stored(chosen, "mix").hint("merge"), "doc_id")
 
 
 STAGES = [
