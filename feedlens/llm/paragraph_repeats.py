@@ -55,16 +55,15 @@ def _paragraphs(width: int, min_words: int, bands: int, rows: int) -> Callable[[
                 if n_words >= min_words:
                     kept.append(k)
                     counts.append(n_words)
-                    sets.append(shingles.view(np.int64))
+                    sets.append(np.unique((shingles >> U64(32)).astype(np.uint32)).view(np.int32))
                     cells.append(keys(shingles))
                     kinds.append((mix(shingles).sum(dtype=U64) + U64(len(shingles))).astype(np.int64))
             kept = np.array(kept, int)
             start, end = bounds[kept] - texts[owner[kept]], bounds[kept + 1] - texts[owner[kept]]
-            lists = pa.list_(pa.int64())
             for first in range(0, len(kept), 5000):
                 part = slice(first, first + 5000)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owner[kept[part]]]), pa.array(start[part]), pa.array(end[part]), pa.array(counts[part], pa.int64()), pa.array(kinds[part], pa.int64()), pa.array(sets[part], lists), pa.array(cells[part], lists)],
+                    [pa.array(ids[owner[kept[part]]]), pa.array(start[part]), pa.array(end[part]), pa.array(counts[part], pa.int64()), pa.array(kinds[part], pa.int64()), pa.array(sets[part], pa.list_(pa.int32())), pa.array(cells[part], pa.list_(pa.int64()))],
                     ["doc_id", "start", "end", "n_words", "kind", "shingles", "cells"],
                 )
 
@@ -143,12 +142,13 @@ def repeated_passages(docs: DataFrame, length: int = 50, unit: int = 25) -> Data
     return found.join(again, "kind").distinct()
 
 
-def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, percent: int = 80, recall: float = 0.9999, rows: int = 3) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, percent: int = 80, recall: float = 0.9999, rows: int = 2) -> DataFrame:
     """Clusters of paragraphs whose `width`-word shingles overlap by `percent` of their union.
 
     `docs` has doc_id and text. Paragraphs are the lines of a text; those of fewer than
     `min_words` words are left alone. A pair at the threshold is found with probability
-    `recall`; every link found is exact. Returns one row for each paragraph that has a partner,
+    `recall`, and compared by the 32-bit hashes of all shingles, of which two differing ones in
+    a pair of paragraphs are equal with a probability below one in a million. Returns one row for each paragraph that has a partner,
     in its own document or another: (doc_id, start, end, n_words, cluster_id, removed), with
     its byte range in the UTF-8 text. In each cluster the paragraph with the smallest
     (doc_id, start) stays. Null and empty texts have no paragraphs. Rows that share a doc_id
@@ -156,13 +156,14 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, pe
     """
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _paragraphs(width, min_words, band_count(percent / 100, rows, recall), rows),
-        "doc_id long, start long, end long, n_words long, kind long, shingles array<long>, cells array<long>",
+        "doc_id long, start long, end long, n_words long, kind long, shingles array<int>, cells array<long>",
     )
     found = stored(found, "paragraphs")
     places = found.select("doc_id", "start", "end", "n_words", "kind").distinct()
-    entries = found.select("kind", F.explode("cells").alias("cell")).distinct()
-    shared = stored(entries.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1"), "bands")
-    members = stored(entries.join(shared, "cell"), "members")
+    entries = found.select("kind", F.explode("cells").alias("cell"))
+    shared = entries.groupBy("cell").agg(F.min("kind").alias("low"), F.max("kind").alias("high")).where("low < high").select("cell")
+    members = stored(entries.join(stored(shared, "bands"), "cell").distinct(), "members")
+    members = members.join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell")
     sets = found.join(members.select("kind").distinct(), "kind", "left_semi").groupBy("kind").agg(F.first("shingles").alias("shingles"))
     dealt = block_pairs(members.join(sets, "kind"), F.col("size"), F.col("kind"), BLOCK).select("task", "kind", "shingles")
     links = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_linked(percent), "a long, b long")
