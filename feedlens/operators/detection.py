@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.dates import month_index
 from feedlens.operators.panel import MASTER_COLUMNS
+from feedlens.operators.quantiles import exact_quantiles
 
 GAP = 0.8
 TIER1 = 200
@@ -235,49 +236,27 @@ def district_ghost_summary(scored: DataFrame, directory: DataFrame, min_months:
     )
 
 
-def ghost_persistence_by_load(rows: DataFrame, max_lag: int = 6, gap: float = GAP, tier2: int = TIER2) -> DataFrame:
-    """For every critical month of the final master, how its volume and flag built up by load lag.
+#: Volume rules compared by `threshold_review`: fixed cutoffs, then quantiles of all volumes.
+FIXED_RULES = {"fixed_200": TIER1, "fixed_500": TIER2}
+QUANTILE_RULES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
-    ``rows`` are kept feed rows with ``pincode``, ``month_start``, ``loaded_at`` and the seven
-    counts. A row's lag is the number of calendar months from its activity month to the month
-    it was loaded (UTC). One aggregation sums, per (pincode, month), the final counts and the
-    counts loaded within each lag 0..``max_lag``. ``lag{k}_share`` is the share of the final
-    volume loaded within ``k`` months; ``critical_from_lag`` is the first lag at which the rows
-    loaded so far already made the month critical (null if only later rows did).
+
+def threshold_review(scored: DataFrame, gaps: tuple[float, ...] = (0.5, 0.6, 0.7, 0.8, 0.9), min_months: int = 2) -> DataFrame:
+    """Ghost months, postal codes and audit targets under every pair of gap and volume cutoffs.
+
+    All pairs are counted in one pass per postal code. Without master rows, the quantile
+    cutoffs are null and all counts 0.
     """
-    from feedlens.functions.dates import month_text, months_between_days, utc_day
-    from feedlens.functions.scores import sync_gap
-
-    lag = months_between_days(utc_day("loaded_at"), F.col("month_start"))
-    bio = F.col("bio_child") + F.col("bio_adult")
-    demo = F.col("demo_child") + F.col("demo_adult")
-    enrol = F.col("enrol_infant") + F.col("enrol_child") + F.col("enrol_adult")
-    sums = [F.sum(bio).alias("bio"), F.sum(demo).alias("demo"), F.sum(enrol).alias("enrol")]
-    for k in range(max_lag + 1):
-        within = lag <= k
-        sums += [
-            F.sum(F.when(within, bio).otherwise(0)).alias(f"bio_{k}"),
-            F.sum(F.when(within, demo).otherwise(0)).alias(f"demo_{k}"),
-            F.sum(F.when(within, enrol).otherwise(0)).alias(f"enrol_{k}"),
-        ]
-    per_key = rows.withColumn("lag", lag).groupBy("pincode", "month_start").agg(*sums)
-
-    def critical(b, d, e):
-        return (sync_gap(b, d) > F.lit(gap)) & ((b + d + e) > F.lit(tier2))
-
-    total = F.col("bio") + F.col("demo") + F.col("enrol")
-    first = None
-    for k in reversed(range(max_lag + 1)):
-        hit = critical(F.col(f"bio_{k}"), F.col(f"demo_{k}"), F.col(f"enrol_{k}"))
-        first = F.when(hit, F.lit(k)) if first is None else F.when(hit, F.lit(k)).otherwise(first)
-    return per_key.where(critical(F.col("bio"), F.col("demo"), F.col("enrol"))).select(
-        "pincode",
-        month_text("month_start").alias("month"),
-        total.cast("long").alias("total_txn"),
-        sync_gap(F.col("bio"), F.col("demo")).alias("SGI_Score"),
-        *[
-            ((F.col(f"bio_{k}") + F.col(f"demo_{k}") + F.col(f"enrol_{k}")) / total).alias(f"lag{k}_share")
-            for k in range(max_lag + 1)
-        ],
-        first.cast("int").alias("critical_from_lag"),
+    quantiles = exact_quantiles(scored, "total_txn", list(QUANTILE_RULES.values()))
+    cutoffs = {**FIXED_RULES, **dict(zip(QUANTILE_RULES, quantiles, strict=True))}
+    pairs = [(gap, rule, None if cut is None else float(cut)) for gap in gaps for rule, cut in cutoffs.items()]
+    per_pin = scored.groupBy("pincode").agg(
+        *[F.count_if((F.col("SGI_Score") > gap) & (F.col("total_txn") > F.lit(cut).cast("double"))).alias(f"n{i}") for i, (gap, _, cut) in enumerate(pairs)]
+    )
+    counts = per_pin.agg(
+        *[c for i in range(len(pairs)) for c in (F.coalesce(F.sum(f"n{i}"), F.lit(0)), F.count_if(F.col(f"n{i}") > 0), F.count_if(F.col(f"n{i}") >= min_months))]
+    ).first()
+    rows = [(*pair, *counts[3 * i : 3 * i + 3]) for i, pair in enumerate(pairs)]
+    return scored.sparkSession.createDataFrame(
+        rows, "sgi_cutoff double, volume_rule string, volume_cutoff double, ghost_months bigint, entities bigint, targets bigint"
     )

@@ -281,6 +281,63 @@ def danger_zone_fixed(entities: DataFrame, cut: EntityCutoffs, ratio_boundary: f
     return entities.where(in_fixed_zone(cut, ratio_boundary)).select("pincode", "median_BDR", "biometric_only_frac")
 
 
+def distress_zones(entities: DataFrame) -> DataFrame:
+    """Place each postal code in the matrix of identity churn against biometric distress."""
+    churn = F.coalesce(F.col("top10_frac") > 0, F.lit(False))
+    distress = F.coalesce("high_BDR", F.lit(False))
+    zone = (
+        F.when(churn & distress, "Biometric Distress Zone")
+        .when(churn, "Migration / Address Churn")
+        .when(distress, "Isolated Biometric Problem")
+    )
+    return entities.select("pincode", churn.alias("high_churn"), distress.alias("high_BDR"), zone.alias("zone"))
+
+
+def capacity_plan(scored: DataFrame, entities: DataFrame, start: str, end: str, floor: float = 0.04) -> DataFrame:
+    """How far each postal code's season exceeds its usual load, and what kind of capacity it needs.
+
+    Loads are means over the months that have a master row, ``start`` to ``end`` (``yyyy-MM``,
+    both included) being the season. A factor is null where either mean is missing or the usual
+    one is 0.
+    """
+    season = F.col("month").between(start, end)
+    loads = scored.groupBy("pincode").agg(
+        *[F.avg(F.when(part, F.col(c))).alias(f"{name}_{c}") for c in ("total_txn", "bio_child") for name, part in (("season", season), ("usual", ~season))]
+    )
+    needs = entities.select(
+        "pincode",
+        F.coalesce("is_saturated", F.lit(False)).alias("is_saturated"),
+        F.coalesce(F.col("median_enrol_sat") > F.lit(floor), F.lit(False)).alias("still_enrolling"),
+    )
+    return loads.join(needs, "pincode").select(
+        "pincode",
+        F.col("season_total_txn").alias("season_load"),
+        F.col("usual_total_txn").alias("usual_load"),
+        F.try_divide("season_total_txn", "usual_total_txn").alias("load_factor"),
+        F.try_divide("season_bio_child", "usual_bio_child").alias("child_factor"),
+        "is_saturated",
+        "still_enrolling",
+    )
+
+
+def chart_thresholds(scored: DataFrame, profile: BehaviourProfile, tier1: int = 200, tier2: int = 500, ratio_boundary: float = 1.0) -> DataFrame:
+    """The threshold lines of the report charts and how many points each line flags."""
+    volume, cut = F.col("total_txn"), profile.entity_cut
+    watchlist, critical = scored.agg(F.count_if(volume > tier1), F.count_if(volume > tier2)).first()
+    ratio, share, compliance, saturated = profile.entities.agg(
+        F.count_if(F.col("median_BDR") > ratio_boundary), F.count_if("high_bio_only"), F.count_if("low_CBCR"), F.count_if("is_saturated")
+    ).first()
+    lines = [
+        ("volume_distribution", "watchlist", "y", float(tier1), watchlist),
+        ("volume_distribution", "critical", "y", float(tier2), critical),
+        ("biometric_distress", "ratio", "y", ratio_boundary, ratio),
+        ("biometric_distress", "biometric_only", "x", cut.bio_only_p75, share),
+        ("child_compliance", "low_compliance", "x", cut.mean_cbcr_p25, compliance),
+        ("enrol_saturation", "saturated", "x", cut.enrol_sat_p25, saturated),
+    ]
+    return scored.sparkSession.createDataFrame(lines, "chart string, line string, axis string, value double, flagged bigint")
+
+
 def top_churn(entities: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` postal codes with the largest top-decile share; ties by smaller pincode."""
     return (

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import detection as det
 from feedlens.operators import distributions as dist
+from feedlens.operators import history
 from feedlens.operators import profiles as prof
 from feedlens.operators import quality as qual
 from feedlens.operators import segments as seg
@@ -29,7 +30,7 @@ from feedlens.plans import jobs
 from feedlens.plans.context import AuditContext
 from feedlens.session import scratch_path
 from feedlens.sources.feeds import feed_parse as parse_feeds
-from feedlens.sources.feeds import read_feeds, stored_feeds
+from feedlens.sources.feeds import kept_rows, read_feeds, stored_feeds
 from feedlens.sources.text_tables import read_master_csv, read_summary_csv, write_csv
 from feedlens.streaming.master_stream import StreamPaths, current_alerts, current_master, run_until_caught_up, stream_feeds
 
@@ -994,6 +995,7 @@ def chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         "saturation_histogram": dist.histogram(spark, ents, "median_enrol_sat", stats=stats["median_enrol_sat"]),
         "saturation_density": dist.density_curve(spark, ents, "median_enrol_sat", stats=stats["median_enrol_sat"]),
         "monthly_trend": dist.seasonal_trend(dist.monthly_trend(ctx.scored)),
+        "chart_thresholds": prof.chart_thresholds(ctx.scored, ctx.profile),
     }
     # The tables are independent; writing them from a few threads lets their jobs overlap.
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -1051,35 +1053,33 @@ MASTER_LATE_MERGE_SQL = MASTER_BUILD_SQL
 def ghost_persistence_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each critical month's volume had arrived by each load lag, and when it first
     turned critical - to decide how soon a month's ghost flag can be trusted."""
-    from feedlens.sources.feeds import kept_rows
-
-    return det.ghost_persistence_by_load(kept_rows(AuditContext(spark, source_dir).feeds, with_loaded_at=True))
-
-
-def _persistence_sql(max_lag: int = 6) -> str:
-    lag = ("(year(loaded_at AT TIME ZONE 'UTC') * 12 + month(loaded_at AT TIME ZONE 'UTC'))"
-           " - (year(day) * 12 + month(day))")
-    sums = []
-    for k in range(max_lag + 1):
-        sums.append(
-            f"sum(CASE WHEN {lag} <= {k} THEN bio_child + bio_adult ELSE 0 END) AS b{k}, "
-            f"sum(CASE WHEN {lag} <= {k} THEN demo_child + demo_adult ELSE 0 END) AS d{k}, "
-            f"sum(CASE WHEN {lag} <= {k} THEN enrol_infant + enrol_child + enrol_adult ELSE 0 END) AS e{k}"
-        )
-    shares = ", ".join(f"(b{k} + d{k} + e{k}) / (b + d + e) AS lag{k}_share" for k in range(max_lag + 1))
-    first = "CASE " + " ".join(
-        f"WHEN abs(b{k} - d{k}) / (b{k} + d{k} + 1) > 0.8 AND b{k} + d{k} + e{k} > 500 THEN {k}"
-        for k in range(max_lag + 1)
-    ) + " END"
+    return history.ghost_persistence_by_load(_loaded_rows(spark, source_dir))
+
+
+def _loaded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kept_rows(AuditContext(spark, source_dir).feeds, with_loaded_at=True)
+
+
+def _persistence_sql(share_lags: int = 6) -> str:
+    shares = ", ".join(f"coalesce(sum(b + d + e) FILTER (lag <= {k}), 0) / sum(b + d + e) AS lag{k}_share" for k in range(share_lags + 1))
     return MASTER_CTE_SQL + f"""
-, per_key AS (
-  SELECT pincode, strftime(day, '%Y-%m') AS month, sum(bio_child + bio_adult) AS b,
-         sum(demo_child + demo_adult) AS d, sum(enrol_infant + enrol_child + enrol_adult) AS e,
-         {", ".join(sums)}
-  FROM kept GROUP BY 1, 2)
-SELECT pincode, month, CAST(b + d + e AS BIGINT) AS total_txn, abs(b - d) / (b + d + 1) AS SGI_Score, {shares},
-       CAST({first} AS INTEGER) AS critical_from_lag
-FROM per_key WHERE abs(b - d) / (b + d + 1) > 0.8 AND b + d + e > 500"""
+, by_lag AS (
+  SELECT pincode, strftime(day, '%Y-%m') AS month,
+         greatest(0, (year(loaded_at AT TIME ZONE 'UTC') * 12 + month(loaded_at AT TIME ZONE 'UTC'))
+                     - (year(day) * 12 + month(day))) AS lag,
+         sum(bio_child + bio_adult) AS b, sum(demo_child + demo_adult) AS d,
+         sum(enrol_infant + enrol_child + enrol_adult) AS e
+  FROM kept GROUP BY 1, 2, 3),
+so_far AS (
+  SELECT x.pincode, x.month, x.lag, sum(y.b) AS b, sum(y.d) AS d, sum(y.e) AS e
+  FROM by_lag x JOIN by_lag y ON x.pincode = y.pincode AND x.month = y.month AND y.lag <= x.lag GROUP BY 1, 2, 3),
+firsts AS (
+  SELECT pincode, month, min(lag) AS first_lag FROM so_far
+  WHERE abs(b - d) / (b + d + 1) > 0.8 AND b + d + e > 500 GROUP BY 1, 2),
+per_key AS (SELECT pincode, month, sum(b) AS bio, sum(d) AS demo, sum(b + d + e) AS total, {shares} FROM by_lag GROUP BY 1, 2)
+SELECT pincode, month, CAST(total AS BIGINT) AS total_txn, abs(bio - demo) / (bio + demo + 1) AS SGI_Score,
+       {", ".join(f"lag{k}_share" for k in range(share_lags + 1))}, CAST(first_lag AS INTEGER) AS critical_from_lag
+FROM per_key LEFT JOIN firsts USING (pincode, month) WHERE abs(bio - demo) / (bio + demo + 1) > 0.8 AND total > 500"""
 
 
 GHOST_PERSISTENCE_BY_LOAD_SQL = _persistence_sql()
@@ -1109,3 +1109,120 @@ def ghost_stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 GHOST_STREAM_ALERTS_SQL = MASTER_CTE_SQL + """
 SELECT pincode, month, total_txn, SGI_Score FROM scored WHERE SGI_Score > 0.8 AND total_txn > 500"""
+
+
+def alert_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each ghost alert was raised and withdrawn as rows arrived - to see how long false alerts stay open."""
+    return history.alert_latency(_loaded_rows(spark, source_dir))
+
+
+ALERT_LATENCY_SQL = MASTER_CTE_SQL + """
+, arrived AS (
+  SELECT pincode, strftime(day, '%Y-%m') AS month, loaded_at, sum(bio_child + bio_adult) AS b,
+         sum(demo_child + demo_adult) AS d, sum(enrol_infant + enrol_child + enrol_adult) AS e
+  FROM kept GROUP BY 1, 2, 3),
+so_far AS (
+  SELECT x.pincode, x.month, x.loaded_at, sum(y.b) AS b, sum(y.d) AS d, sum(y.e) AS e
+  FROM arrived x JOIN arrived y ON x.pincode = y.pincode AND x.month = y.month AND y.loaded_at <= x.loaded_at
+  GROUP BY 1, 2, 3),
+flags AS (SELECT *, abs(b - d) / (b + d + 1) > 0.8 AND b + d + e > 500 AS critical FROM so_far),
+starts AS (
+  SELECT * FROM flags QUALIFY critical AND NOT coalesce(lag(critical) OVER (PARTITION BY pincode, month ORDER BY loaded_at), false)),
+alerts AS (
+  SELECT s.pincode, s.month, s.loaded_at AS raised_at,
+         (SELECT min(f.loaded_at) FROM flags f WHERE f.pincode = s.pincode AND f.month = s.month
+          AND f.loaded_at > s.loaded_at AND NOT f.critical) AS withdrawn_at
+  FROM starts s)
+SELECT pincode, month, raised_at, withdrawn_at, (epoch_us(withdrawn_at) - epoch_us(raised_at)) / 86400000000 AS open_days
+FROM alerts"""
+
+
+def target_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Since when each postal code was an audit target, by monthly release - to trace a decision to the data known then."""
+    return history.target_history(_loaded_rows(spark, source_dir))
+
+
+TARGET_HISTORY_SQL = MASTER_CTE_SQL + """
+, loads AS (
+  SELECT pincode, strftime(day, '%Y-%m') AS month, loaded_at AT TIME ZONE 'UTC' AS moment, bio_child + bio_adult AS b,
+         demo_child + demo_adult AS d, enrol_infant + enrol_child + enrol_adult AS e FROM kept),
+releases AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(moment)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(moment)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS TIMESTAMP) AS release
+  FROM loads),
+months AS (
+  SELECT release, pincode, month FROM releases JOIN loads ON moment < release GROUP BY 1, 2, 3
+  HAVING abs(sum(b) - sum(d)) / (sum(b) + sum(d) + 1) > 0.8 AND sum(b + d + e) > 500),
+listed AS (SELECT release, pincode, count(*) AS ghost_months FROM months GROUP BY 1, 2 HAVING count(*) >= 2),
+runs AS (
+  SELECT *, year(release) * 12 + month(release)
+            - row_number() OVER (PARTITION BY pincode, ghost_months ORDER BY release) AS run FROM listed),
+periods AS (
+  SELECT pincode, ghost_months, min(release) AS valid_from, max(release) AS last FROM runs GROUP BY pincode, ghost_months, run)
+SELECT pincode, CAST(ghost_months AS BIGINT) AS ghost_months, CAST(valid_from AS DATE) AS valid_from,
+       CASE WHEN last < (SELECT max(release) FROM releases) THEN CAST(last + INTERVAL 1 MONTH AS DATE) END AS valid_to
+FROM periods"""
+
+
+def threshold_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ghost months and audit targets under each choice of cutoffs - to choose them before teams are committed."""
+    return det.threshold_review(AuditContext(spark, source_dir).scored)
+
+
+THRESHOLD_REVIEW_SQL = MASTER_CTE_SQL + """
+, rules AS (
+  SELECT 'fixed_200' AS volume_rule, 200.0 AS cut UNION ALL SELECT 'fixed_500', 500.0
+  UNION ALL SELECT 'p25', quantile_cont(total_txn, 0.25) FROM scored UNION ALL SELECT 'p50', quantile_cont(total_txn, 0.5) FROM scored
+  UNION ALL SELECT 'p75', quantile_cont(total_txn, 0.75) FROM scored UNION ALL SELECT 'p90', quantile_cont(total_txn, 0.9) FROM scored
+  UNION ALL SELECT 'p95', quantile_cont(total_txn, 0.95) FROM scored),
+pairs AS (SELECT CAST(g AS DOUBLE) AS gap, volume_rule, CAST(cut AS DOUBLE) AS cut FROM rules, unnest([0.5, 0.6, 0.7, 0.8, 0.9]) AS t(g)),
+per_pin AS (
+  SELECT gap, volume_rule, cut, pincode, count_if(SGI_Score > gap AND total_txn > cut) AS n FROM pairs, scored GROUP BY 1, 2, 3, 4)
+SELECT gap AS sgi_cutoff, volume_rule, cut AS volume_cutoff, CAST(sum(n) AS BIGINT) AS ghost_months,
+       CAST(count_if(n > 0) AS BIGINT) AS entities, CAST(count_if(n >= 2) AS BIGINT) AS targets
+FROM per_pin GROUP BY 1, 2, 3"""
+
+
+def distress_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identity churn against biometric distress - to tell migration pressure from biometric trouble."""
+    return prof.distress_zones(AuditContext(spark, source_dir).profile.entities)
+
+
+DISTRESS_ZONES_SQL = MASTER_CTE_SQL + _PROFILE_SQL + """
+SELECT pincode, top10_frac > 0 AS high_churn, high_BDR,
+       CASE WHEN top10_frac > 0 AND high_BDR THEN 'Biometric Distress Zone' WHEN top10_frac > 0 THEN 'Migration / Address Churn'
+            WHEN high_BDR THEN 'Isolated Biometric Problem' END AS zone
+FROM summary"""
+
+
+def capacity_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the school season exceeds the usual load - to plan update capacity and enrolment camps."""
+    ctx = AuditContext(spark, source_dir)
+    return prof.capacity_plan(ctx.scored, ctx.profile.entities, dist.SEASON_START, dist.SEASON_END)
+
+
+CAPACITY_PLAN_SQL = MASTER_CTE_SQL + _PROFILE_SQL + """
+, loads AS (
+  SELECT pincode, avg(total_txn) FILTER (month BETWEEN '2025-09' AND '2025-11') AS season_load,
+         avg(total_txn) FILTER (month NOT BETWEEN '2025-09' AND '2025-11') AS usual_load,
+         avg(bio_child) FILTER (month BETWEEN '2025-09' AND '2025-11') AS season_child,
+         avg(bio_child) FILTER (month NOT BETWEEN '2025-09' AND '2025-11') AS usual_child
+  FROM scored GROUP BY pincode)
+SELECT pincode, season_load, usual_load, season_load / nullif(usual_load, 0) AS load_factor,
+       season_child / nullif(usual_child, 0) AS child_factor, is_saturated, median_enrol_sat > 0.04 AS still_enrolling
+FROM loads JOIN summary USING (pincode)"""
+
+
+def chart_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The threshold lines drawn over the report charts, with the points that each flags."""
+    ctx = AuditContext(spark, source_dir)
+    return prof.chart_thresholds(ctx.scored, ctx.profile)
+
+
+CHART_THRESHOLDS_SQL = MASTER_CTE_SQL + _PROFILE_SQL + """
+SELECT 'volume_distribution' AS chart, 'watchlist' AS line, 'y' AS axis, CAST(200 AS DOUBLE) AS value, count_if(total_txn > 200) AS flagged FROM scored
+UNION ALL SELECT 'volume_distribution', 'critical', 'y', 500, count_if(total_txn > 500) FROM scored
+UNION ALL SELECT 'biometric_distress', 'ratio', 'y', 1, count_if(median_BDR > 1) FROM summary
+UNION ALL SELECT 'biometric_distress', 'biometric_only', 'x', (SELECT f75 FROM ecut), count_if(high_bio_only) FROM summary
+UNION ALL SELECT 'child_compliance', 'low_compliance', 'x', (SELECT c25 FROM ecut), count_if(low_CBCR) FROM summary
+UNION ALL SELECT 'enrol_saturation', 'saturated', 'x', (SELECT s25 FROM ecut), count_if(is_saturated) FROM summary"""
