@@ -157,7 +157,10 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length").where("length > 0")
     ranges = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
-    ranges = ranges.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end")).repartition("path", "start")
+    ranges = ranges.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
+    # The ranges are tiny rows that stand for much work: without a fixed number of partitions,
+    # adaptive execution would merge them into one task.
+    ranges = ranges.repartition(max(1, ranges.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
