@@ -135,3 +135,11 @@ def test_offender_recurrence_counts_spells_and_gaps(spark):
     assert (got[7].ghost_months, got[7].spells, got[7].longest_gap_months, got[7].shortest_gap_months) == (3, 2, 2, 2)
     streak = det.ghost_streaks(scored).where("pincode = 7").first()
     assert streak.longest_run == 2 and streak.first_critical == "2024-12" and streak.last_critical == "2025-04"
+
+
+def test_thresholds_without_master_rows_count_nothing(spark):
+    scored = score_panel(spark.createDataFrame([], MASTER_SCHEMA))
+    rows = det.threshold_review(scored).collect()
+    assert len(rows) == 35
+    assert {(r.ghost_months, r.entities, r.targets) for r in rows} == {(0, 0, 0)}
+    assert {r.volume_rule for r in rows if r.volume_cutoff is None} == {"p25", "p50", "p75", "p90", "p95"}

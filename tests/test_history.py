@@ -48,3 +48,9 @@ def test_target_leaves_the_list_and_returns(spark):
     demo = [_demo("09-02-2025", 1, 500, "2025-05-10 00:00:00")]
     found = [tuple(r) for r in history.target_history(_rows(spark, bio, demo)).orderBy("valid_from").collect()]
     assert found == [(1, 2, dt.date(2025, 4, 1), dt.date(2025, 6, 1)), (1, 2, dt.date(2025, 7, 1), None)]
+
+
+def test_no_rows_give_no_history(spark):
+    rows = _rows(spark, [])
+    for report in (history.alert_latency, history.ghost_persistence_by_load, history.target_history):
+        assert report(rows).collect() == []
