@@ -139,7 +139,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, unit: int = 25) -> Data
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(docs.mapInArrow(_passages(length, unit), "doc_id long, start long, end long, line long, kind long"), "passages")
     again = found.groupBy("kind").agg(F.count("*").alias("n")).where("n > 1").select("kind")
-    return found.join(again, "kind").distinct()
+    # Written first, so that the join shuffles on its own and Spark can split a frequent run.
+    return found.join(stored(again, "repeated-kinds"), "kind").distinct()
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, percent: int = 80, recall: float = 0.9999, rows: int = 2) -> DataFrame:
@@ -188,6 +189,6 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     runs = stored(repeated_passages(docs), "repeated-passages")
     first = runs.groupBy("kind").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     whole = paragraphs.select("doc_id", F.col("start").alias("line"))
-    inner = runs.join(whole, ["doc_id", "line"], "left_anti").join(first, "kind")
+    inner = runs.join(whole, ["doc_id", "line"], "left_anti").join(stored(first, "first-runs"), "kind")
     inner = inner.select("doc_id", "start", "end", F.lit(25).cast("long").alias("n_words"), F.col("kind").alias("cluster_id"), (F.struct("doc_id", "start") != F.col("first")).alias("removed"))
     return paragraphs.union(inner)
