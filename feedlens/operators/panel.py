@@ -253,16 +253,3 @@ scored AS (
   FROM master
 )
 """
-
-MASTER_BUILD_SQL = MASTER_CTE_SQL + "SELECT * EXCLUDE (total_txn, SGI_Score, Identity_Churn, Bio_Distress, Enrol_Saturation, CBCR) FROM scored"
-PANEL_SCORES_SQL = MASTER_CTE_SQL + """
-SELECT pincode, month, total_txn, SGI_Score, Identity_Churn, Bio_Distress, Enrol_Saturation, CBCR FROM scored"""
-MASTER_PREVIEW_SQL = MASTER_CTE_SQL + """
-SELECT pincode, month, bio_child, bio_adult, bio_total, demo_child, demo_adult, demo_total,
-       enrol_infant, enrol_child, enrol_adult, enrol_total
-FROM master ORDER BY pincode, month LIMIT 10"""
-PANEL_PROFILE_SQL = MASTER_CTE_SQL + """
-SELECT CAST(count(*) AS BIGINT) AS master_rows, CAST(count(DISTINCT pincode) AS BIGINT) AS entities,
-       list_sort(list_distinct(list(month))) AS months, min(month) AS first_month, max(month) AS last_month,
-       12 AS column_count
-FROM master"""

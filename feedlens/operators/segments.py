@@ -14,13 +14,14 @@ to the ids paired with those names.
 
 from __future__ import annotations
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlens.functions.scores import round_half_even
@@ -29,7 +30,6 @@ from feedlens.session import cut_lineage
 
 PROFILE_COLUMNS = ["SGI_Score", "Identity_Churn", "Bio_Distress", "Enrol_Saturation", "total_txn"]
 FEATURE_COLUMNS = ["sgi_z", "churn_z", "distress_log_z", "saturation_z", "volume_log_z"]
-POINTS_PER_PARTITION = 200_000
 
 # Segment ids and names, and the label of postal codes outside the segmentation scope.
 SILENT_NODE = (0, "Review: Silent Node")
@@ -73,11 +73,19 @@ def segment_features(profile: DataFrame, tier1: int = 200) -> DataFrame:
 
 def _features_and_count(profile: DataFrame, tier1: int) -> tuple[DataFrame, int]:
     raw = _raw_features(profile.where(F.col("total_txn") > tier1))
-    stats = raw.agg(
+    scale = _feature_scale(raw).first()
+    return _standardised(raw, scale), scale["n"]
+
+
+def _feature_scale(raw: DataFrame) -> DataFrame:
+    return raw.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(c).alias(f"{c}_mean") for c in FEATURE_COLUMNS],
         *[F.stddev_pop(c).alias(f"{c}_sd") for c in FEATURE_COLUMNS],
-    ).first()
+    )
+
+
+def _standardised(raw: DataFrame, stats: Row) -> DataFrame:
     cols = []
     for c in FEATURE_COLUMNS:
         mean, sd = stats[f"{c}_mean"], stats[f"{c}_sd"]
@@ -85,7 +93,32 @@ def _features_and_count(profile: DataFrame, tier1: int) -> tuple[DataFrame, int]
             cols.append(F.lit(0.0).alias(c))
         else:
             cols.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
-    return raw.select("pincode", *cols), stats["n"]
+    return raw.select("pincode", *cols)
+
+
+def segment_centres(profile: DataFrame, assigned: DataFrame, tier1: int = 200) -> DataFrame:
+    """What is needed to place other postal codes in a fitted segmentation.
+
+    One row per segment: its ``Category``, the mean of its members' standardised features, and
+    the means and deviations (``*_mean``, ``*_sd``) with which the features were standardised.
+    """
+    raw = _raw_features(profile.where(F.col("total_txn") > tier1))
+    scale = _feature_scale(raw).first()
+    features = _standardised(raw, scale)
+    centres = features.join(assigned, "pincode").groupBy("Category").agg(*[F.avg(c).alias(c) for c in FEATURE_COLUMNS])
+    return centres.withColumns({f"{c}_{part}": F.lit(scale[f"{c}_{part}"]) for c in FEATURE_COLUMNS for part in ("mean", "sd")})
+
+
+def place_in_segments(profile: DataFrame, centres: DataFrame, tier1: int = 200) -> DataFrame:
+    """(pincode, Category): the segment of ``segment_centres`` nearest to each active postal code."""
+    known = centres.collect()
+    features = _standardised(_raw_features(profile.where(F.col("total_txn") > tier1)), known[0])
+
+    def distance(centre: Row):
+        return sum(((F.col(c) - F.lit(centre[c])) ** 2 for c in FEATURE_COLUMNS), F.lit(0.0))
+
+    nearest = F.array_min(F.array(*[F.struct(distance(k).alias("distance"), F.lit(k["Category"]).alias("Category")) for k in known]))
+    return features.select("pincode", nearest["Category"].alias("Category"))
 
 
 @dataclass(frozen=True)
@@ -98,22 +131,20 @@ class Segmentation:
 
 
 def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 300,
-               n: int | None = None) -> tuple[DataFrame, float, int]:
+               n: int | None = None, partitions: int = 8) -> tuple[DataFrame, float, int]:
     """Best of ``starts`` MLlib K-Means fits (seeds ``seed``, ``seed + 1``, ...) by training cost.
 
     Points are hash-partitioned and sorted by key first, so the initialisation - which
-    samples per partition - repeats from run to run on the same data.
+    samples per partition - repeats from run to run on the same data. For the same reason
+    ``partitions`` does not follow the number of points. Warns when the best fit was still
+    moving after ``max_iter`` iterations.
     """
     n = features.count() if n is None else n
     if n < k:
         raise ValueError(f"segmentation needs at least {k} active postal codes, found {n}")
-    # One partition per 200k points: small inputs fit in one task (each K-Means iteration
-    # is a Spark job, so fewer tasks mean less scheduling per iteration), large inputs
-    # spread over proportionally many tasks.
-    n_parts = max(1, -(-n // POINTS_PER_PARTITION))
     points = (
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-        .transform(features.repartition(n_parts, "pincode").sortWithinPartitions("pincode"))
+        .transform(features.repartition(partitions, "pincode").sortWithinPartitions("pincode"))
         .select("pincode", "features")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -128,6 +159,8 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10
     with ThreadPoolExecutor(max_workers=min(starts, 10)) as pool:
         fits = list(pool.map(fit, range(seed, seed + starts)))
     model, cost, s = min(fits, key=lambda f: (f[1], f[2]))
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"K-Means did not converge within {max_iter} iterations", stacklevel=2)
     assigned = cut_lineage(model.transform(points).select("pincode", "raw_cluster"))
     points.unpersist()
     return assigned, cost, s

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import detection as det
 from feedlens.operators import distributions as dist
+from feedlens.operators import evidence
 from feedlens.operators import history
 from feedlens.operators import profiles as prof
 from feedlens.operators import quality as qual
@@ -1226,3 +1227,54 @@ UNION ALL SELECT 'biometric_distress', 'ratio', 'y', 1, count_if(median_BDR > 1)
 UNION ALL SELECT 'biometric_distress', 'biometric_only', 'x', (SELECT f75 FROM ecut), count_if(high_bio_only) FROM summary
 UNION ALL SELECT 'child_compliance', 'low_compliance', 'x', (SELECT c25 FROM ecut), count_if(low_CBCR) FROM summary
 UNION ALL SELECT 'enrol_saturation', 'saturated', 'x', (SELECT s25 FROM ecut), count_if(is_saturated) FROM summary"""
+
+
+def text_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole audit on text feeds, with its reports delivered and read back as text."""
+    return jobs.text_audit(read_feeds(spark, source_dir), scratch_path(spark, "text_audit"))
+
+
+def segment_shift(spark: SparkSession, source_dir: str, since: str = "2025-04") -> DataFrame:
+    """Postal codes whose later months belong to another segment than their earlier ones."""
+    return jobs.segment_shift(AuditContext(spark, source_dir).scored, scratch_path(spark, "segment_shift"), since)
+
+
+def ghost_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What lies behind each critical month: a missing extract, a bulk day, repeats or a lasting gap."""
+    return evidence.ghost_evidence(stored_feeds(spark, source_dir))
+
+
+GHOST_EVIDENCE_SQL = MASTER_CTE_SQL + """
+, fed AS (SELECT pincode, strftime(day, '%Y-%m') AS month, feed, day,
+                 bio_child + bio_adult + demo_child + demo_adult + enrol_infant + enrol_child + enrol_adult AS v FROM kept),
+cells AS (SELECT pincode, month, CAST(count_if(feed = 'bio') AS BIGINT) AS bio_rows,
+                 CAST(count_if(feed = 'demo') AS BIGINT) AS demo_rows FROM fed GROUP BY 1, 2),
+peers AS (SELECT month, count(*) - 1 AS others, count_if(bio_rows = 0) AS bio_silent,
+                 count_if(demo_rows = 0) AS demo_silent FROM cells GROUP BY 1),
+ghosts AS (SELECT pincode, month, total_txn, greatest(bio_total, demo_total) AS strong_total,
+                  CASE WHEN bio_total < demo_total THEN 'bio' ELSE 'demo' END AS weak_feed,
+                  CASE WHEN bio_total < demo_total THEN 'demo' ELSE 'bio' END AS strong_feed
+           FROM scored WHERE SGI_Score > 0.8 AND total_txn > 500),
+daily AS (SELECT g.pincode, g.month, f.day, sum(f.v) AS v FROM ghosts g
+          JOIN fed f ON f.pincode = g.pincode AND f.month = g.month AND f.feed = g.strong_feed GROUP BY 1, 2, 3),
+peaks AS (SELECT pincode, month, count(*) AS active_days, first(day ORDER BY v DESC, day) AS peak_day, max(v) AS peak
+          FROM daily GROUP BY 1, 2),
+days AS (SELECT DISTINCT date_text, day FROM parsed WHERE day IS NOT NULL),
+once AS (
+  SELECT pincode, date, coalesce(bio_age_5_17, 0) + coalesce(bio_age_17_, 0) AS bio, 0 AS demo, 0 AS enrol
+  FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM bio_updates)
+  UNION ALL
+  SELECT pincode, date, 0, coalesce(demo_age_5_17, 0) + coalesce(demo_age_17_, 0), 0
+  FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM demo_updates)
+  UNION ALL
+  SELECT pincode, date, 0, 0, coalesce(age_0_5, 0) + coalesce(age_5_17, 0) + coalesce(age_18_greater, 0)
+  FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM enrol_updates)),
+held AS (SELECT pincode, strftime(day, '%Y-%m') AS month FROM once JOIN days ON date = date_text GROUP BY 1, 2
+         HAVING abs(sum(bio) - sum(demo)) / (sum(bio) + sum(demo) + 1) > 0.8 AND sum(bio + demo + enrol) > 500)
+SELECT g.pincode, g.month, g.total_txn, g.weak_feed,
+       CASE WHEN weak_feed = 'bio' THEN bio_rows ELSE demo_rows END AS weak_rows,
+       CASE WHEN others > 0 THEN (CASE WHEN weak_feed = 'bio' THEN bio_silent - CAST(bio_rows = 0 AS INT)
+                                       ELSE demo_silent - CAST(demo_rows = 0 AS INT) END) / others END AS peers_silent,
+       active_days, peak_day, peak / strong_total AS peak_share, h.pincode IS NOT NULL AS holds_once
+FROM ghosts g JOIN cells USING (pincode, month) JOIN peers USING (month) JOIN peaks USING (pincode, month)
+LEFT JOIN held h ON h.pincode = g.pincode AND h.month = g.month"""

@@ -31,9 +31,11 @@ from feedlens.operators.panel import (
     split_quarantine,
     with_totals,
 )
+from feedlens.operators.segments import entity_profile, entity_segments, place_in_segments, segment_centres
 from feedlens.plans.context import AuditContext
-from feedlens.session import files_state, glob_paths, path_exists, publish
-from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds
+from feedlens.session import cut_lineage, files_state, glob_paths, path_exists, publish
+from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds, write_feeds_text
+from feedlens.sources.text_tables import GHOST_TYPES, SUMMARY_TYPES, TARGET_TYPES, read_typed_csv, write_csv
 
 MANIFEST_SCHEMA = "output string, rows bigint, source string"
 
@@ -222,6 +224,55 @@ def audit_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "pa
     return report.select("output", "rows")
 
 
+def text_audit(feeds: Feeds, out_dir: str) -> DataFrame:
+    """Run the audit on feeds written as text and deliver its reports as text.
+
+    Under ``out_dir``, ``feeds`` holds the three feeds as headered text, from which alone the audit
+    works; ``ghost_list``, ``audit_targets`` and ``entity_summary`` under ``reports`` are its
+    results, also as headered text. Returns one row for each postal code of the summary, with its
+    ghost months, read back from those files.
+    """
+    spark = feeds.bio.sparkSession
+    write_feeds_text(feeds, f"{out_dir}/feeds")
+    run_master_build(read_feeds(spark, f"{out_dir}/feeds", "csv"), out_dir)
+    ctx = AuditContext(spark, master=spark.read.parquet(f"{out_dir}/master"))
+    reports = {
+        "ghost_list": (critical_ghosts(ctx.scored), GHOST_TYPES),
+        "audit_targets": (audit_targets(ctx), TARGET_TYPES),
+        "entity_summary": (ctx.profile.summary, SUMMARY_TYPES),
+    }
+    for name, (report, _) in reports.items():
+        write_csv(report, f"{out_dir}/reports/{name}")
+    ghosts, targets, summary = (read_typed_csv(spark, f"{out_dir}/reports/{name}", types) for name, (_, types) in reports.items())
+    per_pin = ghosts.groupBy("pincode").agg(F.count(F.lit(1)).alias("ghost_rows"), F.sum("total_txn").alias("ghost_txn"))
+    return summary.join(per_pin, "pincode", "left").join(targets, "pincode", "left").select(
+        "pincode", "months_total", "median_BDR", "high_BDR", "low_CBCR", "is_saturated",
+        F.coalesce("ghost_rows", F.lit(0)).cast("long").alias("ghost_rows"),
+        F.coalesce("ghost_txn", F.lit(0)).cast("long").alias("ghost_txn"),
+        "ghost_months", "Category",
+    )
+
+
+def segment_shift(scored: DataFrame, out_dir: str, since: str = "2025-04") -> DataFrame:
+    """Segments of postal codes before the month ``since``, and where their later months place them.
+
+    The segmentation is fitted on the earlier months and written to ``out_dir``; later months are
+    placed in the written segments, without another fit. Returns (pincode, early_category,
+    late_category, moved); a category is null for a period in which the postal code is not active.
+    Fewer active postal codes before ``since`` than segments are an error.
+    """
+    spark = scored.sparkSession
+    early = cut_lineage(entity_profile(scored.where(F.col("month") < since)))
+    late = entity_profile(scored.where(F.col("month") >= since))
+    assigned = entity_segments(early).assigned
+    write_table(assigned, f"{out_dir}/segments")
+    write_table(segment_centres(early, assigned), f"{out_dir}/centres")
+    before = spark.read.parquet(f"{out_dir}/segments").select("pincode", F.col("Category").alias("early_category"))
+    after = place_in_segments(late, spark.read.parquet(f"{out_dir}/centres")).withColumnRenamed("Category", "late_category")
+    moved = F.coalesce(F.col("early_category") != F.col("late_category"), F.lit(False))
+    return before.join(after, "pincode", "full").select("pincode", "early_category", "late_category", moved.alias("moved"))
+
+
 # ---------------------------------------------------------------------------
 # Incremental merge of late and resent rows
 # ---------------------------------------------------------------------------

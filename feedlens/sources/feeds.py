@@ -74,6 +74,14 @@ def whole_count(c: Column) -> Column:
     return c.try_cast("decimal(38,6)").cast("long")
 
 
+#: Comma-separated text in which a quoted cell may hold commas, line breaks, backslashes and edge
+#: blanks; a quote inside it is doubled.
+TEXT_FORMAT = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+#: Rows of a text file; a file with line breaks inside cells is read by one task.
+TEXT_FILE_ROWS = 2_000_000
+
 _INTEGRAL = {"bigint", "int", "smallint", "tinyint"}
 
 
@@ -92,7 +100,7 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec, fmt: str = "parque
     """
     try:
         if fmt == "csv":
-            raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+            raw = spark.read.options(**TEXT_FORMAT).csv(path)
         else:
             raw = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
@@ -103,6 +111,12 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec, fmt: str = "parque
     missing = [c for c in ("date", "pincode", *spec.raw_counts) if c not in present]
     if missing:
         raise ValueError(f"{spec.name} feed at {path} lacks columns {missing}")
+    return typed_feed(spec, raw)
+
+
+def typed_feed(spec: FeedSpec, raw: DataFrame) -> DataFrame:
+    """The columns of a feed that the library uses, by name and with their types."""
+    present = set(raw.columns)
     cols = [
         F.col("date").cast("string").alias("date"),
         (F.col("state").cast("string") if "state" in present else F.lit(None).cast("string")).alias("state"),
@@ -111,7 +125,7 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec, fmt: str = "parque
         ),
         _as_long(raw, "pincode").alias("pincode"),
         *[_as_long(raw, c).alias(c) for c in spec.raw_counts],
-        (F.col("loaded_at").cast("timestamp") if "loaded_at" in present else F.lit(None).cast("timestamp")).alias(
+        (F.col("loaded_at").try_cast("timestamp") if "loaded_at" in present else F.lit(None).cast("timestamp")).alias(
             "loaded_at"
         ),
     ]
@@ -130,6 +144,13 @@ def read_feeds(spark: SparkSession, source_dir: str, fmt: str = "parquet", suffi
     return Feeds(*(read_feed(spark, f"{base}/{spec.table}.{suffix}", spec, fmt) for spec in FEEDS))
 
 
+def write_feeds_text(feeds: Feeds, folder: str) -> None:
+    """Write the feeds as headered text to ``folder/<table>.csv``, for ``read_feeds(fmt="csv")``."""
+    for spec, df in feeds.items():
+        text = df.write.options(**TEXT_FORMAT, quoteAll=True, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        text.option("maxRecordsPerFile", TEXT_FILE_ROWS).csv(f"{folder}/{spec.table}.csv")
+
+
 def parsed_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     """Raw rows with ``feed`` name, the parsed ``day`` and its month (null for a bad date)."""
     day = parse_day(F.col("date"))

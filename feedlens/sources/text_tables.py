@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.panel import MASTER_COLUMNS
 from feedlens.operators.profiles import SUMMARY_COLUMNS
-from feedlens.sources.feeds import whole_count
+from feedlens.sources.feeds import TEXT_FORMAT, whole_count
 
 MASTER_TYPES = {c: ("string" if c == "month" else "bigint") for c in MASTER_COLUMNS}
 SUMMARY_TYPES = {
@@ -38,12 +38,16 @@ SUMMARY_TYPES = {
     "is_saturated": "boolean",
 }
 assert list(SUMMARY_TYPES) == SUMMARY_COLUMNS
+GHOST_TYPES = {
+    **MASTER_TYPES, "total_txn": "bigint", "SGI_Score": "double", "Identity_Churn": "double", "Bio_Distress": "double", "Enrol_Saturation": "double"
+}
+TARGET_TYPES = {"pincode": "bigint", "ghost_months": "bigint", "Category": "string"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headered comma-separated text, replacing anything at ``path``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**TEXT_FORMAT).csv(path)
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -60,7 +64,7 @@ def _typed(name: str, kind: str) -> Column:
 
 def read_typed_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """Read headered text, bind the named columns by header and cast each to its type."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**TEXT_FORMAT).csv(path)
     missing = [c for c in types if c not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
