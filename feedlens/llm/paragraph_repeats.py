@@ -165,7 +165,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, pe
     shared = entries.groupBy("cell").agg(F.min("kind").alias("low"), F.max("kind").alias("high")).where("low < high").select("cell")
     members = stored(entries.join(stored(shared, "bands"), "cell").distinct(), "members")
     members = members.join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell")
-    sets = found.join(members.select("kind").distinct(), "kind", "left_semi").groupBy("kind").agg(F.first("shingles").alias("shingles"))
+    # Equal paragraphs become one row in each task before any of them move.
+    sets = found.groupBy("kind").agg(F.first("shingles").alias("shingles")).join(members.select("kind").distinct(), "kind", "left_semi")
     dealt = block_pairs(members.join(sets, "kind"), F.col("size"), F.col("kind"), BLOCK).select("task", "kind", "shingles")
     links = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_linked(percent), "a long, b long")
     clusters = connected_components(links)
