@@ -9,7 +9,7 @@ minimum cut between the two labels is the cheapest consistent labelling of the p
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -37,55 +37,69 @@ BOILERPLATE_NAMES = frozenset(
     "recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe subscription teaser toolbar topbar widget widgets".split()
 )
 CONTENT_NAMES = frozenset("article articlebody body content entry maintext post story text".split())
+#: First words of names that tell what an element holds or lacks, not what it is.
+STATES = frozenset("has no with without".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*>?", re.S | re.I)
-NAMED = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Costs are in units of how surely a block belongs to its side.
 PLACE, LINKS, LENGTH = 6.0, 4.0, 1.0
 SAME_PARENT, NEIGHBOUR = 1.5, 0.5
+#: Place of an element of which only a part of a name is on the list: boilerplate, but for an article inside.
+PARTLY = -3
 
 
-def _place(tag: str, attributes: str, above: int) -> int:
-    """What an element says about its text: 1 article, -1 boilerplate, -2 not shown, 0 nothing new."""
+def _place(tag: str, attributes: str, above: int) -> tuple[int, bool]:
+    """What an element says about its text, and whether a part of one of its names is on the list.
+
+    1 is article, -1 boilerplate, -2 not shown, `PARTLY` boilerplate by such a part, 0 nothing new.
+    """
     if tag in HIDDEN:
-        return -2
-    names: list[str] = []
-    if attributes:
-        for match in NAMED.finditer(attributes):
-            kind, value = match[1].lower(), match[2] or match[3] or match[4] or ""
-            if kind == "hidden" or kind == "aria-hidden" and value == "true":
-                return -2
-            if kind == "role" and value.lower() in BOILERPLATE_ROLES:
-                return -1
-            names += [part.lower() for part in NAME_PARTS.findall(value)]
+        return -2, False
+    given: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), "".join(values))
+    if "hidden" in given or given.get("aria-hidden") == "true":
+        return -2, False
+    if given.get("role", "").lower() in BOILERPLATE_ROLES:
+        return -1, False
+    split = [[part.lower() for part in NAME_PARTS.findall(name)] for kind, value in given.items() if kind in ("class", "id", "role") for name in value.split()]
+    names = [parts for parts in split if parts and parts[0] not in STATES]
+    listed = [parts for parts in names if not BOILERPLATE_NAMES.isdisjoint(parts)]
+    named, partly = any(BOILERPLATE_NAMES.issuperset(parts) for parts in listed), bool(listed)
     if tag in BOILERPLATE_ELEMENTS or tag == "header" and above != 1:
-        return -1
+        return -1, False
     if tag in CONTENT_ELEMENTS:
         # An article inside a list of comments or teasers is part of that list.
-        return -1 if above == -1 or not BOILERPLATE_NAMES.isdisjoint(names) else 1
+        return -1 if above == -1 or named else 1, partly
     if names and tag not in ("html", "body"):
-        if not BOILERPLATE_NAMES.isdisjoint(names) or names[0] == "header" and above != 1:
-            return -1
-        if above != -1 and not CONTENT_NAMES.isdisjoint(names):
-            return 1
-    return 0
+        if named or names[0][0] == "header" and above != 1:
+            return -1, False
+        if partly and (above < 0 or not any(CONTENT_NAMES.issuperset(parts) for parts in names)):
+            return -1 if above == -1 else PARTLY, True
+        if above >= 0 and any(not CONTENT_NAMES.isdisjoint(parts) for parts in names):
+            return 1, partly
+    return 0, False
 
 
 class Block:
-    """Text between two block boundaries, with where it stands and how much of it is links."""
+    """Text between two block boundaries, with where it stands and how much of it is links.
+
+    `doubts` counts the elements around it of which a part of a name is on the list.
+    """
 
-    __slots__ = ("linked", "parent", "place", "text")
+    __slots__ = ("doubts", "linked", "parent", "place", "text")
 
-    def __init__(self, text: str, linked: int, place: int, parent: int):
-        self.text, self.linked, self.place, self.parent = text, linked, place, parent
+    def __init__(self, text: str, linked: int, place: int, parent: int, doubts: int):
+        self.text, self.linked, self.place, self.parent, self.doubts = text, linked, place, parent, doubts
 
 
 def blocks(page: str) -> list[Block]:
     """The shown text blocks of a page in order; tolerates unclosed and misplaced tags."""
     found: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, place, number of the element
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, place, number of the element, doubts
     pieces: list[str] = []
     linked = elements = links = at = 0
 
@@ -94,7 +108,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join("".join(pieces).split())
         if text:
             parent = next((e for e in reversed(stack) if e[0] not in INLINE and e[0] not in ("p", "li")), stack[0])
-            found.append(Block(text, linked, stack[-1][1], parent[2]))
+            found.append(Block(text, linked, -1 if stack[-1][1] == PARTLY else stack[-1][1], parent[2], stack[-1][3]))
         pieces.clear()
         linked = 0
 
@@ -130,9 +144,10 @@ def blocks(page: str) -> list[Block]:
                         break
                     if stack[k][0] not in INLINE and stack[k][0] not in ends:
                         break
-            above = stack[-1][1]
+            above, doubts = stack[-1][1], stack[-1][3]
+            place, partly = (above, False) if above == -2 else _place(tag, match[3], above)
             elements += 1
-            stack.append((tag, above if above == -2 else _place(tag, match[3], above) or above, elements))
+            stack.append((tag, place or above, elements, doubts + partly))
             links += tag == "a"
     add(page[at:])
     close()
@@ -183,6 +198,14 @@ def minimum_cut(surplus: list[float], edges: list[tuple[int, int, float]]) -> li
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by one space; empty for a null or empty page."""
     row = blocks(page or "")
+    # Articles under more doubtful names than most of the article text are teasers or the like.
+    sizes: Counter[int] = Counter()
+    for block in row:
+        sizes[block.doubts] += len(block.text) if block.place == 1 else 0
+    usual = max(sizes, key=lambda doubts: (sizes[doubts], -doubts), default=0)
+    for block in row:
+        if block.place == 1 and block.doubts > usual:
+            block.place = -1
     surplus, edges, latest = [], [], {}
     for k, block in enumerate(row):
         share, length = block.linked / len(block.text), len(block.text)

@@ -96,6 +96,17 @@ def test_main_text_keeps_the_article_only():
     assert main_text(f"<div><a href=x>Menu</a></div><div><p>{long}</p><p>{long}</p></div>") == " ".join((long * 2).split())
 
 
+def test_names_and_styles_around_an_article_do_not_hide_it():
+    text = "The article itself, in a sentence that is long enough to be told from menus and labels."
+    for around in ('style="overflow:hidden"', 'class="content has-sidebar"', 'class="content-sidebar-wrap"', 'data-role="hidden nav"', 'title="a hidden gem" id=share-enabled'):
+        assert main_text(f"<div {around}><article><p>{text}</p></article><div class=sidebar>Popular</div></div>") == text
+        assert main_text(f"<article {around}><p>{text}</p></article>") == text
+    assert main_text(f'<div class="content has-sidebar"><p>{text}</p></div>') == text
+    assert main_text(f"<article><p>{text}</p><p hidden>{text}</p></article>") == text
+    teaser = "<div class=related-posts><article><p>Another article</p></article></div>"
+    assert main_text(f"<div class=content-sidebar-wrap><main><p>{text}</p></main>{teaser}</div>") == text
+
+
 def test_extract_text_returns_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     assert sorted(len(r.text) for r in extract_text(pages).collect()) == [0, 0, len(main_text(PAGE))]
