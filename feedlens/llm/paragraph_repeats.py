@@ -5,8 +5,9 @@ shingles. Links join paragraphs to clusters, and all but the first paragraph of
 marked for removal.
 
 A passage pasted into the middle of another paragraph makes neither paragraph similar to the
-other. Such passages are found by runs of words that begin at content-chosen places: every long
-enough passage holds one, and equal passages hold equal ones.
+other. Places of such passages are found by runs of words that begin at content-chosen words:
+every long enough passage holds one, and equal passages hold equal ones. Around these places all
+windows of words are compared, and matching neighbours join to the whole common passage.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
-from feedlens.llm.hashing import U64, anchored_passages, counted_shingles, mix, text_buffers
+from feedlens.llm.hashing import U64, anchored_passages, chunks, counted_shingles, mix, segment_hashes, text_buffers, words
 from feedlens.llm.tables import block_pairs, stored, whole_runs
 
 #: Paragraphs of a band that one task compares; larger bands are cut into blocks.
@@ -70,16 +71,55 @@ def _paragraphs(width: int, min_words: int, bands: int, rows: int) -> Callable[[
     return run
 
 
-def _passages(length: int, unit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _runs(length: int, unit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, texts = text_buffers(batch.column(1))
+            data, texts = text_buffers(batch.column(2))
             lines = np.unique(np.concatenate([texts, np.flatnonzero(data == NEW_LINE) + 1]))
-            owner, start, end, hashes = anchored_passages(data, texts, length, unit)
+            owner, start, _, hashes = anchored_passages(data, texts, length, unit)
             line = lines[np.searchsorted(lines, start, "right") - 1]
             own = texts[owner]
-            columns = [batch.column(0).to_numpy()[owner], start - own, end - own, line - own, hashes.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "end", "line", "kind"])
+            columns = [batch.column(0).to_numpy()[owner], batch.column(1).to_numpy()[owner], start - own, line - own, hashes.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "start", "line", "kind"])
+
+    return run
+
+
+def _covered(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """Which of `n` places lie in one of the ranges from a first to before a last."""
+    return np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(last, minlength=n + 1))[:n] > 0
+
+
+def _windows(length: int, unit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every window of `length` words that holds one of a text's listed runs and no word set apart."""
+    factors = mix(np.arange(501, 501 + length, dtype=U64)) | U64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, texts = text_buffers(batch.column(2))
+            places = []
+            for k in (3, 4, 5):
+                lists = batch.column(k)
+                sizes = np.diff(lists.offsets.to_numpy())
+                places.append((np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy()))
+            for first, last in chunks(texts):
+                base = texts[first]
+                own = texts[first : last + 1] - base
+                part = data[base : texts[last]]
+                starts, ends, text = words(part, own)
+                n = len(starts) - length + 1
+                if n < 1:
+                    continue
+                runs, low, high = (np.searchsorted(starts, at[(k >= first) & (k < last)] + own[k[(k >= first) & (k < last)] - first]) for k, at in places)
+                apart = np.concatenate([[0], np.cumsum(_covered(low, high, len(starts)))])
+                near = _covered(np.maximum(runs - (length - unit), 0), runs + 1, len(starts))[:n]
+                at = np.flatnonzero(near & (text[:n] == text[length - 1 :]) & (apart[length:] == apart[:n]))
+                hashes, total = segment_hashes(part, starts, ends), np.zeros(len(at), U64)
+                for k in range(length):
+                    total += hashes[at + k] * factors[k]
+                owner = text[at]
+                columns = [batch.column(0).to_numpy()[first + owner], batch.column(1).to_numpy()[first + owner], at - np.searchsorted(text, owner), starts[at] - own[owner], ends[at + length - 1] - own[owner], mix(total).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "word", "start", "end", "kind"])
 
     return run
 
@@ -129,18 +169,42 @@ def _linked(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def repeated_passages(docs: DataFrame, length: int = 50, unit: int = 25) -> DataFrame:
-    """Runs of `unit` words that occur again in the corpus, within passages of `length` or more.
+def repeated_passages(docs: DataFrame, apart: DataFrame, length: int = 50, unit: int = 25) -> DataFrame:
+    """Passages of at least `length` words that occur again in the corpus, in their full extent.
 
-    Every repeated passage of at least `length` words contains one of the runs, wherever it
-    stands. Returns (doc_id, start, end, line, kind): the byte range of the run, where its line
-    starts, and a hash that equal runs share. Shorter texts and nulls have none.
+    `apart` lists lines that take no part, as (doc_id, start, end) byte ranges; no passage
+    reaches over them. Of equal windows of `length` words the one with the smallest (doc_id,
+    start) stays. Neighbouring windows whose first occurrences are neighbours too form one
+    passage. Returns the columns of `repeated_paragraphs`: each cluster has the passage that
+    stays and its copies. Passages may overlap where parts of a text first occur in different
+    places. `unit` is the length of the runs by which places are found. Shorter texts and nulls
+    have no passages; identical rows count once.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(docs.mapInArrow(_passages(length, unit), "doc_id long, start long, end long, line long, kind long"), "passages")
-    again = found.groupBy("kind").agg(F.count("*").alias("n")).where("n > 1").select("kind")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    apart = apart.select("doc_id", F.col("start").alias("line"), "end")
+    runs = stored(docs.mapInArrow(_runs(length, unit), "key long, doc_id long, start long, line long, kind long"), "runs")
+    runs = stored(runs.join(apart, ["doc_id", "line"], "left_anti"), "runs-left")
+    again = runs.groupBy("kind").agg(F.count("*").alias("n")).where("n > 1").select("kind")
     # Written first, so that the join shuffles on its own and Spark can split a frequent run.
-    return found.join(stored(again, "repeated-kinds"), "kind").distinct()
+    places = stored(runs.join(stored(again, "repeated-kinds"), "kind").select("key", "doc_id", "start"), "places")
+    listed = places.groupBy("key", "doc_id").agg(F.collect_set("start").alias("runs"))
+    lines = apart.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "end"))).alias("apart"))
+    listed = stored(listed.join(lines, "doc_id", "left").select("key", "runs", F.coalesce("apart.line", F.array().cast("array<long>")).alias("low"), F.coalesce("apart.end", F.array().cast("array<long>")).alias("high")), "listed")
+    texts = docs.join(listed, "key").dropDuplicates(["key"]).select("key", "doc_id", "text", "runs", "low", "high")
+    windows = stored(texts.mapInArrow(_windows(length, unit), "key long, doc_id long, word long, start long, end long, kind long"), "windows")
+
+    first = F.min(F.struct("doc_id", "word", "key", "start", "end")).alias("first")
+    kinds = stored(windows.groupBy("kind").agg(F.count("*").alias("n"), first).where("n > 1").select("kind", "first"), "window-kinds")
+    copies = windows.join(kinds, "kind").where(F.struct("doc_id", "word", "key") != F.struct("first.doc_id", "first.word", "first.key"))
+    copies = stored(copies.withColumn("shift", F.col("first.word") - F.col("word")), "copies")
+    same = ["key", "doc_id", "first.key", "shift"]
+    copies = copies.withColumn("run", F.col("word") - F.row_number().over(Window.partitionBy(*same).orderBy("word")))
+    found = copies.groupBy("key", "doc_id", F.col("first.key").alias("source"), "shift", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + length - 1).alias("n_words"), F.min("first.doc_id").alias("first_id"), F.min("first.start").alias("first_start"), F.max("first.end").alias("first_end")
+    )
+    found = stored(found.withColumn("cluster_id", F.xxhash64("source", "first_start", "first_end")), "copied-passages")
+    kept = found.select(F.col("first_id").alias("doc_id"), F.col("first_start").alias("start"), F.col("first_end").alias("end"), "n_words", "cluster_id", F.lit(False).alias("removed"))
+    return found.select("doc_id", "start", "end", "n_words", "cluster_id", F.lit(True).alias("removed")).union(kept.distinct())
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, percent: int = 80, recall: float = 0.9999, rows: int = 2) -> DataFrame:
@@ -180,16 +244,10 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, pe
 
 
 def repeated_text(docs: DataFrame) -> DataFrame:
-    """Repeated paragraphs, and repeated runs of words inside paragraphs that are not.
+    """Repeated paragraphs, and repeated passages inside paragraphs that are not.
 
-    Takes what `repeated_paragraphs` takes, and returns the same columns. A run is reported
-    only where the paragraph in which it starts belongs to no cluster; of equal runs, the one
-    with the smallest (doc_id, start) stays.
+    Takes what `repeated_paragraphs` takes, and returns the same columns. Passages are looked
+    for outside the paragraphs that belong to a cluster; see `repeated_passages`.
     """
     paragraphs = stored(repeated_paragraphs(docs), "repeated-paragraphs")
-    runs = stored(repeated_passages(docs), "repeated-passages")
-    first = runs.groupBy("kind").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    whole = paragraphs.select("doc_id", F.col("start").alias("line"))
-    inner = runs.join(whole, ["doc_id", "line"], "left_anti").join(stored(first, "first-runs"), "kind")
-    inner = inner.select("doc_id", "start", "end", F.lit(25).cast("long").alias("n_words"), F.col("kind").alias("cluster_id"), (F.struct("doc_id", "start") != F.col("first")).alias("removed"))
-    return paragraphs.union(inner)
+    return paragraphs.union(repeated_passages(docs, paragraphs))

@@ -100,6 +100,18 @@ def test_passage_inside_a_paragraph_is_found(docs, texts):
     assert not found & {8, 9, 10, 11, 12}  # texts that occur once
 
 
+def test_shared_passage_is_reported_whole(spark):
+    rng = random.Random(8)
+    rows, shared = [], {50: 0, 63: 0, 200: 0}
+    for n in shared:
+        shared[n] = sentence(rng, n)
+        rows += [(len(rows) + k, f"{sentence(rng, 300)} {shared[n]} {sentence(rng, 300)}") for k in range(3)]
+    found = repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {(i, shared[n], n, i % 3 > 0) for i, n in enumerate(n for n in shared for _ in range(3))}
+    assert {(r.doc_id, rows[r.doc_id][1][r.start : r.end], r.n_words, r.removed) for r in found} == expected
+    assert len(found) == 9 and len({r.cluster_id for r in found}) == 3
+
+
 def test_contamination_matches_every_window(spark, docs, texts):
     items = [(1, " ".join(texts[7][1].split()[20:45])), (2, "one"), (3, None), (4, ""), (5, "B1 never seen in this order a2 c3 d4 e5 f6 g7"), (1, "two-words")]
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
