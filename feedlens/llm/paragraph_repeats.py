@@ -244,10 +244,11 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, pe
 
 
 def repeated_text(docs: DataFrame) -> DataFrame:
-    """Repeated paragraphs, and repeated passages inside paragraphs that are not.
+    """Repeated paragraphs, and passages that still repeat once the removed paragraphs are gone.
 
     Takes what `repeated_paragraphs` takes, and returns the same columns. Passages are looked
-    for outside the paragraphs that belong to a cluster; see `repeated_passages`.
+    for in all other paragraphs, also in those that their cluster keeps, and the one that stays
+    is chosen among these; see `repeated_passages`.
     """
     paragraphs = stored(repeated_paragraphs(docs), "repeated-paragraphs")
-    return paragraphs.union(repeated_passages(docs, paragraphs))
+    return paragraphs.union(repeated_passages(docs, paragraphs.where("removed")))

@@ -112,6 +112,18 @@ def test_shared_passage_is_reported_whole(spark):
     assert len(found) == 9 and len({r.cluster_id for r in found}) == 3
 
 
+def test_passage_shared_by_kept_paragraphs_stays_once(spark):
+    rng = random.Random(9)
+    shared = sentence(rng, 60)
+    one, two = (f"{sentence(rng, 80)} {shared} {sentence(rng, 80)}" for _ in range(2))
+    rows = [(1, one), (2, one), (3, f"{sentence(rng, 40)}\n{two}"), (4, two)]
+    left = dict(rows)
+    for r in sorted(repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect(), key=lambda r: -r.start):
+        if r.removed:
+            left[r.doc_id] = left[r.doc_id][: r.start] + left[r.doc_id][r.end :]
+    assert left == {1: one, 2: "", 3: rows[2][1].replace(shared, ""), 4: ""}
+
+
 def test_contamination_matches_every_window(spark, docs, texts):
     items = [(1, " ".join(texts[7][1].split()[20:45])), (2, "one"), (3, None), (4, ""), (5, "B1 never seen in this order a2 c3 d4 e5 f6 g7"), (1, "two-words")]
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
