@@ -39,11 +39,10 @@ def band_count(similarity: float, rows: int, recall: float) -> int:
 def _paragraphs(width: int, min_words: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     factors = mix(np.arange(1, bands * rows + 1, dtype=U64)) | U64(1)
 
-    def keys(shingles: np.ndarray) -> np.ndarray:
-        lowest = np.full(bands * rows, ~U64(0))
-        for first in range(0, len(shingles), 512):
-            np.minimum(lowest, (factors[:, None] * shingles[None, first : first + 512]).min(axis=1), out=lowest)
-        return mix((lowest.reshape(bands, rows) * factors[:rows]).sum(axis=1, dtype=U64) + np.arange(bands, dtype=U64)).view(np.int64)
+    def keys(shingles: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """The band keys of each set; set i begins at heads[i]."""
+        lowest = np.stack([np.minimum.reduceat(shingles * factor, heads) for factor in factors])
+        return mix((lowest.reshape(bands, rows, -1) * factors[:rows, None]).sum(axis=1, dtype=U64) + np.arange(bands, dtype=U64)[:, None]).T.view(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,20 +50,27 @@ def _paragraphs(width: int, min_words: int, bands: int, rows: int) -> Callable[[
             bounds = np.unique(np.concatenate([texts, np.flatnonzero(data == NEW_LINE) + 1]))
             ids = batch.column(0).to_numpy()
             owner = np.searchsorted(texts, bounds[:-1], "right") - 1
-            kept, sets, cells, kinds, counts = [], [], [], [], []
+            kept, sets, counts = [], [], []
             for k, (n_words, shingles) in enumerate(counted_shingles(data, bounds, width)):
                 if n_words >= min_words:
                     kept.append(k)
                     counts.append(n_words)
-                    sets.append(np.unique((shingles >> U64(32)).astype(np.uint32)).view(np.int32))
-                    cells.append(keys(shingles))
-                    kinds.append((mix(shingles).sum(dtype=U64) + U64(len(shingles))).astype(np.int64))
+                    sets.append(shingles)
             kept = np.array(kept, int)
             start, end = bounds[kept] - texts[owner[kept]], bounds[kept + 1] - texts[owner[kept]]
             for first in range(0, len(kept), 5000):
                 part = slice(first, first + 5000)
+                sizes = np.array([len(x) for x in sets[part]])
+                bound, shingles = np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(sets[part])
+                kinds = (np.add.reduceat(mix(shingles), bound[:-1]) + sizes.astype(U64)).view(np.int64)
+                # Sets are sorted, so the upper halves are too.
+                short = (shingles >> U64(32)).astype(np.uint32)
+                new = np.concatenate([[True], short[1:] != short[:-1]])
+                new[bound[:-1]] = True
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(new)])[bound].astype(np.int32)), pa.array(short[new].view(np.int32)))
+                cells = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * bands), pa.array(keys(shingles, bound[:-1]).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owner[kept[part]]]), pa.array(start[part]), pa.array(end[part]), pa.array(counts[part], pa.int64()), pa.array(kinds[part], pa.int64()), pa.array(sets[part], pa.list_(pa.int32())), pa.array(cells[part], pa.list_(pa.int64()))],
+                    [pa.array(ids[owner[kept[part]]]), pa.array(start[part]), pa.array(end[part]), pa.array(counts[part], pa.int64()), pa.array(kinds), lists, cells],
                     ["doc_id", "start", "end", "n_words", "kind", "shingles", "cells"],
                 )
 
@@ -207,7 +213,7 @@ def repeated_passages(docs: DataFrame, apart: DataFrame, length: int = 50, unit:
     return found.select("doc_id", "start", "end", "n_words", "cluster_id", F.lit(True).alias("removed")).union(kept.distinct())
 
 
-def repeated_paragraphs(docs: DataFrame, min_words: int = 30, width: int = 5, percent: int = 80, recall: float = 0.9999, rows: int = 2) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, min_words: int = 10, width: int = 5, percent: int = 80, recall: float = 0.9999, rows: int = 2) -> DataFrame:
     """Clusters of paragraphs whose `width`-word shingles overlap by `percent` of their union.
 
     `docs` has doc_id and text. Paragraphs are the lines of a text; those of fewer than

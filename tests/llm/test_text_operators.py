@@ -84,7 +84,7 @@ def test_repeated_paragraphs_match_all_pairs(docs, texts):
     for i, t in texts:
         start = 0
         for line in (t or "").encode().split(b"\n"):
-            if len(line.split()) >= 30:
+            if len(line.split()) >= 10:
                 lines.append(((i, start), shingles(line.decode())))
             start += len(line) + 1
     expected = {p for k, (a, x) in enumerate(lines) for b, y in lines[:k] if linked(x, y) for p in (a, b)}
@@ -94,6 +94,15 @@ def test_repeated_paragraphs_match_all_pairs(docs, texts):
     assert set(firsts.values()) == {1} and set(firsts) == {r.cluster_id for r in found}
 
 
+def test_short_paragraphs_are_compared(spark):
+    rng = random.Random(10)
+    lines = [sentence(rng, n) for n in (10, 14, 29)]
+    near = " ".join(lines[2].split()[:-1] + ["other"])
+    rows = [(k, f"{sentence(rng, 35)}\n{line}\n{sentence(rng, 35)}") for k, line in enumerate([*lines, *lines, near])]
+    found = repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, rows[r.doc_id][1][r.start : r.end].strip(), r.removed) for r in found} == {(k, t.split("\n")[1], k > 2) for k, t in rows}
+
+
 def test_passage_inside_a_paragraph_is_found(docs, texts):
     found = {r.doc_id for r in repeated_text(docs).collect()}
     assert texts[-1][0] in found and 7 in found  # the pasted passage and its origin
