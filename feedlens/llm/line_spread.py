@@ -14,6 +14,8 @@ from feedlens.llm.tables import stored
 SKETCH_BITS = 12
 #: Three standard errors of a sketch with 2**12 registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Widespread lines that a copy with lines of its own has at least; fewer are a footer or the like.
+COPIED_LINES = 3
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -30,13 +32,31 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sketches.where(sure).select("line").union(exact.select("line"))
 
 
+def _copied_lines(marked: DataFrame, max_share: float) -> DataFrame:
+    """`line` values that are widespread because whole documents were copied.
+
+    A text is a copy if its widespread lines recur in the same order on another site, make up
+    more than `max_share` of it, and are all its lines or at least `COPIED_LINES`. A line is
+    copied if most texts with it are copies.
+    """
+    order = F.transform(F.sort_array(F.collect_list(F.struct("place", "line"))), lambda x: x["line"])
+    texts = marked.groupBy("key", "site", "size", "filled").agg(F.sum("chars").alias("chars"), F.count("*").alias("n"), F.xxhash64(order).alias("sequence"))
+    texts = stored(texts, "marked-texts")
+    several = texts.groupBy("sequence").agg(F.min("site").alias("low"), F.max("site").alias("high")).where("low < high").select("sequence")
+    whole = (F.col("n") == F.col("filled")) | (F.col("n") >= COPIED_LINES)
+    copies = texts.where((F.col("chars") > max_share * F.col("size")) & whole).join(several, "sequence", "left_semi")
+    copies = stored(copies.select("key").distinct().withColumn("copy", F.lit(1)), "copies")
+    votes = marked.select("line", "key").distinct().join(copies, "key", "left").groupBy("line").agg(F.count("copy").alias("copies"), F.count("*").alias("n"))
+    return stored(votes.where("2 * copies > n").select("line"), "copied-lines")
+
+
 def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
     """Remove from each text the lines that occur on at least `min_sites` distinct sources.
 
     `docs` has doc_id, text and source. Lines are compared without surrounding blanks; blank
-    lines are kept and never counted. A text of which such lines make up more than `max_share`
-    is itself a copy that spread, not an article with boilerplate around it, and stays whole
-    for document deduplication to judge.
+    lines are kept and never counted. Lines that spread because whole documents were copied stay,
+    for document deduplication to judge: those that mostly stand in texts of which more than
+    `max_share` recurs line by line on another source. All others go, whatever their share.
 
     Returns the rows with their columns as they were, but for text, and n_lines and n_removed
     added (replacing columns of those names). A null text stays null with no lines. Repeated
@@ -45,14 +65,13 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     split = F.split("text", "\n")
-    lines = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("site"), F.posexplode(split).alias("place", "content"))
+    lines = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("site"), F.length("text").alias("size"), F.size(F.filter(split, lambda x: F.trim(x) != "")).alias("filled"), F.posexplode(split).alias("place", "content"))
     lines = lines.withColumn("content", F.trim("content")).where("content <> ''")
-    lines = stored(lines.select("key", "site", "place", F.xxhash64("content").alias("line"), F.length("content").alias("chars")), "lines")
-    marked = stored(lines.join(widespread_lines(lines, min_sites), "line").select("key", "place", "chars").distinct(), "marked")
-    removed = marked.groupBy("key").agg(F.collect_set("place").alias("places"), F.sum("chars").alias("chars"))
+    lines = stored(lines.select("key", "site", "size", "filled", "place", F.xxhash64("content").alias("line"), F.length("content").alias("chars")), "lines")
+    marked = stored(lines.join(widespread_lines(lines, min_sites), "line").distinct(), "marked")
+    removed = marked.join(_copied_lines(marked, max_share), "line", "left_anti").groupBy("key").agg(F.collect_set("place").alias("places"))
     text = F.col("row.text")
-    copied = F.col("chars") > max_share * F.length(text)
-    places = F.when(F.col("places").isNull() | copied, F.array().cast("array<int>")).otherwise(F.col("places"))
+    places = F.coalesce("places", F.array().cast("array<int>"))
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(places, i)), "\n")
     return rows.join(removed.hint("merge"), "key", "left").select(
         *kept,

@@ -160,6 +160,15 @@ def test_widespread_lines_go_but_copied_documents_stay(spark):
     assert all(got[i].text == t and got[i].n_removed == 0 for i, t, _ in rows[24:])
 
 
+def test_widespread_lines_go_from_short_pages_and_copies(spark):
+    rng = random.Random(11)
+    footer, article = "a shared footer that is longer than the page", [sentence(rng, 20) for _ in range(4)]
+    pages = [f"page {k}" for k in range(24)] + ["\n".join(article)] * 12 + ["\n".join([*article, f"site {k}"]) for k in range(12)]
+    rows = [(k, f"{page}\n{footer}" if k < 30 else page, f"s{k % 12}") for k, page in enumerate(pages)]
+    got = drop_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), 10).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(pages))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
