@@ -1,7 +1,8 @@
 """Removal of boilerplate lines that spread over many sites.
 
-Each line's sites are counted in a mergeable HyperLogLog sketch. Only for lines whose estimate
-is too close to the limit to decide are the distinct sites counted exactly.
+Each line's sites are counted in a mergeable HyperLogLog sketch. For lines whose estimate comes
+near the limit, the documents of every site are counted exactly: a site counts only if the line
+stands in a set share of them, since short lines repeat by chance on any site that is large enough.
 """
 
 from __future__ import annotations
@@ -18,18 +19,20 @@ MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 COPIED_LINES = 3
 
 
-def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """`line` values that occur on at least `min_sites` sites; `lines` has line and site.
+def widespread_lines(lines: DataFrame, min_sites: int, min_share: float = 0.005) -> DataFrame:
+    """`line` values that are usual on at least `min_sites` sites; `lines` has line, site and key.
 
-    Rows with a null site count for no site.
+    A line is usual on a site if at least `min_share` of the site's documents, told apart by
+    `key`, have it. Rows with a null site count for no site.
     """
+    lines = lines.where("site is not null")
     frequent = lines.groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= min_sites).select("line")
     sketches = lines.join(frequent, "line").groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    sketches = stored(sketches.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-sites")
-    sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = lines.join(sketches.where(~sure), "line", "left_semi").select("line", "site").distinct()
-    exact = near.groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= min_sites)
-    return sketches.where(sure).select("line").union(exact.select("line"))
+    sketches = stored(sketches.where(F.col("sites") >= min_sites * (1 - MARGIN)).select("line"), "line-sites")
+    found = lines.join(sketches, "line", "left_semi").select("line", "site", "key").distinct().groupBy("line", "site").agg(F.count("*").alias("n"))
+    sites = stored(lines.select("site", "key").distinct().groupBy("site").agg(F.count("*").alias("documents")), "sites")
+    usual = found.join(sites, "site").where(F.col("n") >= min_share * F.col("documents"))
+    return usual.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("line")
 
 
 def _copied_lines(marked: DataFrame, max_share: float) -> DataFrame:
@@ -50,10 +53,11 @@ def _copied_lines(marked: DataFrame, max_share: float) -> DataFrame:
     return stored(votes.where("2 * copies > n").select("line"), "copied-lines")
 
 
-def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
-    """Remove from each text the lines that occur on at least `min_sites` distinct sources.
+def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, min_share: float = 0.005) -> DataFrame:
+    """Remove from each text the lines that are usual on at least `min_sites` distinct sources.
 
-    `docs` has doc_id, text and source. Lines are compared without surrounding blanks; blank
+    `docs` has doc_id, text and source. A line is usual on a source if at least `min_share` of
+    the source's documents that have text contain it. Lines are compared without surrounding blanks; blank
     lines are kept and never counted. Lines that spread because whole documents were copied stay,
     for document deduplication to judge: those that mostly stand in texts of which more than
     `max_share` recurs line by line on another source. All others go, whatever their share.
@@ -68,7 +72,7 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     lines = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("site"), F.length("text").alias("size"), F.size(F.filter(split, lambda x: F.trim(x) != "")).alias("filled"), F.posexplode(split).alias("place", "content"))
     lines = lines.withColumn("content", F.trim("content")).where("content <> ''")
     lines = stored(lines.select("key", "site", "size", "filled", "place", F.xxhash64("content").alias("line"), F.length("content").alias("chars")), "lines")
-    marked = stored(lines.join(widespread_lines(lines, min_sites), "line").distinct(), "marked")
+    marked = stored(lines.join(widespread_lines(lines, min_sites, min_share), "line").distinct(), "marked")
     removed = marked.join(_copied_lines(marked, max_share), "line", "left_anti").groupBy("key").agg(F.collect_set("place").alias("places"))
     text = F.col("row.text")
     places = F.coalesce("places", F.array().cast("array<int>"))

@@ -169,6 +169,13 @@ def test_widespread_lines_go_from_short_pages_and_copies(spark):
     assert {r.doc_id: r.text for r in got} == dict(enumerate(pages))
 
 
+def test_chance_repeats_on_large_sites_stay(spark):
+    rows = [(k, f"text {k}\n" + ("The." if k < 12 else "footer" if k % 50 < 12 else "end"), f"s{k % 12}") for k in range(6000)]
+    rows = [(k, t.replace("end", f"end {k}"), s) for k, t, s in rows]
+    got = drop_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), 10).collect()
+    assert {r.doc_id: r.text for r in got} == {k: t.replace("\nfooter", "") for k, t, _ in rows}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
