@@ -69,7 +69,10 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     split = F.split("text", "\n")
-    lines = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("site"), F.length("text").alias("size"), F.size(F.filter(split, lambda x: F.trim(x) != "")).alias("filled"), F.posexplode(split).alias("place", "content"))
+    filled = F.size(F.filter(split, lambda x: F.trim(x) != ""))
+    # Computed before the texts are taken apart, or else once for every line.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("site"), F.length("text").alias("size"), filled.alias("filled"), split.alias("parts"))
+    lines = texts.select("key", "site", "size", "filled", F.posexplode("parts").alias("place", "content"))
     lines = lines.withColumn("content", F.trim("content")).where("content <> ''")
     lines = stored(lines.select("key", "site", "size", "filled", "place", F.xxhash64("content").alias("line"), F.length("content").alias("chars")), "lines")
     marked = stored(lines.join(widespread_lines(lines, min_sites, min_share), "line").distinct(), "marked")
