@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.hamming_join import near_duplicate_components
 from feedlens.llm.html_text import extract_text
 from feedlens.llm.jaccard_join import jaccard_components
 from feedlens.llm.knn_join import top_products
@@ -94,3 +95,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its bytes in repeated 400-byte strings."""
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return repeated_spans(_table(spark, folder, "documents")).select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def near_duplicates_by_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-equal documents by signature search, and the one document of each that stays."""
+    found = near_duplicate_components(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
