@@ -1,10 +1,10 @@
 """Exact top-k search by inner product as a Voronoi join.
 
-Vectors are padded with one coordinate that brings all of them to the same length, which turns
-the largest inner products into the smallest distances. Queries and data are grouped by their
-nearest pivot. From short summaries of the data groups follows how far the k-th neighbour of any
-query in a group can be at most, and only data that can lie within that distance is sent to
-the query group.
+The data are padded with one coordinate that brings all of them to the same length, the queries
+with a zero, which turns the largest inner products into the smallest distances. Queries and data
+are grouped by their nearest pivot. From short summaries of the data groups follows how far the
+k-th neighbour of any query in a group can be at most, and only data that can lie within that
+distance is sent to the query group.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import stored
+from feedlens.llm.vectors import as_matrix, distances, exact_products, padding
 
 DATA_PIVOTS = 64
 #: Queries that one group holds on average, and data rows that one task compares with them.
@@ -26,33 +27,6 @@ GROUP_QUERIES, TASK_ROWS = 2000, 10_000
 SLACK = 1e-6
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Integer vectors as rows, short ones filled up with zeros."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    lengths = np.diff(column.offsets.to_numpy())
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    if (lengths == width).all():
-        return values.reshape(-1, width)
-    out = np.zeros((len(lengths), width), np.int64)
-    out[np.repeat(np.arange(len(lengths)), lengths), np.concatenate([np.arange(n) for n in lengths])] = values
-    return out
-
-
-def _distances(x: np.ndarray, pivots: np.ndarray, top: float) -> np.ndarray:
-    """Distances of padded vectors to padded pivots, whose last coordinate is the padding."""
-    x = x.astype(float)
-    padded = np.hstack([x, np.sqrt(np.maximum(top - (x * x).sum(1), 0))[:, None]])
-    squares = (padded**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * padded @ pivots.T
-    return np.sqrt(np.maximum(squares, 0))
-
-
-def _products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; in floating point where all sums are small enough for it."""
-    bound = float(np.abs(x).max(initial=0)) * float(np.abs(y).max(initial=0)) * x.shape[1]
-    return (x.astype(float) @ y.astype(float).T).astype(np.int64) if bound < 2**53 else x @ y.T
-
-
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """For each query vector, the `k` other vectors with the largest inner products.
 
@@ -71,20 +45,22 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
 
     n_groups = -(-n_queries // GROUP_QUERIES)
 
-    def pivots(rows: DataFrame, n: int) -> np.ndarray:
+    def padded(rows: np.ndarray, are_queries: bool) -> np.ndarray:
+        return np.hstack([rows.astype(float), np.zeros((len(rows), 1)) if are_queries else padding(rows, top)])
+
+    def pivots(rows: DataFrame, n: int, are_queries: bool) -> np.ndarray:
         drawn = np.zeros((n, width))
         found = rows.orderBy(F.xxhash64("vec_id", F.lit(3)), "vec_id").limit(n).select("v").collect()
         for i, row in enumerate(found):
             drawn[i, : len(row.v)] = row.v
-        drawn = drawn[: len(found)]
-        return np.hstack([drawn, np.sqrt(np.maximum(top - (drawn**2).sum(1), 0))[:, None]])
+        return padded(drawn[: len(found)], are_queries)
 
-    data_pivots, query_pivots = pivots(vectors, DATA_PIVOTS), pivots(vectors.where("asks"), n_groups)
+    data_pivots, query_pivots = pivots(vectors, DATA_PIVOTS, False), pivots(vectors.where("asks"), n_groups, True)
 
-    def grouped(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    def grouped(rows: DataFrame, centres: np.ndarray, are_queries: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                far = _distances(_matrix(batch.column(1), width), centres, top)
+                far = distances(padded(as_matrix(batch.column(1), width), are_queries), centres)
                 cell = far.argmin(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(cell, pa.int32()), pa.array(far[np.arange(len(cell)), cell])], ["vec_id", "v", "cell", "far"]
@@ -92,27 +68,27 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
 
         return rows.select("vec_id", "v").mapInArrow(run, f"{schema}, cell int, far double")
 
-    queries = stored(grouped(vectors.where("asks"), query_pivots), "queries")
-    data = stored(grouped(vectors, data_pivots), "data")
+    queries = stored(grouped(vectors.where("asks"), query_pivots, True), "queries")
+    data = stored(grouped(vectors, data_pivots, False), "data")
 
     # A query is no candidate of its own, so one more neighbour is asked for than is needed.
     nearest = data.withColumn("n", F.row_number().over(Window.partitionBy("cell", F.pmod("vec_id", F.lit(97))).orderBy("far"))).where(F.col("n") <= k + 1)
     nearest = nearest.groupBy("cell").agg(F.slice(F.sort_array(F.collect_list("far")), 1, k + 1).alias("far")).collect()
     reach = {row.cell: row.far for row in queries.groupBy("cell").agg(F.max("far").alias("far")).collect()}
-    between = np.sqrt(np.maximum(((query_pivots[:, None] - data_pivots[None]) ** 2).sum(2), 0))
+    between = distances(query_pivots, data_pivots)
     limits = np.full((n_groups, len(data_pivots)), -1.0)
     for group, radius in reach.items():
         bounds = np.sort(np.concatenate([radius + between[group, row.cell] + np.array(row.far) for row in nearest]))
         kth = bounds[k] if len(bounds) > k else np.inf
         limits[group] = radius + kth  # farther from the group's pivot than this is out of reach
-    limits = limits * (1 + SLACK) + 1e-6
+    limits = limits * (1 + SLACK) + SLACK * (1 + np.sqrt(top))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             far, cell = batch.column(3).to_numpy(), batch.column(2).to_numpy()
             # The triangle inequality rules most pairs out; the distance to the group's pivot decides the rest.
             possible = between[:, cell] - far <= limits[:, cell]
-            exact = _distances(_matrix(batch.column(1), width), query_pivots, top).T
+            exact = distances(padded(as_matrix(batch.column(1), width), False), query_pivots).T
             row, group = np.nonzero((possible & (exact <= limits[:, cell])).T)
             taken = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(group, pa.int32())], ["vec_id", "v", "cell"])
@@ -126,10 +102,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         parts = []
         if left.num_rows and right.num_rows:
             order = np.argsort(right["vec_id"].to_numpy())
-            ids, rows = right["vec_id"].to_numpy()[order], _matrix(right["v"], width)[order]
-            query_ids, query_rows = left["vec_id"].to_numpy(), _matrix(left["v"], width)
+            ids, rows = right["vec_id"].to_numpy()[order], as_matrix(right["v"], width)[order]
+            query_ids, query_rows = left["vec_id"].to_numpy(), as_matrix(left["v"], width)
             for first in range(0, len(query_ids), 256):
-                scores = _products(query_rows[first : first + 256], rows)
+                scores = exact_products(query_rows[first : first + 256], rows)
                 for query, row in zip(query_ids[first : first + 256], scores, strict=True):
                     others = np.flatnonzero(ids != query)
                     best = others[np.argsort(-row[others], kind="stable")[:k]]

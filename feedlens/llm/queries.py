@@ -11,6 +11,7 @@ from feedlens.llm.jaccard_join import jaccard_components
 from feedlens.llm.knn_join import top_products
 from feedlens.llm.line_spread import drop_widespread_lines
 from feedlens.llm.mixing import mix_sources
+from feedlens.llm.negative_mining import hard_negatives
 from feedlens.llm.paragraph_repeats import repeated_text
 from feedlens.llm.phrase_index import contamination
 from feedlens.llm.quality_model import quality_scores
@@ -55,11 +56,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out_fifth("doc_id").alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
+def _whole_numbers(vector: str, scale: int) -> Column:
+    """The vector's components times `scale`, rounded down; null if one is null or not finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best partners of every hundredth embedding, by inner product of scaled integers."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
-    vectors = _table(spark, folder, "embeddings").select("vec_id", scaled.alias("v"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", _whole_numbers("embedding", 1024).alias("v"))
     return top_products(vectors, F.col("vec_id") % 100 == 0, 10)
 
 
@@ -101,3 +106,13 @@ def near_duplicates_by_signature(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-equal documents by signature search, and the one document of each that stays."""
     found = near_duplicate_components(_table(spark, folder, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for each of its five best positives.
+
+    Every seventh row gets the next of the ten labels, so that some labels are wrong.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", label.alias("label"), _whole_numbers("embedding", 256).alias("v"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
