@@ -9,6 +9,7 @@ from feedlens.llm.hamming_join import near_duplicate_components
 from feedlens.llm.html_text import extract_text
 from feedlens.llm.jaccard_join import jaccard_components
 from feedlens.llm.knn_join import top_products
+from feedlens.llm.lexical_search import ranked_documents
 from feedlens.llm.line_spread import drop_widespread_lines
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.negative_mining import hard_negatives
@@ -116,3 +117,8 @@ def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _table(spark, folder, "embeddings").select("vec_id", label.alias("label"), _whole_numbers("embedding", 256).alias("v"))
     return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share the weightiest terms with each benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
