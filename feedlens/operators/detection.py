@@ -260,3 +260,27 @@ def threshold_review(scored: DataFrame, gaps: tuple[float, ...] = (0.5, 0.6, 0.7
     return scored.sparkSession.createDataFrame(
         rows, "sgi_cutoff double, volume_rule string, volume_cutoff double, ghost_months bigint, entities bigint, targets bigint"
     )
+
+
+def ghost_spell_survival(scored: DataFrame) -> DataFrame:
+    """Chance that a ghost spell lasts longer than n months, for every n up to the longest spell.
+
+    A spell is a run of consecutive critical calendar months of one postal code. One that
+    reaches the latest month of ``scored`` may still go on; it counts as lasting at least as
+    long as it has, and never as ended (Kaplan-Meier). Returns (n, at_risk, ended, survival):
+    spells of n months or more, spells that ended after exactly n, and the estimate.
+    """
+    m = month_index("month")
+    last = scored.agg(F.max(m)).first()[0]
+    by_pin = Window.partitionBy("pincode").orderBy("m")
+    critical = scored.where(is_critical()).select("pincode", m.alias("m"))
+    spells = critical.withColumn("island", F.col("m") - F.row_number().over(by_pin)).groupBy("pincode", "island")
+    lengths = spells.agg(F.count("*").cast("int").alias("n"), F.max("m").alias("end")).groupBy("n")
+    counts = lengths.agg(F.count("*").alias("spells"), F.count_if(F.col("end") != F.lit(last)).alias("ended"))
+    # From here on there is one row per length, so at most one per month of the reporting period.
+    every = counts.agg(F.max("n").alias("top")).where("top is not null").select(F.explode(F.sequence(F.lit(1), F.col("top"))).alias("n"))
+    filled = every.join(counts, "n", "left").fillna(0)
+    longer = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shorter = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = filled.withColumn("at_risk", F.sum("spells").over(longer))
+    return table.select("n", "at_risk", "ended", F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("survival"))

@@ -223,3 +223,26 @@ def density_curve(spark: SparkSession, values: DataFrame, column: str, points: i
         (F.col("kernel_sum") / F.lit(norm)).alias("density"),
         (F.col("kernel_sum") / F.lit(norm) * F.lit(scale)).alias("count_scale"),
     ).orderBy("point")
+
+
+def region_rollup(scored: DataFrame, directory: DataFrame) -> DataFrame:
+    """The monthly trend of the whole country, each state, each district and each postal code.
+
+    ``directory`` names each postal code's state and district (``quality.pincode_directory``);
+    names are returned in lower case. All levels come from one aggregation, so their figures
+    add up. Postal codes without names form a region of their own with null names; ``level``
+    tells it from the rows of coarser levels.
+    """
+    places = directory.select("pincode", F.lower("state").alias("state"), F.lower("district").alias("district"))
+    rows = scored.join(places, "pincode", "left")
+    month, state, district, pincode = (F.col(c) for c in ("month", "state", "district", "pincode"))
+    levels = [[month], [month, state], [month, state, district], [month, state, district, pincode]]
+    totals = rows.groupingSets(levels, month, state, district, pincode).agg(
+        # The bits of the grouping id say which of state, district and postal code are summed over.
+        F.grouping_id(month, state, district, pincode).alias("summed"),
+        F.count("*").alias("pincodes"),
+        F.sum("bio_child").alias("child_bio_updates"),
+        F.sum("total_txn").alias("total_txn"),
+    )
+    level = F.element_at(F.create_map(*(F.lit(x) for pair in {7: "all", 3: "state", 1: "district", 0: "pincode"}.items() for x in pair)), F.col("summed").cast("int"))
+    return totals.select(level.alias("level"), "state", "district", "pincode", "month", "pincodes", "child_bio_updates", "total_txn")

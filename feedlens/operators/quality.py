@@ -340,3 +340,35 @@ def pincode_directory(feeds: Feeds) -> DataFrame:
         F.coalesce("name_pairs", F.lit(0)).cast("long").alias("name_pairs"),
         F.coalesce("spellings", F.lit(0)).cast("long").alias("spellings"),
     )
+
+
+def load_resends(feeds: Feeds) -> DataFrame:
+    """For each extract, the earlier extract of the same feed that it repeats most of.
+
+    An extract is what one feed loaded on one calendar day (UTC). Its content is its set of
+    distinct rows over all stored columns but ``loaded_at``; nulls equal each other. Returns
+    (feed, load_day, content_rows, source_day, shared_rows, resent_share); the source is the
+    earliest day on ties, and null if no row was loaded before. Rows without a load time are
+    in no extract.
+
+    Each distinct row is first reduced to the days on which it was loaded, and rows with the same
+    days to a count. Only these counts are spread over pairs of days, so a row that every extract
+    contains costs no more than any other.
+    """
+    parts = []
+    for spec, df in feeds.items():
+        content = [c for c in df.columns if c != "loaded_at"]
+        days = df.where("loaded_at is not null").select(*content, utc_day("loaded_at").alias("_day")).groupBy(*content)
+        days = days.agg(F.array_sort(F.collect_set("_day")).alias("_days")).groupBy("_days").agg(F.count("*").alias("rows"))
+        parts.append(days.select(F.lit(spec.name).alias("feed"), F.col("_days").alias("days"), "rows"))
+    counted = cut_lineage(_union_all(parts))
+    loads = counted.select("feed", F.explode("days").alias("load_day"), "rows").groupBy("feed", "load_day").agg(F.sum("rows").alias("content_rows"))
+    pairs = counted.where(F.size("days") > 1).select("feed", "days", "rows", F.explode("days").alias("load_day"))
+    earlier = F.filter("days", lambda day: day < F.col("load_day"))
+    shared = pairs.select("feed", "load_day", F.explode(earlier).alias("source_day"), "rows")
+    shared = shared.groupBy("feed", "load_day", "source_day").agg(F.sum("rows").alias("shared_rows"))
+    best = shared.groupBy("feed", "load_day").agg(F.min(F.struct((-F.col("shared_rows")).alias("n"), "source_day")).alias("best"))
+    both = F.coalesce(-F.col("best.n"), F.lit(0)).cast("long")
+    return loads.join(best, ["feed", "load_day"], "left").select(
+        "feed", "load_day", "content_rows", F.col("best.source_day").alias("source_day"), both.alias("shared_rows"), (both / F.col("content_rows")).alias("resent_share")
+    )

@@ -29,6 +29,7 @@ from feedlens.operators.panel import MASTER_CTE_SQL, master_preview, panel_profi
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles
 from feedlens.plans import jobs
 from feedlens.plans.context import AuditContext
+from feedlens.plans.monthly_master import merge_by_load_month
 from feedlens.session import scratch_path
 from feedlens.sources.feeds import feed_parse as parse_feeds
 from feedlens.sources.feeds import kept_rows, read_feeds, stored_feeds
@@ -1278,3 +1279,76 @@ SELECT g.pincode, g.month, g.total_txn, g.weak_feed,
        active_days, peak_day, peak / strong_total AS peak_share, h.pincode IS NOT NULL AS holds_once
 FROM ghosts g JOIN cells USING (pincode, month) JOIN peers USING (month) JOIN peaks USING (pincode, month)
 LEFT JOIN held h ON h.pincode = g.pincode AND h.month = g.month"""
+
+
+def master_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feeds in one run per month of load time; return what each run rewrote, month by month."""
+    return merge_by_load_month(AuditContext(spark, source_dir).feeds, scratch_path(spark, "master_by_month"))
+
+
+MASTER_BY_MONTH_SQL = MASTER_CTE_SQL + """
+, loads AS (
+  SELECT pincode, strftime(day, '%Y-%m') AS month, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m') AS run,
+         sum(bio_child + bio_adult + demo_child + demo_adult + enrol_infant + enrol_child + enrol_adult) AS txn
+  FROM kept GROUP BY 1, 2, 3),
+firsts AS (SELECT month, run, count(*) AS n FROM (SELECT pincode, month, min(run) AS run FROM loads GROUP BY 1, 2) GROUP BY 1, 2),
+runs AS (SELECT month, run, sum(txn) AS txn FROM loads GROUP BY 1, 2)
+SELECT run, month, CAST(sum(coalesce(n, 0)) OVER so_far AS BIGINT) AS master_rows, CAST(sum(txn) OVER so_far AS BIGINT) AS total_txn
+FROM runs LEFT JOIN firsts USING (month, run) WINDOW so_far AS (PARTITION BY month ORDER BY run)"""
+
+
+def load_resends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each extract, the earlier one it repeats most of - extracts sent twice count twice in the master."""
+    return qual.load_resends(stored_feeds(spark, source_dir))
+
+
+LOAD_RESENDS_SQL = """
+WITH contents AS (
+  SELECT DISTINCT 'bio' AS feed, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day,
+         to_json([date, state, district, pincode::VARCHAR, bio_age_5_17::VARCHAR, bio_age_17_::VARCHAR]) AS content FROM bio_updates
+  UNION ALL
+  SELECT DISTINCT 'demo', CAST(loaded_at AT TIME ZONE 'UTC' AS DATE),
+         to_json([date, state, district, pincode::VARCHAR, demo_age_5_17::VARCHAR, demo_age_17_::VARCHAR]) FROM demo_updates
+  UNION ALL
+  SELECT DISTINCT 'enrol', CAST(loaded_at AT TIME ZONE 'UTC' AS DATE),
+         to_json([date, state, district, pincode::VARCHAR, age_0_5::VARCHAR, age_5_17::VARCHAR, age_18_greater::VARCHAR]) FROM enrol_updates),
+sizes AS (SELECT feed, load_day, count(*) AS content_rows FROM contents GROUP BY 1, 2),
+shared AS (
+  SELECT x.feed, x.load_day, y.load_day AS source_day, count(*) AS shared_rows
+  FROM contents x JOIN contents y ON x.feed = y.feed AND x.content = y.content AND y.load_day < x.load_day GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY x.feed, x.load_day ORDER BY count(*) DESC, y.load_day) = 1)
+SELECT feed, load_day, content_rows, source_day, coalesce(shared_rows, 0) AS shared_rows,
+       coalesce(shared_rows, 0) / content_rows AS resent_share
+FROM sizes LEFT JOIN shared USING (feed, load_day)"""
+
+
+def region_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly trend of the country, each state, each district and each postal code, in figures that add up."""
+    ctx = AuditContext(spark, source_dir)
+    return dist.region_rollup(ctx.scored_lazy, qual.pincode_directory(ctx.feeds))
+
+
+REGION_ROLLUP_SQL = MASTER_CTE_SQL + _DIRECTORY_SQL + """
+, placed AS (SELECT lower(state) AS state, lower(district) AS district, s.* FROM scored s LEFT JOIN directory USING (pincode))
+SELECT CASE grouping(state, district, pincode) WHEN 7 THEN 'all' WHEN 3 THEN 'state' WHEN 1 THEN 'district' ELSE 'pincode' END AS level,
+       state, district, pincode, month, count(*) AS pincodes, CAST(sum(bio_child) AS BIGINT) AS child_bio_updates,
+       CAST(sum(total_txn) AS BIGINT) AS total_txn
+FROM placed GROUP BY GROUPING SETS ((month), (month, state), (month, state, district), (month, state, district, pincode))"""
+
+
+def ghost_spell_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that a ghost spell lasts more than n months - to decide how long to wait before sending auditors."""
+    return det.ghost_spell_survival(AuditContext(spark, source_dir).scored)
+
+
+GHOST_SPELL_SURVIVAL_SQL = MASTER_CTE_SQL + """
+, critical AS (
+  SELECT pincode, CAST(month[1:4] AS INTEGER) * 12 + CAST(month[6:7] AS INTEGER) AS m FROM scored WHERE SGI_Score > 0.8 AND total_txn > 500),
+islands AS (SELECT *, m - row_number() OVER (PARTITION BY pincode ORDER BY m) AS island FROM critical),
+spells AS (SELECT count(*) AS n, max(m) AS last FROM islands GROUP BY pincode, island),
+latest AS (SELECT CAST(max(month)[1:4] AS INTEGER) * 12 + CAST(max(month)[6:7] AS INTEGER) AS m FROM scored),
+lengths AS (SELECT unnest(range(1, (SELECT max(n) FROM spells) + 1)) AS n),
+counts AS (
+  SELECT l.n, count(*) AS at_risk, count_if(s.n = l.n AND s.last < latest.m) AS ended
+  FROM lengths l JOIN spells s ON s.n >= l.n, latest GROUP BY l.n)
+SELECT CAST(n AS INTEGER) AS n, at_risk, CAST(ended AS BIGINT) AS ended, product(1 - ended / at_risk) OVER (ORDER BY n) AS survival FROM counts"""
