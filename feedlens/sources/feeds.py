@@ -114,8 +114,8 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec, fmt: str = "parque
     return typed_feed(spec, raw)
 
 
-def typed_feed(spec: FeedSpec, raw: DataFrame) -> DataFrame:
-    """The columns of a feed that the library uses, by name and with their types."""
+def typed_feed(spec: FeedSpec, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of a feed that the library uses, by name and with their types, and those in ``keep`` as they are."""
     present = set(raw.columns)
     cols = [
         F.col("date").cast("string").alias("date"),
@@ -128,6 +128,7 @@ def typed_feed(spec: FeedSpec, raw: DataFrame) -> DataFrame:
         (F.col("loaded_at").try_cast("timestamp") if "loaded_at" in present else F.lit(None).cast("timestamp")).alias(
             "loaded_at"
         ),
+        *keep,
     ]
     return raw.select(*cols)
 

@@ -29,7 +29,7 @@ from feedlens.functions.dates import month_text
 from feedlens.operators.detection import is_critical
 from feedlens.operators.panel import MASTER_COLUMNS, monthly_rollup, score_panel, with_totals
 from feedlens.session import glob_paths, path_exists
-from feedlens.sources.feeds import FEEDS, Feeds, bad_date_rows, kept_rows
+from feedlens.sources.feeds import FEEDS, TEXT_FORMAT, Feeds, bad_date_rows, kept_rows, typed_feed
 
 EVENT_SCHEMA = "pincode bigint, month string, event string, total_txn bigint, SGI_Score double, batch_id bigint"
 
@@ -62,38 +62,28 @@ class StreamPaths:
 
 def stream_feeds(spark: SparkSession, source_dir: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
                  suffix: str | None = None) -> Feeds:
-    """Open the three feeds as file streams with the schema of what is already there."""
+    """Open the three feeds as file streams with the schema of what is already there.
+
+    With ``fmt="csv"`` the files are headered text whose columns all stand in the same order;
+    ``text_intake`` takes files whose headers differ or that hold damaged lines.
+    """
     suffix = fmt if suffix is None else suffix
     base = source_dir.rstrip("/")
     out = []
     for spec in FEEDS:
         path = f"{base}/{spec.table}.{suffix}"
-        schema = spark.read.format(fmt).load(path).schema
-        reader = spark.readStream.schema(schema).format(fmt)
+        options = TEXT_FORMAT if fmt == "csv" else {}
+        schema = spark.read.format(fmt).options(**options).load(path).schema
+        reader = spark.readStream.schema(schema).format(fmt).options(**options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # A glob that matches exactly this name lets the source be a landing folder of
         # files or a single file alike (a plain file path is refused as a stream root).
         raw = reader.load(f"{base}/{spec.table}.{suffix[:-1]}[{suffix[-1]}]")
-        out.append(_project(raw, spec))
+        out.append(typed_feed(spec, raw))
     return Feeds(*out)
 
 
-def _project(raw: DataFrame, spec) -> DataFrame:
-    # Same by-name projection and casts as the batch reader.
-    cols = [
-        F.col("date").cast("string").alias("date"),
-        F.col("state").cast("string").alias("state") if "state" in raw.columns else F.lit(None).cast("string").alias("state"),
-        F.col("district").cast("string").alias("district")
-        if "district" in raw.columns
-        else F.lit(None).cast("string").alias("district"),
-        F.col("pincode").cast("long").alias("pincode"),
-        *[F.col(c).cast("long").alias(c) for c in spec.raw_counts],
-        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-    ]
-    return raw.select(*cols)
-
-
 #: The change log: changed master rows by batch.
 CHANGE_SCHEMA = ", ".join(f"{c} {'string' if c == 'month' else 'bigint'}" for c in (*MASTER_COLUMNS, "batch_id"))
 
