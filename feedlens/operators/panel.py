@@ -68,98 +68,6 @@ def build_master(feeds: Feeds) -> DataFrame:
     return with_totals(rolled.withColumn("month", month_text("month_start")))
 
 
-def master_and_quarantine(feeds: Feeds) -> DataFrame:
-    """Master rows, bad-date rows and per-feed check counts from one scan and one aggregation.
-
-    Every raw row is tagged: a *kept* row carries its pincode, month and counts; a row whose
-    date is bad carries its whole content instead; a row with a good date but no pincode
-    carries nothing. One ``groupBy`` sums kept rows by (pincode, month) - map-side, so a hot
-    postal code is absorbed before the shuffle - folds identical bad-date rows into one row
-    with a ``copies`` count, and gathers the dropped rows into one group. Each group also
-    counts its raw rows per feed. ``split_master``, ``split_quarantine`` and ``split_checks``
-    read the results back out of the (small) aggregated table.
-    """
-    from feedlens.functions.dates import parse_day
-
-    parts = []
-    for spec, df in feeds.items():
-        day = parse_day(F.col("date"))
-        bad = day.isNull()
-        kept = ~bad & F.col("pincode").isNotNull()
-        own = dict(spec.counts)
-        cols = [
-            F.lit(spec.name).alias("row_feed"),
-            F.col("loaded_at").alias("row_loaded_at"),
-            kept.alias("kept"),
-            F.when(kept, F.col("pincode")).alias("pincode"),
-            F.when(kept, F.trunc(day, "month")).alias("month_start"),
-            F.when(bad, F.lit(spec.name)).alias("q_feed"),
-            F.when(bad, F.col("date")).alias("q_date"),
-            F.when(bad, F.col("state")).alias("q_state"),
-            F.when(bad, F.col("district")).alias("q_district"),
-            F.when(bad, F.col("pincode")).alias("q_pincode"),
-            F.when(bad, F.col("loaded_at")).alias("q_loaded_at"),
-        ]
-        for other in FEEDS:
-            for raw, out in other.counts:
-                value = F.col(raw) if other.name == spec.name else F.lit(None).cast("long")
-                cols.append(F.when(bad, value).alias(f"q_{out}"))
-                kept_value = F.coalesce(F.col(raw), F.lit(0).cast("long")) if out in own.values() else F.lit(0).cast("long")
-                cols.append(F.when(kept, kept_value).alias(out))
-        parts.append(df.select(*cols))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    keys = ["kept", "pincode", "month_start"] + [c for c in tagged.columns if c.startswith("q_")]
-    return tagged.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
-        F.count(F.lit(1)).alias("copies"),
-        *[F.count_if(F.col("row_feed") == spec.name).alias(f"{spec.name}_rows") for spec in FEEDS],
-        F.max("row_loaded_at").alias("last_loaded"),
-    )
-
-
-def split_checks(combined: DataFrame) -> DataFrame:
-    """Per feed: raw rows, rows with a bad date and rows with a null pincode."""
-    quarantine = ~F.col("kept") & F.col("q_feed").isNotNull()
-    dropped = ~F.col("kept") & F.col("q_feed").isNull()
-    rows = []
-    for spec in FEEDS:
-        own = F.col(f"{spec.name}_rows")
-        rows.append(
-            F.struct(
-                F.lit(spec.name).alias("feed"),
-                F.sum(own).cast("long").alias("rows"),
-                F.sum(F.when(quarantine, own).otherwise(0)).cast("long").alias("bad_dates"),
-                F.sum(
-                    F.when(dropped | (quarantine & F.col("q_pincode").isNull()), own).otherwise(0)
-                ).cast("long").alias("null_pincodes"),
-            )
-        )
-    return combined.agg(F.array(*rows).alias("x")).select(F.explode("x").alias("x")).select("x.*")
-
-
-def split_master(combined: DataFrame) -> DataFrame:
-    """The master rows of ``master_and_quarantine``."""
-    return with_totals(combined.where("kept").withColumn("month", month_text("month_start")))
-
-
-def split_quarantine(combined: DataFrame) -> DataFrame:
-    """The bad-date rows of ``master_and_quarantine``, every copy restored, tagged by feed."""
-    counts = [c for c in COUNT_COLUMNS]
-    bad = combined.where(~F.col("kept") & F.col("q_feed").isNotNull())
-    rows = bad.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return rows.select(
-        F.col("q_feed").alias("feed"),
-        F.col("q_date").alias("date_text"),
-        F.col("q_state").alias("state"),
-        F.col("q_district").alias("district"),
-        F.col("q_pincode").alias("pincode"),
-        *[F.col(f"q_{c}").alias(c) for c in counts],
-        F.col("q_loaded_at").alias("loaded_at"),
-    )
-
-
 def score_panel(master: DataFrame) -> DataFrame:
     """Master rows with ``total_txn`` and the five per-row scores appended."""
     with_volume = master.withColumn("total_txn", F.col("bio_total") + F.col("demo_total") + F.col("enrol_total"))

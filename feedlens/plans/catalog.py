@@ -29,7 +29,7 @@ from feedlens.operators.panel import MASTER_CTE_SQL, master_preview, panel_profi
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles
 from feedlens.plans import jobs
 from feedlens.plans.context import AuditContext
-from feedlens.plans.monthly_master import merge_by_load_month
+from feedlens.plans.monthly_master import MonthlyMaster, epoch_micros, merge_by_load_month
 from feedlens.session import scratch_path
 from feedlens.sources.feeds import feed_parse as parse_feeds
 from feedlens.sources.feeds import kept_rows, read_feeds, stored_feeds
@@ -1033,20 +1033,20 @@ def master_late_merge(spark: SparkSession, source_dir: str, cutoff: dt.datetime
     run takes everything.
     """
     ctx = AuditContext(spark, source_dir)
-    state = scratch_path(spark, "late_merge")
+    store = MonthlyMaster(spark, scratch_path(spark, "late_merge"))
     loaded = F.unix_micros("loaded_at")
     times = ctx.feeds.bio.select("loaded_at").unionByName(ctx.feeds.demo.select("loaded_at")).unionByName(
         ctx.feeds.enrol.select("loaded_at")
     )
     low, high = times.agg(F.min(loaded), F.max(loaded)).first()
-    last = None if cutoff is None else jobs.epoch_micros(cutoff)
+    last = None if cutoff is None else epoch_micros(cutoff)
     bounds: list[int | None] = [last]
     if low is not None:
         end = high if last is None else min(high, last)
         bounds = [low + (end - low) // 3, low + 2 * (end - low) // 3, last] if end > low else [last]
     for bound in bounds:
-        jobs.merge_late_rows(spark, ctx.feeds, state, bound)
-    return jobs.current_master(spark, state)
+        store.merge(ctx.feeds, bound)
+    return store.read()
 
 
 MASTER_LATE_MERGE_SQL = MASTER_BUILD_SQL

@@ -26,7 +26,7 @@ from feedlens.sources.feeds import Feeds, read_feeds
 
 
 class AuditContext:
-    """Lazily built, reused tables for one run over the feeds in ``source_dir``."""
+    """Lazily built, reused tables for one run over the feeds in ``source_dir``, or over a written ``master``."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None, fmt: str = "parquet",
                  feeds: Feeds | None = None, master: DataFrame | None = None):
@@ -53,12 +53,12 @@ class AuditContext:
 
     @cached_property
     def master(self) -> DataFrame:
-        """The master, written once for reuse across several passes.
+        """The master, written once for reuse across several passes; a given one is used as it is.
 
         A checkpoint belongs to this context alone. A cached table would also answer later
         reports over the same folder, after new feed rows have landed there.
         """
-        return cut_lineage(self.master_lazy)
+        return self._master if self._master is not None else cut_lineage(self.master_lazy)
 
     @cached_property
     def scored(self) -> DataFrame:

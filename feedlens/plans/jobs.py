@@ -1,5 +1,5 @@
 """End-to-end jobs that write their outputs: master build, ghost audit, behaviour profile,
-the resumable audit run, the incremental late-row merge, and the flag-revision report.
+the resumable audit run, and the flag-revision report.
 
 Outputs are Parquet folders written with ``mode('overwrite')``. Spark's file commit
 protocol moves task files into place only when the whole job commits, so a reader never
@@ -22,19 +22,12 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import month_text
 from feedlens.functions.scores import sync_gap
 from feedlens.operators.detection import GAP, TIER2, critical_ghosts, repeat_offenders
-from feedlens.operators.panel import (
-    MASTER_COLUMNS,
-    master_and_quarantine,
-    monthly_rollup,
-    split_checks,
-    split_master,
-    split_quarantine,
-    with_totals,
-)
+from feedlens.operators.panel import MASTER_COLUMNS, build_master
+from feedlens.operators.quality import feed_date_check
 from feedlens.operators.segments import entity_profile, entity_segments, place_in_segments, segment_centres
 from feedlens.plans.context import AuditContext
-from feedlens.session import cut_lineage, files_state, glob_paths, path_exists, publish
-from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, kept_rows, read_feeds, write_feeds_text
+from feedlens.session import cut_lineage, files_state, path_exists, publish
+from feedlens.sources.feeds import COUNT_COLUMNS, Feeds, bad_date_rows, kept_rows, read_feeds, write_feeds_text
 from feedlens.sources.text_tables import GHOST_TYPES, SUMMARY_TYPES, TARGET_TYPES, read_typed_csv, write_csv
 
 MANIFEST_SCHEMA = "output string, rows bigint, source string"
@@ -106,32 +99,30 @@ def validate_master(master: DataFrame, stage: str = "master_build") -> None:
 def run_master_build(feeds: Feeds, out_dir: str) -> MasterBuild:
     """Build, validate and write the master and the bad-date quarantine under ``out_dir``.
 
-    One scan of each feed and one aggregation give the master, the quarantine and the
-    per-feed date and pincode checks. Rows with a bad date are set aside in ``quarantine``
-    with their feed name rather than stopping the run. The master is validated before it
-    is written.
+    Rows with a bad date are set aside in ``quarantine`` with their feed name rather than stopping
+    the run. They go there straight from the scan, while the master is aggregated; only rows that
+    the master counts are shuffled. The master is validated before it is written.
     """
-    combined = master_and_quarantine(feeds).persist(StorageLevel.MEMORY_AND_DISK)
     # The master is written sorted by key. The sort's range partitioning already clusters
     # equal keys, so validating the sorted, cached rows needs no further shuffle.
-    master = split_master(combined).orderBy("pincode", "month").persist(StorageLevel.MEMORY_AND_DISK)
+    master = build_master(feeds).orderBy("pincode", "month").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def set_aside() -> tuple[int, DataFrame]:
+        rows = write_table(bad_date_rows(feeds), f"{out_dir}/quarantine")
+        write_table(feed_date_check(feeds), f"{out_dir}/feed_checks")
+        return rows, master.sparkSession.read.parquet(f"{out_dir}/feed_checks")
+
     try:
-        checks = spark_rows(split_checks(combined))
-        validate_master(master)
-        quarantine_rows = write_table(split_quarantine(combined), f"{out_dir}/quarantine")
-        master_rows = write_table(master, f"{out_dir}/master")
-        write_table(checks, f"{out_dir}/feed_checks")
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            aside = pool.submit(set_aside)
+            validate_master(master)
+            master_rows = write_table(master, f"{out_dir}/master")
+            quarantine_rows, checks = aside.result()
     finally:
         master.unpersist()
-        combined.unpersist()
     return MasterBuild(master_rows, quarantine_rows, checks)
 
 
-def spark_rows(df: DataFrame) -> DataFrame:
-    """A small result made concrete: collected once and rebuilt, so it outlives its inputs."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
-
-
 def run_ghost_audit(ctx: AuditContext, out_dir: str) -> dict[str, int]:
     """Write the ghost list (every critical month) and the labelled audit targets.
 
@@ -202,7 +193,6 @@ def audit_run(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "pa
         if master is None:
             raise StageFailed(later[0], "the master table is missing; run master_build first")
         ctx = AuditContext(spark, master=master.select(*MASTER_COLUMNS))
-        ctx.master.count()  # materialise the shared master once before the stages fork
         runners = {"ghost_audit": run_ghost_audit, "behaviour_profile": run_behaviour_profile}
         unknown = [stage for stage in later if stage not in runners]
         if unknown:
@@ -273,101 +263,6 @@ def segment_shift(scored: DataFrame, out_dir: str, since: str = "2025-04") -> Da
     return before.join(after, "pincode", "full").select("pincode", "early_category", "late_category", moved.alias("moved"))
 
 
-# ---------------------------------------------------------------------------
-# Incremental merge of late and resent rows
-# ---------------------------------------------------------------------------
-
-BOUND_SCHEMA = "version bigint, bound_micros bigint"
-
-
-def epoch_micros(time: dt.datetime) -> int:
-    """Microseconds since 1970 in UTC; a time without a zone is taken as UTC."""
-    if time.tzinfo is None:
-        time = time.replace(tzinfo=dt.timezone.utc)
-    return (time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
-
-
-def _committed(spark: SparkSession, state_dir: str) -> tuple[int, int | None]:
-    markers = glob_paths(spark, f"{state_dir}/v=*/bound/_SUCCESS")
-    if not markers:
-        return 0, None
-    bounds = spark.read.schema(BOUND_SCHEMA).parquet(*[m[: -len("/_SUCCESS")] for m in markers])
-    last = bounds.orderBy(F.desc("version")).limit(1).collect()
-    if not last:
-        return 0, None
-    return last[0]["version"], last[0]["bound_micros"]
-
-
-def current_master(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The master of the last committed merge run, or None before the first run."""
-    version, _ = _committed(spark, state_dir)
-    if version == 0:
-        return None
-    return spark.read.parquet(f"{state_dir}/v={version}/master")
-
-
-def merge_late_rows(spark: SparkSession, feeds: Feeds, state_dir: str, bound: dt.datetime | int | None = None) -> int:
-    """Merge feed rows loaded after the last run's bound and up to ``bound`` into the master.
-
-    The new master, the run's quarantine and finally the bound are written under a new
-    version folder; the bound table is the commit. A run stopped before its bound is
-    written leaves no committed version, so a rerun redoes it without double counting.
-    ``bound`` is a time or whole microseconds since 1970; ``None`` takes every row loaded after
-    the previous bound. Bounds are kept and compared as microseconds, which no time zone
-    shifts. Returns the version.
-    """
-    bound = epoch_micros(bound) if isinstance(bound, dt.datetime) else bound
-    version, previous = _committed(spark, state_dir)
-    loaded = F.unix_micros("loaded_at")
-
-    def window(df: DataFrame) -> DataFrame:
-        cond = F.lit(True)
-        if previous is not None:
-            cond = cond & (loaded > F.lit(previous))
-        if bound is not None:
-            cond = cond & (loaded <= F.lit(bound))
-        return df.where(cond)
-
-    run_feeds = feeds.map(lambda spec, df: window(df))
-    combined = master_and_quarantine(run_feeds).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        delta = combined.where("kept").select("pincode", "month_start", *COUNT_COLUMNS)
-        if version == 0:
-            master = with_totals(delta.withColumn("month", month_text("month_start")))
-            validate_master(master, "master_late_merge")
-        else:
-            # Only months that received rows in this run are re-aggregated (and shuffled);
-            # the prior master's other months pass through unchanged. The month list is
-            # bounded by the reporting period.
-            touched = [r[0] for r in delta.select(month_text("month_start")).distinct().collect()]
-            prior = spark.read.parquet(f"{state_dir}/v={version}/master")
-            in_run = F.col("month").isin(touched)
-            prior_counts = prior.where(in_run).select(
-                "pincode", F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("month_start"), *COUNT_COLUMNS
-            )
-            merged = with_totals(monthly_rollup(prior_counts.unionByName(delta)).withColumn(
-                "month", month_text("month_start")
-            ))
-            # Untouched months were validated when their version was committed.
-            validate_master(merged, "master_late_merge")
-            master = prior.where(~in_run).select(*MASTER_COLUMNS).unionByName(merged)
-        new_version = version + 1
-        target = f"{state_dir}/v={new_version}"
-        write_table(master, f"{target}/master")
-        write_table(split_quarantine(combined), f"{target}/quarantine")
-        effective = bound
-        if effective is None:
-            # The newest load among this run's rows (rows dropped for a null pincode aside).
-            latest = combined.agg(F.unix_micros(F.max("last_loaded"))).first()[0]
-            effective = latest if latest is not None else previous
-    finally:
-        combined.unpersist()
-    spark.createDataFrame([(new_version, effective)], BOUND_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{target}/bound"
-    )
-    return new_version
-
-
 # ---------------------------------------------------------------------------
 # Flags that change once late rows arrive
 # ---------------------------------------------------------------------------

@@ -10,9 +10,10 @@ from feedlens.operators import profiles as prof
 from feedlens.operators.detection import is_critical
 from feedlens.operators.panel import MASTER_COLUMNS, build_master, score_panel
 from feedlens.plans import jobs
+from feedlens.plans.monthly_master import MonthlyMaster
 from feedlens.sources.feeds import read_feeds
 from feedlens.sources.text_tables import read_master_csv, read_summary_csv, write_csv
-from tests.helpers import EDGE_PANEL, MASTER_SCHEMA
+from tests.helpers import EDGE_PANEL, MASTER_SCHEMA, feeds_from_rows
 
 
 def _sorted(df, keys):
@@ -81,32 +82,46 @@ def test_audit_run_resumes(spark, odd_dir, workdir):
 
 def test_late_merge_in_runs_equals_one_build(spark, odd_dir, workdir):
     feeds = read_feeds(spark, odd_dir)
-    state = os.path.join(workdir, "merge")
+    store = MonthlyMaster(spark, os.path.join(workdir, "merge"))
     bounds = [dt.datetime(2024, 12, 31), dt.datetime(2025, 9, 30)]
     for b in bounds:
-        jobs.merge_late_rows(spark, feeds, state, b)
-    # A stopped run: its master is written but its bound is not, so it is not committed.
-    partial = os.path.join(state, "v=3", "master")
-    build_master(feeds).limit(5).write.mode("overwrite").parquet(partial)
-    assert jobs.current_master(spark, state) is not None
-    jobs.merge_late_rows(spark, feeds, state, None)  # redoes version 3 whole
-    got = _sorted(jobs.current_master(spark, state), ["pincode", "month"])
+        store.merge(feeds, b)
+    before = _sorted(store.read(), ["pincode", "month"])
+    # A stopped run: some of its months are written but no version names them.
+    partial = os.path.join(workdir, "merge", "months", "run=stopped")
+    build_master(feeds).limit(5).write.partitionBy("month").parquet(partial)
+    assert _sorted(store.read(), ["pincode", "month"]) == before
+    store.merge(feeds)
     want = _sorted(build_master(feeds), ["pincode", "month"])
-    assert got == want
-    jobs.merge_late_rows(spark, feeds, state, None)  # nothing new: unchanged
-    assert _sorted(jobs.current_master(spark, state), ["pincode", "month"]) == want
+    assert _sorted(store.read(), ["pincode", "month"]) == want
+    store.merge(feeds)  # nothing new: unchanged
+    assert _sorted(store.read(), ["pincode", "month"]) == want
 
 
 def test_late_merge_with_cutoff_equals_build_over_early_rows(spark, odd_dir, workdir):
     feeds = read_feeds(spark, odd_dir)
     cutoff = dt.datetime(2025, 6, 30)
-    state = os.path.join(workdir, "merge_cut")
-    jobs.merge_late_rows(spark, feeds, state, dt.datetime(2025, 1, 15))
-    jobs.merge_late_rows(spark, feeds, state, cutoff)
+    store = MonthlyMaster(spark, os.path.join(workdir, "merge_cut"))
+    store.merge(feeds, dt.datetime(2025, 1, 15))
+    store.merge(feeds, cutoff)
     early = feeds.map(lambda spec, df: df.where(F.col("loaded_at") <= F.lit(cutoff)))
-    assert _sorted(jobs.current_master(spark, state), ["pincode", "month"]) == _sorted(
-        build_master(early), ["pincode", "month"]
-    )
+    assert _sorted(store.read(), ["pincode", "month"]) == _sorted(build_master(early), ["pincode", "month"])
+
+
+def test_merge_bound_inside_a_repeated_clock_hour(spark, workdir):
+    """01:30 happens twice on the night that clocks go back; the bound lies between the two."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    loads = [dt.datetime(2025, 10, 26, hour, 30, tzinfo=dt.timezone.utc) for hour in (0, 1)]
+    feeds = feeds_from_rows(spark, [("01-10-2025", "S", "D", k, 1, 0, load) for k, load in enumerate(loads)])
+    store = MonthlyMaster(spark, os.path.join(workdir, "hour"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        store.merge(feeds, dt.datetime(2025, 10, 26, 1, 0))
+        assert [r.pincode for r in store.read().collect()] == [0]
+        store.merge(feeds)
+        assert sorted((r.pincode, r.bio_child) for r in store.read().collect()) == [(0, 1), (1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_flag_revisions_match_two_builds(spark, odd_dir):

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from feedlens.functions.scores import sync_gap
 from feedlens.operators.panel import (
     build_master,
-    master_and_quarantine,
     monthly_rollup,
     score_panel,
-    split_master,
     with_totals,
 )
 from feedlens.operators.profiles import behaviour_profile
+from feedlens.plans.jobs import run_master_build
 from feedlens.sources.feeds import kept_rows, read_feeds
 
 
@@ -22,12 +21,13 @@ def _rows(df, keys):
     return sorted(tuple(r) for r in df.orderBy(*keys).collect())
 
 
-def test_master_does_not_depend_on_partitioning(spark, odd_dir):
+def test_master_does_not_depend_on_partitioning(spark, odd_dir, workdir):
     feeds = read_feeds(spark, odd_dir)
     base = _rows(build_master(feeds), ["pincode", "month"])
     shuffled = feeds.map(lambda spec, df: df.repartition(7))
     assert _rows(build_master(shuffled), ["pincode", "month"]) == base
-    assert _rows(split_master(master_and_quarantine(shuffled)), ["pincode", "month"]) == base
+    run_master_build(shuffled, workdir)
+    assert _rows(spark.read.parquet(f"{workdir}/master"), ["pincode", "month"]) == base
 
 
 def test_union_form_equals_full_outer_join_form(spark, odd_dir):
