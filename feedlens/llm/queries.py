@@ -98,9 +98,9 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without its bytes in repeated 400-byte strings."""
+    """What is left of each document without its bytes in repeated 400-byte strings, and the ranges removed."""
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
-    return repeated_spans(_table(spark, folder, "documents")).select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+    return repeated_spans(_table(spark, folder, "documents")).select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256", "removed")
 
 
 def near_duplicates_by_signature(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,7 +100,8 @@ def _cut_spans(length: int, offsets_each: int) -> Callable[[Iterator[pa.RecordBa
 def _compared(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(spans whose strings are all repeated, one span of each kind that needs a closer look)."""
     spans = stored(spans, "spans")
-    again = spans.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Written first, so that a join can split the rows of a core that very many spans share.
+    again = stored(spans.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
     spans = stored(spans.join(again, "core"), "shared-spans")
     kinds = spans.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low", "high", "anchor")).alias("one"))
     kinds = stored(kinds, "span-kinds")
