@@ -1,13 +1,14 @@
 """Mix of sources to target weights by fitting word budgets.
 
 Documents are counted by exact length in each source. Whole rounds of a source fill most of its
-target; what remains is a subset-sum problem over the length counts, solved by dynamic
-programming, and documents of the chosen lengths are picked in a seeded order.
+target. Of the documents for the rest, every length gets its share, so that long and short ones have
+the same chance. The last few words are a subset-sum problem over the length counts, solved by
+dynamic programming, and documents of the chosen lengths are picked in a seeded order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,17 +17,22 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.tables import stored
 
-#: Budget that is left to dynamic programming after the proportional share of each length.
+#: Most words that are left to dynamic programming.
 ROOM = 4096
+#: Documents that may be handed back, one at a time, until the budget is met exactly.
+TRIES = 16
 #: Parts into which the documents of one length are cut for picking.
 PARTS = 64
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, start: float = 0.5) -> np.ndarray:
     """How many documents of each length to take so that their words come close to `budget`.
 
-    Never takes more than `counts`. Lengths keep about their shares. Beyond half of all words,
-    the documents to leave out are fitted instead, so that many are free to choose from.
+    `lengths` are in ascending order. Never takes more than `counts`. Shares that are no whole
+    number are carried over to the next length, beginning with `start` (0 to 1), so any stretch of
+    lengths keeps its share; only a few documents more or less then meet the budget. Beyond
+    half of all words, the documents to leave out are fitted instead, so that many are free to
+    choose from.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or total <= 0:
@@ -34,26 +40,45 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     if budget >= total:
         return counts.copy()
     if 2 * budget > total:
-        return counts - fit_budget(lengths, counts, total - budget)
-    take = (counts * (budget / total)).astype(np.int64)
+        return counts - fit_budget(lengths, counts, total - budget, start)
+    due = np.floor(np.cumsum(counts) * (budget / total) + start).astype(np.int64)
+    take = np.minimum(np.diff(due, prepend=0), counts)
     left = budget - int((lengths * take).sum())
-    while left < 0:  # rounding of very large counts
-        k = int((lengths * (take > 0)).argmax())
+    while left < 0:  # drop the shortest document that makes room, or else the longest
+        taken = np.flatnonzero(take * lengths)
+        k = taken[min(int(np.searchsorted(lengths[taken], -left)), len(taken) - 1)]
         take[k] -= 1
         left += int(lengths[k])
-    for k in np.argsort(-lengths, kind="stable"):
+    best = take + _fill(lengths, counts - take, left)
+    small = (lengths > 0) & (lengths <= ROOM)
+    for k in range(TRIES):  # the gap may fit no document; handing back a few makes other sums possible
+        if int((lengths * best).sum()) == budget or not (take * small).any():
+            break
+        held = np.cumsum(take * small)
+        back = int(np.searchsorted(held, int(held[-1] * (k + 0.5) / TRIES), "right"))
+        take[back] -= 1
+        left += int(lengths[back])
+        found = take + _fill(lengths, counts - take, left)
+        best = max(best, found, key=lambda x: int((lengths * x).sum()))
+    return best
+
+
+def _fill(lengths: np.ndarray, free: np.ndarray, left: int) -> np.ndarray:
+    """Free documents, few and long ones if possible, whose words come closest to `left` from below."""
+    take = np.zeros(len(lengths), np.int64)
+    order = np.argsort(-lengths, kind="stable")
+    for k in order:
         if lengths[k] and left > ROOM:
-            more = min(int(counts[k] - take[k]), (left - ROOM) // int(lengths[k]))
-            take[k] += more
-            left -= more * int(lengths[k])
+            take[k] = min(int(free[k]), (left - ROOM) // int(lengths[k]))
+            left -= int(take[k] * lengths[k])
     reached, mask, steps = 1, (1 << (left + 1)) - 1, []
-    for k in np.argsort(lengths, kind="stable"):
-        size, free, part = int(lengths[k]), int(counts[k] - take[k]), 1
-        while size and free > 0 and part * size <= left and not reached >> left & 1:
-            part = min(part, free)
+    for k in order:
+        size, more, part = int(lengths[k]), int(free[k] - take[k]), 1
+        while size and more > 0 and part * size <= left and not reached >> left & 1:
+            part = min(part, more)
             steps.append((k, part, reached))
             reached |= (reached << part * size) & mask
-            free, part = free - part, part * 2
+            more, part = more - part, part * 2
     at = reached.bit_length() - 1
     for k, part, before in reversed(steps):
         if not before >> at & 1:
@@ -82,11 +107,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], max_repeats: int) -
     return totals.select("source", "position", "source_size", F.least(cap.cast("double"), F.col("weight") * level).alias("target"))
 
 
-def _plan(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("size", ignore_index=True)
-    budget = int(np.rint(rows["rest"].iloc[0]))
-    rows["picked"] = fit_budget(rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), budget)
-    return rows[["position", "size", "picked"]]
+def _plan(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def plan(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("size", ignore_index=True)
+        budget = int(np.rint(rows["rest"].iloc[0]))
+        start = np.random.default_rng([seed, int(rows["position"].iloc[0])]).random()
+        rows["picked"] = fit_budget(rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), budget, start)
+        return rows[["position", "size", "picked"]]
+
+    return plan
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3, seed: int = 17) -> DataFrame:
@@ -107,7 +136,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
 
     parts = stored(placed.groupBy("position", "size", "part").agg(F.count("*").alias("n"), F.first("rest").alias("rest")), "lengths")
     by_length = parts.groupBy("position", "size").agg(F.sum("n").alias("n"), F.first("rest").alias("rest"))
-    plan = by_length.groupBy("position").applyInPandas(_plan, "position int, size long, picked long")
+    plan = by_length.groupBy("position").applyInPandas(_plan(seed), "position int, size long, picked long")
     before = F.sum("n").over(Window.partitionBy("position", "size").orderBy("part")) - F.col("n")
     quotas = parts.withColumn("before", before).join(plan, ["position", "size"])
     quotas = quotas.select("position", "size", "part", F.greatest(F.col("picked") - F.col("before"), F.lit(0)).alias("quota"))
