@@ -15,6 +15,8 @@ from feedlens.llm.tables import stored
 SKETCH_BITS = 12
 #: Three standard errors of a sketch with 2**12 registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: White space that may stand around a line, the carriage return of CRLF line ends included.
+BLANKS = " \t\r\f\v\x85\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 #: Widespread lines that a copy with lines of its own has at least; fewer are a footer or the like.
 COPIED_LINES = 3
 
@@ -57,8 +59,8 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     """Remove from each text the lines that are usual on at least `min_sites` distinct sources.
 
     `docs` has doc_id, text and source. A line is usual on a source if at least `min_share` of
-    the source's documents that have text contain it. Lines are compared without surrounding blanks; blank
-    lines are kept and never counted. Lines that spread because whole documents were copied stay,
+    the source's documents that have text contain it. Lines are compared without surrounding white
+    space, so CRLF texts are treated like others; blank lines are kept and never counted. Lines that spread because whole documents were copied stay,
     for document deduplication to judge: those that mostly stand in texts of which more than
     `max_share` recurs line by line on another source. All others go, whatever their share.
 
@@ -69,11 +71,11 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     split = F.split("text", "\n")
-    filled = F.size(F.filter(split, lambda x: F.trim(x) != ""))
+    filled = F.size(F.filter(split, lambda x: F.trim(x, F.lit(BLANKS)) != ""))
     # Computed before the texts are taken apart, or else once for every line.
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("source").alias("site"), F.length("text").alias("size"), filled.alias("filled"), split.alias("parts"))
     lines = texts.select("key", "site", "size", "filled", F.posexplode("parts").alias("place", "content"))
-    lines = lines.withColumn("content", F.trim("content")).where("content <> ''")
+    lines = lines.withColumn("content", F.trim("content", F.lit(BLANKS))).where("content <> ''")
     lines = stored(lines.select("key", "site", "size", "filled", "place", F.xxhash64("content").alias("line"), F.length("content").alias("chars")), "lines")
     marked = stored(lines.join(widespread_lines(lines, min_sites, min_share), "line").distinct(), "marked")
     removed = marked.join(_copied_lines(marked, max_share), "line", "left_anti").groupBy("key").agg(F.collect_set("place").alias("places"))

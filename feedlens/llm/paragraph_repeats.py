@@ -181,7 +181,8 @@ def repeated_passages(docs: DataFrame, apart: DataFrame, length: int = 50, unit:
     `apart` lists lines that take no part, as (doc_id, start, end) byte ranges; no passage
     reaches over them. Of equal windows of `length` words the one with the smallest (doc_id,
     start) stays. Neighbouring windows whose first occurrences are neighbours too form one
-    passage. Returns the columns of `repeated_paragraphs`: each cluster has the passage that
+    passage, and overlapping copies of one passage one range. Returns the columns of
+    `repeated_paragraphs`: each cluster has the passage that
     stays and its copies. Passages may overlap where parts of a text first occur in different
     places. `unit` is the length of the runs by which places are found. Shorter texts and nulls
     have no passages; identical rows count once.
@@ -206,10 +207,20 @@ def repeated_passages(docs: DataFrame, apart: DataFrame, length: int = 50, unit:
     same = ["key", "doc_id", "first.key", "shift"]
     copies = copies.withColumn("run", F.col("word") - F.row_number().over(Window.partitionBy(*same).orderBy("word")))
     found = copies.groupBy("key", "doc_id", F.col("first.key").alias("source"), "shift", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + length - 1).alias("n_words"), F.min("first.doc_id").alias("first_id"), F.min("first.start").alias("first_start"), F.max("first.end").alias("first_end")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("word").alias("word"), (F.max("word") + length).alias("after"), F.min("first.doc_id").alias("first_id"), F.min("first.start").alias("first_start"), F.max("first.end").alias("first_end"),
+        F.min("first.word").alias("first_word"), (F.max("first.word") + length).alias("first_after"),
     )
-    found = stored(found.withColumn("cluster_id", F.xxhash64("source", "first_start", "first_end")), "copied-passages")
-    kept = found.select(F.col("first_id").alias("doc_id"), F.col("first_start").alias("start"), F.col("first_end").alias("end"), "n_words", "cluster_id", F.lit(False).alias("removed"))
+    # Text that repeats itself holds many overlapping copies of one passage; they are one range.
+    found = found.withColumn("cluster_id", F.xxhash64("source", "first_start", "first_end"))
+    placed = Window.partitionBy("key", "cluster_id").orderBy("word", "after")
+    reach = F.max("after").over(placed.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("apart", F.coalesce(F.col("word") > reach, F.lit(True)).cast("int"))
+    found = found.withColumn("range", F.sum("apart").over(placed.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    found = found.groupBy("key", "doc_id", "cluster_id", "range", "first_id", "first_start", "first_end", (F.col("first_after") - F.col("first_word")).alias("first_words")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("after") - F.min("word")).alias("n_words")
+    )
+    found = stored(found, "copied-passages")
+    kept = found.select(F.col("first_id").alias("doc_id"), F.col("first_start").alias("start"), F.col("first_end").alias("end"), F.col("first_words").alias("n_words"), "cluster_id", F.lit(False).alias("removed"))
     return found.select("doc_id", "start", "end", "n_words", "cluster_id", F.lit(True).alias("removed")).union(kept.distinct())
 
 

@@ -7,6 +7,7 @@ inside its range, wherever they end.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -34,9 +35,27 @@ RECORD_COLUMNS = "path string, offset long, record_type string, record_id string
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    path = re.sub(r"^s3[an]://", "s3://", path)  # the names that Hadoop gives to S3
     return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", path))
 
 
+def recorded_digest(value: str | None, payload: bytes | None) -> tuple[str | None, bool]:
+    """(digest without the label of SHA-256, whether it can be right) of a digest as a record names it.
+
+    Digests are written in base 16 or 32. One of an unknown kind, or without a payload to
+    compare with, counts as right; without any, the payload's SHA-256 is returned.
+    """
+    if not value:
+        return (hashlib.sha256(payload).hexdigest() if payload is not None else None), True
+    kind, _, digest = value.rpartition(":")
+    kind = kind.lower().replace("-", "")
+    right = True
+    if payload is not None and kind in ("md5", "sha1", "sha256", "sha512"):
+        found = hashlib.new(kind, payload)
+        right = digest.lower() in (found.hexdigest(), base64.b32encode(found.digest()).decode().lower().rstrip("="), base64.b32encode(found.digest()).decode().lower())
+    return (digest if kind == "sha256" else value), right
+
+
 def record(kind: str, record_id: str, refers_to: str | None, uri: str | None, digest: str, size: int, payload: bytes) -> bytes:
     """One gzip member holding a response or revisit record."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
@@ -133,12 +152,13 @@ def records(path: str, start: int, end: int) -> Iterator[dict]:
             content, after = found
             head, _, rest = content.partition(b"\r\n\r\n")
             fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
-            http, _, payload = rest[: int(fields.get("content-length", 0))].partition(b"\r\n\r\n")
-            kind, digest, size = fields.get("warc-type"), fields.get("warc-payload-digest", "").rpartition(":")[2], len(payload)
-            if kind == "revisit":
-                length = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-                size = int(length[1]) if length else None
-            elif digest != hashlib.sha256(payload).hexdigest():
+            block, kind = rest[: int(fields.get("content-length", 0))], fields.get("warc-type")
+            # Other blocks, such as a crawl's description, have no headers of their own.
+            http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
+            length = re.search(rb"(?im)^content-length:\s*(\d+)", http)
+            size = len(payload) if kind != "revisit" else int(length[1]) if length else None
+            digest, right = recorded_digest(fields.get("warc-payload-digest"), None if kind == "revisit" else payload)
+            if not right:
                 raise ValueError(f"{path} at byte {start}: the payload does not match its digest")
             yield {
                 "path": path, "offset": start, "record_type": kind, "record_id": fields.get("warc-record-id", "").strip("<>"),
@@ -153,7 +173,10 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
 
     Columns: path, offset, record_type, record_id, refers_to, target_uri, payload_digest,
     payload_bytes (of the full payload, also for revisits) and payload (null for revisits).
-    Payloads are checked against their digests.
+    Archives of any crawler can be read. Records of other types, such as requests, are returned
+    too; a block that is no HTTP message is a payload as a whole. Payloads are checked against
+    the digest that their record names. It is returned with its kind (`sha1:...`), but for
+    SHA-256, which also stands in where a record names none.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length").where("length > 0")
     ranges = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))

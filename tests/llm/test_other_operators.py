@@ -1,9 +1,13 @@
 """Model, mixing, search, archives and page text, on small made-up rows."""
 
+import base64
+import gzip
 import hashlib
+import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm.html_text import extract_text, main_text
@@ -40,6 +44,20 @@ def test_budget_is_met_exactly_where_lengths_allow():
         assert (lengths * take).sum() == min(budget, (lengths * counts).sum())
 
 
+def test_budget_favours_no_length():
+    rng = np.random.default_rng(9)
+    for scale in (50, 3000):
+        lengths, counts = np.unique(rng.lognormal(np.log(scale), 1, 800).astype(int) + 1, return_counts=True)
+        for share in (0.1, 0.35, 0.8):
+            budget = int(share * (lengths * counts).sum())
+            take = fit_budget(lengths, counts, budget, 0.3)
+            assert abs(budget - (lengths * take).sum()) <= 2
+            left = counts - take
+            means = [np.average(lengths, weights=w) for w in (take, left)]
+            spread = np.sqrt(np.average((lengths - np.average(lengths, weights=counts)) ** 2, weights=counts))
+            assert abs(means[0] - means[1]) < spread * np.sqrt(1 / take.sum() + 1 / left.sum())
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(2)
     rows = [(k, " ".join("w" * rng.randrange(1, 40)), ["a", "b", "c", None][min(3, k % 7)]) for k in range(700)] + [(900, None, "a"), (901, "", "only empty")]
@@ -80,6 +98,37 @@ def test_archives_round_trip_in_small_ranges(spark, workdir):
         assert row.payload == (None if k == 5 else raw)
 
 
+def _member(kind, payload, content_type="application/http; msgtype=response", **fields):
+    """A record as another crawler may write it; made up for the test."""
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" if content_type.startswith("application/http") else b""
+    named = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{kind}>", "Content-Type": content_type, "Content-Length": len(http + payload)}
+    head = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in (named | {k.replace("_", "-"): v for k, v in fields.items()}).items())
+    return gzip.compress(head.encode() + b"\r\n" + http + payload + b"\r\n\r\n")
+
+
+def test_archives_of_other_crawlers(spark, workdir):
+    sha1 = base64.b32encode(hashlib.sha1(b"body").digest()).decode()
+    members = [
+        _member("warcinfo", b"software: x\r\n\r\nmore", "application/warc-fields"),
+        _member("request", b"", "application/http; msgtype=request"),
+        _member("response", b"body", WARC_Payload_Digest=f"sha1:{sha1}"),
+        _member("metadata", b"no digest", "text/plain"),
+        _member("resource", b"body", "text/plain", WARC_Payload_Digest="other:xyz"),
+    ]
+    os.makedirs(f"{workdir}/crawl")
+    with open(f"{workdir}/crawl/a.warc.gz", "wb") as out:
+        out.write(b"".join(members))
+    got = {r.record_type: (r.payload, r.payload_digest) for r in read_archives(spark, f"{workdir}/crawl", 100).collect()}
+    assert got == {
+        "warcinfo": (b"software: x\r\n\r\nmore", hashlib.sha256(b"software: x\r\n\r\nmore").hexdigest()), "request": (b"", hashlib.sha256(b"").hexdigest()),
+        "response": (b"body", f"sha1:{sha1}"), "metadata": (b"no digest", hashlib.sha256(b"no digest").hexdigest()), "resource": (b"body", "other:xyz"),
+    }
+    with open(f"{workdir}/crawl/b.warc.gz", "wb") as out:
+        out.write(_member("response", b"changed", WARC_Payload_Digest=f"sha1:{sha1}"))
+    with pytest.raises(Exception, match="does not match its digest"):
+        read_archives(spark, f"{workdir}/crawl").collect()
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site name</h1></header>
 <nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav><div class="cookie-notice"><p>We use cookies.</p></div>
 <article><h1>Head&amp;line</h1><p>First  <b>bold</b>text

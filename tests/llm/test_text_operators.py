@@ -121,6 +121,14 @@ def test_shared_passage_is_reported_whole(spark):
     assert len(found) == 9 and len({r.cluster_id for r in found}) == 3
 
 
+def test_text_that_repeats_itself_gives_few_ranges(spark):
+    phrase = "one two three four five six seven"
+    rows = [(1, " ".join(["same"] * 3000)), (2, " ".join([phrase] * 400)), (3, "apart " * 20)]
+    found = repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    assert {r.doc_id for r in found} == {1, 2} and len(found) == 2
+    assert {r.doc_id: (r.n_words, r.end) for r in found} == {1: (2999, len(rows[0][1])), 2: (2793, len(rows[1][1]))}
+
+
 def test_passage_shared_by_kept_paragraphs_stays_once(spark):
     rng = random.Random(9)
     shared = sentence(rng, 60)
@@ -169,6 +177,14 @@ def test_widespread_lines_go_from_short_pages_and_copies(spark):
     assert {r.doc_id: r.text for r in got} == dict(enumerate(pages))
 
 
+def test_line_ends_make_no_difference(spark):
+    rng = random.Random(12)
+    pages = [f"{sentence(rng, 20)}\n\nfooter of all sites\n{sentence(rng, 5)}" for _ in range(24)]
+    rows = [(k, page.replace("\n", "\r\n") if k % 2 else page, f"s{k % 12}") for k, page in enumerate(pages)]
+    got = {r.doc_id: r for r in drop_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), 10).collect()}
+    assert [got[k].text.replace("\r", "") for k in range(24)] == [page.replace("footer of all sites\n", "") for page in pages]
+
+
 def test_chance_repeats_on_large_sites_stay(spark):
     rows = [(k, f"text {k}\n" + ("The." if k < 12 else "footer" if k % 50 < 12 else "end"), f"s{k % 12}") for k in range(6000)]
     rows = [(k, t.replace("end", f"end {k}"), s) for k, t, s in rows]
