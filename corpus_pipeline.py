@@ -3,6 +3,9 @@
 ``STAGES`` names the stages in order. Each takes ``(spark, docs, folder)``, where ``folder``
 holds the labels and the benchmark, and works on what its predecessor kept. ``run`` writes each
 stage's result to the session's shared folder and hands the written table to the next.
+
+Rows that share a doc_id are one document: a stage keeps or drops them together, and of near
+duplicates one row stays. Rows without a doc_id can't be judged and leave in the first stage.
 """
 
 from __future__ import annotations
@@ -32,10 +35,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that many sources share; `n_chars` follows the text."""
-    cleaned = drop_widespread_lines(docs)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    # The other columns travel as one, since the operator adds columns whose names they may have.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    cleaned = drop_widespread_lines(docs.select("doc_id", "source", "text", others))
+    columns = {c: F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
+        kind = docs.schema["n_chars"].dataType
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(columns["n_chars"]).cast(kind)
+    return cleaned.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
