@@ -30,6 +30,7 @@ from feedlens.operators.quantiles import approx_quantiles, exact_quantiles
 from feedlens.plans import jobs
 from feedlens.plans.context import AuditContext
 from feedlens.plans.monthly_master import MonthlyMaster, epoch_micros, merge_by_load_month
+from feedlens.plans.volume_summaries import VolumeSummaries
 from feedlens.session import scratch_path
 from feedlens.sources.feeds import feed_parse as parse_feeds
 from feedlens.sources.feeds import kept_rows, read_feeds, stored_feeds
@@ -1352,3 +1353,12 @@ counts AS (
   SELECT l.n, count(*) AS at_risk, count_if(s.n = l.n AND s.last < latest.m) AS ended
   FROM lengths l JOIN spells s ON s.n >= l.n, latest GROUP BY l.n)
 SELECT CAST(n AS INTEGER) AS n, at_risk, CAST(ended AS BIGINT) AS ended, product(1 - ended / at_risk) OVER (ORDER BY n) AS survival FROM counts"""
+
+
+def volume_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume quantiles of every range of months, within 0.01 n of rank, from stored monthly summaries."""
+    store = MonthlyMaster(spark, scratch_path(spark, "volume_sketches"))
+    store.merge(AuditContext(spark, source_dir).feeds)
+    summaries = VolumeSummaries(store)
+    summaries.refresh()
+    return summaries.quantiles()

@@ -54,7 +54,8 @@ class MonthlyMaster:
         last = max((row.version for row in rows), default=None)
         return [row for row in rows if row.version == last]
 
-    def _months(self, months: list[Row]) -> DataFrame:
+    def read_months(self, months: list[Row]) -> DataFrame:
+        """The master rows of some months, each given with the run that wrote it."""
         base = f"{self.state_dir}/months"
         if not months:
             return self.spark.createDataFrame([], _STORED).select(*MASTER_COLUMNS)
@@ -63,7 +64,11 @@ class MonthlyMaster:
 
     def read(self) -> DataFrame:
         """The master after the last complete merge, empty before the first."""
-        return self._months([row for row in self._latest() if row.month is not None])
+        return self.read_months(self.current_months())
+
+    def current_months(self) -> list[Row]:
+        """The months of the last committed version, with the run that wrote each."""
+        return [row for row in self._latest() if row.month is not None]
 
     def quarantine(self) -> DataFrame:
         """Rows that committed merges set aside because their date cannot be read."""
@@ -101,12 +106,12 @@ class MonthlyMaster:
             old = {row.month: row for row in before if row.month is not None}
             written = []
             if touched:
-                stored = self._months([row for month, row in old.items() if month in touched])
+                stored = self.read_months([row for month, row in old.items() if month in touched])
                 both = added.select("pincode", "month", *COUNT_COLUMNS).unionByName(stored.select("pincode", "month", *COUNT_COLUMNS))
                 # A month has one row per postal code, so one task can write it as one file.
                 months = with_totals(monthly_rollup(both, ("pincode", "month"))).repartition("month")
                 months.write.partitionBy("month").parquet(f"{self.state_dir}/months/run={run}")
-                now = self._months([Row(month=month, run=run) for month in touched])
+                now = self.read_months([Row(month=month, run=run) for month in touched])
                 total = F.sum(F.col("bio_total") + F.col("demo_total") + F.col("enrol_total"))
                 written = now.groupBy("month").agg(F.count("*").alias("n"), total.alias("txn")).collect()
         finally:
