@@ -128,15 +128,17 @@ def late_row_report(feeds: Feeds) -> DataFrame:
     )
 
 
-def feed_gap_months(feeds: Feeds) -> DataFrame:
-    """(pincode, month) keys where at least one feed delivered no kept row while another did."""
-    kept = kept_rows(feeds)
-    per_key = kept.groupBy("pincode", "month_start").agg(
+def feed_months(feeds: Feeds) -> DataFrame:
+    """Kept rows of each feed per (pincode, month), for every key with a kept row."""
+    per_key = kept_rows(feeds).groupBy("pincode", "month_start").agg(
         *[F.count_if(F.col("feed") == spec.name).alias(f"{spec.name}_rows") for spec in FEEDS]
     )
-    return per_key.where(
-        (F.col("bio_rows") == 0) | (F.col("demo_rows") == 0) | (F.col("enrol_rows") == 0)
-    ).select("pincode", month_text("month_start").alias("month"), "bio_rows", "demo_rows", "enrol_rows")
+    return per_key.select("pincode", month_text("month_start").alias("month"), *[f"{spec.name}_rows" for spec in FEEDS])
+
+
+def feed_gap_months(feeds: Feeds) -> DataFrame:
+    """(pincode, month) keys where at least one feed delivered no kept row while another did."""
+    return feed_months(feeds).where((F.col("bio_rows") == 0) | (F.col("demo_rows") == 0) | (F.col("enrol_rows") == 0))
 
 
 def feed_silence_spells(feeds: Feeds) -> DataFrame:

@@ -15,12 +15,16 @@ to the ids paired with those names.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -142,14 +146,24 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10
     n = features.count() if n is None else n
     if n < k:
         raise ValueError(f"segmentation needs at least {k} active postal codes, found {n}")
-    points = (
+    points = _points(features, partitions)
+    points.count()
+    model, cost, s = _best_fit(points, k, seed, starts, max_iter)
+    assigned = cut_lineage(model.transform(points).select("pincode", "raw_cluster"))
+    points.unpersist()
+    return assigned, cost, s
+
+
+def _points(features: DataFrame, partitions: int) -> DataFrame:
+    return (
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
         .transform(features.repartition(partitions, "pincode").sortWithinPartitions("pincode"))
         .select("pincode", "features")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    points.count()
 
+
+def _best_fit(points: DataFrame, k: int, seed: int, starts: int, max_iter: int) -> tuple[KMeansModel, float, int]:
     def fit(s: int):
         model = KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="features", predictionCol="raw_cluster").fit(points)
         return model, model.summary.trainingCost, s
@@ -160,10 +174,58 @@ def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10
         fits = list(pool.map(fit, range(seed, seed + starts)))
     model, cost, s = min(fits, key=lambda f: (f[1], f[2]))
     if model.summary.numIter >= max_iter:
-        warnings.warn(f"K-Means did not converge within {max_iter} iterations", stacklevel=2)
-    assigned = cut_lineage(model.transform(points).select("pincode", "raw_cluster"))
+        warnings.warn(f"K-Means did not converge within {max_iter} iterations", stacklevel=3)
+    return model, cost, s
+
+
+def _fill_empty(assigned: DataFrame, centres: list, k: int) -> DataFrame:
+    """Give each cluster without members the point that lies farthest from its own centre.
+
+    ``assigned`` has pincode, features and raw_cluster. Needed where some points are equal, since
+    K-Means may then find fewer than ``k`` clusters.
+    """
+    used = {row["raw_cluster"] for row in assigned.select("raw_cluster").distinct().collect()}
+    moved: list[int] = []
+    for _ in range(k - len(used)):
+        own = F.element_at(F.array(*[F.array(*map(F.lit, map(float, centre))) for centre in centres]), F.col("raw_cluster") + 1)
+        gaps = F.zip_with(vector_to_array("features"), own, lambda x, y: (x - y) * (x - y))
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x)
+        far = assigned.where(~F.col("pincode").isin(moved)).orderBy(distance.desc(), "pincode").first()
+        moved.append(far["pincode"])
+    free = sorted(set(range(k)) - used)
+    cluster = F.col("raw_cluster")
+    for pincode, empty in zip(moved, free, strict=True):
+        cluster = F.when(F.col("pincode") == pincode, empty).otherwise(cluster)
+    return assigned.withColumn("raw_cluster", cluster)
+
+
+def segment_count_review(profile: DataFrame, path: str, counts: Sequence[int] = range(2, 9), seed: int = 42, starts: int = 10,
+                         max_iter: int = 300, tier1: int = 200, per_partition: int = 50_000) -> DataFrame:
+    """How well separated the segments are for each number of segments in ``counts``.
+
+    Writes each active postal code's cluster to ``path``, one folder ``k=...`` per number, and
+    takes all figures from what was written. ``silhouette`` is the mean over all points of how much
+    nearer, in squared distance, a point is to its own cluster than to the next one. Numbers of
+    segments that are not below the number of distinct points are left out. ``best`` marks the
+    largest silhouette, the smallest number on ties.
+    """
+    spark = profile.sparkSession
+    features = cut_lineage(segment_features(profile, tier1))
+    distinct = features.select(FEATURE_COLUMNS).distinct().count()
+    # Seventy fits of many short jobs each: no more tasks than the points need.
+    points = _points(features, ceil(features.count() / per_partition) or 1)
+    judge = ClusteringEvaluator(featuresCol="features", predictionCol="raw_cluster")
+    rows = []
+    for k in (k for k in counts if k < distinct):
+        model, _, _ = _best_fit(points, k, seed, starts, max_iter)
+        found = _fill_empty(model.transform(points), model.clusterCenters(), k)
+        found.select("pincode", "raw_cluster").write.parquet(f"{path}/k={k}")
+        written = points.join(spark.read.parquet(f"{path}/k={k}"), "pincode")
+        smallest = written.groupBy("raw_cluster").count().agg(F.min("count")).first()[0]
+        rows.append((k, judge.evaluate(written), smallest))
     points.unpersist()
-    return assigned, cost, s
+    best = max(rows, key=lambda row: (row[1], -row[0]), default=(None,))[0]
+    return spark.createDataFrame([(*row, row[0] == best) for row in rows], "k int, silhouette double, smallest_segment bigint, best boolean")
 
 
 def name_clusters(means: list[dict]) -> dict[int, tuple[int, str]]:

@@ -25,8 +25,10 @@ from feedlens.operators import history
 from feedlens.operators import profiles as prof
 from feedlens.operators import quality as qual
 from feedlens.operators import segments as seg
+from feedlens.operators import series
 from feedlens.operators.panel import MASTER_CTE_SQL, master_preview, panel_profile, panel_scores
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles
+from feedlens.operators.silences import silence_patterns as shared_silences
 from feedlens.plans import jobs
 from feedlens.plans.context import AuditContext
 from feedlens.plans.monthly_master import MonthlyMaster, epoch_micros, merge_by_load_month
@@ -1362,3 +1364,23 @@ def volume_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     summaries = VolumeSummaries(store)
     summaries.refresh()
     return summaries.quantiles()
+
+
+def segment_count_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well two to eight segments suit the data - to check the choice of four."""
+    return seg.segment_count_review(AuditContext(spark, source_dir).means, scratch_path(spark, "segment_count_review"))
+
+
+def activity_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months from which a postal code's volume stayed at another level, as when an office opens or closes."""
+    return series.activity_breaks(AuditContext(spark, source_dir).scored_lazy)
+
+
+def silence_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeds and months silent together at many postal codes - a failed extract rather than ghost centres."""
+    return shared_silences(AuditContext(spark, source_dir).feeds)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each postal code's expected volume three months ahead, and for the latest three months as a test."""
+    return series.demand_forecast(AuditContext(spark, source_dir).scored)
