@@ -241,7 +241,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 85
 
     keys = distinct.select("node", F.posexplode(masked_keys("chunks")).alias("slot", "key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("lead"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = stored(keys.join(shared, "key"), "members")
+    # Spark takes exploded rows and arrays for much smaller than they are and would broadcast them.
+    members = stored(keys.hint("merge").join(shared, "key"), "members")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "wanted")
@@ -250,7 +251,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 85
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*(F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns))
 
-    described = distinct.select("node", "n_shingles", "chunks")
+    described = distinct.select("node", "n_shingles", "chunks").hint("merge")
     pairs = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     pairs = pairs.join(side(described, "a"), "a").join(side(described, "b"), "b").where(symbol_distance("chunks_a", "chunks_b") <= REACH)
     pairs = stored(pairs.where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")).select("a", "b"), "pairs")

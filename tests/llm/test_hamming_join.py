@@ -83,3 +83,17 @@ def test_repeated_ids_and_no_rows(spark):
     rows = [(3, text, 0, "", ""), (3, "something else entirely that stands alone here", 0, "", ""), (8, text, 0, "", "")]
     assert [r.component_id for r in near_duplicate_components(spark.createDataFrame(rows, SCHEMA)).collect()] == [3, 3, 3]
     assert near_duplicate_components(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, monkeypatch):
+    plans, store = {}, hamming_join.stored
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(hamming_join, "stored", noted)
+    text = " ".join(f"w{k}" for k in range(40))
+    near_duplicate_components(spark.createDataFrame([(k, f"{text} end{k}", 0, "", "") for k in range(3)], SCHEMA)).collect()
+    for label in ("members", "pairs"):
+        assert "SortMergeJoin" in plans[label] and "BroadcastHashJoin" not in plans[label]
